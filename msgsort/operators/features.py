@@ -76,3 +76,16 @@ def feature_union(branches: list[tuple[str, DataFrame]], key: str = "id") -> Dat
 def idf_of_constant(rows: int, df: int) -> float:
     """The smoothed idf of one term, for checks and tests."""
     return math.log((1 + rows) / (1 + df)) + 1
+
+
+def analyze_with(rows: DataFrame, tokenizer, key: str = "id", text: str = "message") -> DataFrame:
+    """Long-form ``key, position, term`` from any tokenizer.
+
+    ``tokenizer`` maps a text Column to an ``array<string>`` Column: a
+    composition of built-in functions, or a ``pandas_udf`` when the rule
+    needs Python.  It takes the place of the built-in analyser wherever terms
+    are counted.
+    """
+    return (rows.select(key, F.posexplode(tokenizer(F.col(text))).alias("pos", "term"))
+            .select(key, (F.col("pos") + 1).cast("int").alias("position"), "term")
+            .where(F.col("term").isNotNull()))

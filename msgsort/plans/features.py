@@ -176,3 +176,20 @@ def majority_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     arr = F.array(*[F.lit(n) for n in majority]) if majority else F.array().cast("array<string>")
     rows = lab.test_rows().withColumn("predicted", arr)
     return metrics.full_report(metrics.label_counts(rows, dictionary), rows)
+
+
+def whitespace_tokenizer(text):
+    """A plain tokenizer: lower-case, then split on runs of whitespace."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda t: F.length(t) > 0)
+
+
+def custom_tokenizer(spark: SparkSession, data_dir: str, tokenizer=whitespace_tokenizer) -> DataFrame:
+    """Vocabulary term counts of every labelled message under a user-supplied tokenizer.
+
+    The vocabulary is learnt from training rows with the same tokenizer; the
+    default splits lower-cased text on whitespace.
+    """
+    lab = Labelled(spark, data_dir)
+    train_terms = features.analyze_with(lab.train_rows(), tokenizer)
+    vocab = features.document_frequency(train_terms)
+    return features.term_counts(features.analyze_with(lab.training(), tokenizer), vocab)

@@ -186,3 +186,21 @@ def grid_search(spark: SparkSession, data_dir: str, grid=GRID, folds: int = FOLD
     out = [(n, t, s, a, i == best) for i, (n, t, s, a) in enumerate(rows)]
     return spark.createDataFrame(
         out, "ngram_max int, num_trees int, min_split int, mean_subset_accuracy double, chosen boolean")
+
+
+def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a copy of the trained model, load the copy back and score the labelled messages with both.
+
+    ``id, category_name, predicted, reloaded, same``: the copy carries its
+    analyser, vocabulary, weights, forests and label names, so ``same`` holds
+    on every row.
+    """
+    model = trained_model(spark, data_dir)
+    copy = f"{output_root(spark, data_dir)}/model_copy/{uuid.uuid4().hex}"
+    model.save(copy)
+    reloaded = MessageClassifier.load(spark, copy)
+    rows = Labelled(spark, data_dir).training().select("id", "message")
+    a = model.predict(rows).select("id", "category_name", "predicted")
+    b = reloaded.predict(rows).select("id", "category_name", F.col("predicted").alias("reloaded"))
+    return (a.join(b, ["id", "category_name"], "full_outer")
+            .withColumn("same", F.coalesce(F.col("predicted") == F.col("reloaded"), F.lit(False))))
