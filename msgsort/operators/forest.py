@@ -103,8 +103,9 @@ def label_probabilities(frame: DataFrame, forests: dict, names: list[str]) -> Da
         if isinstance(model, int):
             cols.append(F.lit(float(model)))
             continue
-        stages.append(model.copy().setProbabilityCol(f"_p{i}").setRawPredictionCol(f"_r{i}")
-                      .setPredictionCol(f"_y{i}"))
+        # Only the probability column: each forest is evaluated once per row.
+        stages.append(model.copy().setProbabilityCol(f"_p{i}").setRawPredictionCol("")
+                      .setPredictionCol(""))
         cols.append(vector_to_array(F.col(f"_p{i}"))[1])
     scored = PipelineModel(stages=stages).transform(frame) if stages else frame
     arr = F.array(*cols) if cols else F.array().cast("array<double>")
