@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from msgsort.operators.util import broadcast_if_small, ordinal
+from msgsort.operators.util import ordinal
 
 
 def document_frequency(terms: DataFrame, key: str = "id") -> DataFrame:
@@ -43,8 +43,9 @@ def term_counts(terms: DataFrame, vocabulary: DataFrame, key: str = "id") -> Dat
     vocabulary sees one row per pair rather than one per occurrence.
     """
     counts = terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("count"))
-    vocab = broadcast_if_small(vocabulary.select("term"))
-    return counts.join(vocab, "term", "left_semi").select(key, "term", "count")
+    # The vocabulary comes out of an aggregation: adaptive execution measures
+    # it at run time and broadcasts it when small, without a second pass.
+    return counts.join(vocabulary.select("term"), "term", "left_semi").select(key, "term", "count")
 
 
 def idf_value(rows: int, df_col) -> F.Column:
@@ -58,8 +59,7 @@ def fit_idf(vocabulary: DataFrame, training_rows: int) -> DataFrame:
 
 def tfidf(counts: DataFrame, idf: DataFrame, key: str = "id") -> DataFrame:
     """``key, term, weight``: count times idf, scaled so each row's squares sum to 1."""
-    weights = broadcast_if_small(idf.select("term", "idf"))
-    raw = counts.join(weights, "term").select(key, "term", (F.col("count") * F.col("idf")).alias("raw"))
+    raw = counts.join(idf.select("term", "idf"), "term").select(key, "term", (F.col("count") * F.col("idf")).alias("raw"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
     return raw.select(key, "term", (F.col("raw") / norm).alias("weight"))
 

@@ -28,6 +28,19 @@ def training_set(joined: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_set("category_name")).alias("labels")))
 
 
+def training_rows(messages: DataFrame, categories: DataFrame) -> DataFrame:
+    """The rows of :func:`training_set`, built without copying texts onto every label row.
+
+    Labels are grouped per id first (a partially aggregated ``collect_set``),
+    then each id's single text is joined on: the same rows as grouping the
+    message-label join, with one text per id in the shuffle.
+    """
+    per_id = (categories.where(F.col("id").isNotNull())
+              .groupBy("id").agg(F.array_sort(F.collect_set("category_name")).alias("labels")))
+    texts = messages.select("id", "message").where(F.col("id").isNotNull())
+    return texts.join(per_id, "id").select("id", "message", "labels")
+
+
 def label_dictionary(joined: DataFrame) -> DataFrame:
     """Number the labels occurring in joined rows from 1, in code-point order of name.
 

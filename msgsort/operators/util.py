@@ -26,8 +26,10 @@ def bounded_values(df: DataFrame, column: str, limit: int = DRIVER_LIST_LIMIT,
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``limit`` rows.
 
-    The count runs on the (small) table itself.  Larger tables are left to the
-    planner, which then uses a shuffle join with adaptive skew handling.
+    Meant for stored or checkpointed tables, whose count is cheap.  Larger
+    tables are left to the planner, which then uses a shuffle join with
+    adaptive skew handling.  For tables computed by the same query, leave the
+    choice to adaptive execution, which measures them at run time.
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df

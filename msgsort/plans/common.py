@@ -61,7 +61,7 @@ class Cleaned:
         return labels.join_messages_labels(self.clean_messages(), self.positive(), extra)
 
     def training(self) -> DataFrame:
-        return labels.training_set(self.joined())
+        return labels.training_rows(self.clean_messages(), self.positive())
 
     def dictionary(self) -> DataFrame:
         return labels.label_dictionary(self.joined())

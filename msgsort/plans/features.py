@@ -55,6 +55,12 @@ class Labelled:
     def test_rows(self) -> DataFrame:
         return self.training().where(F.col("is_test"))
 
+    def all_terms(self) -> DataFrame:
+        """Terms of every labelled row, with the row's ``is_test`` mark (tokenised once)."""
+        rows = self.training()
+        return analysis.analyze_train(rows, self.stops(), self.lemmas()) \
+            .join(rows.select("id", "is_test"), "id")
+
     def vocabulary(self) -> DataFrame:
         return features.fit_vocabulary(self.terms(self.train_rows()))
 
@@ -87,9 +93,9 @@ def capped_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary term counts of every labelled message."""
-    lab = Labelled(spark, data_dir)
-    vocab = features.document_frequency(lab.terms(lab.train_rows()))
-    return features.term_counts(lab.terms(lab.training()), vocab)
+    terms = Labelled(spark, data_dir).all_terms()
+    vocab = features.document_frequency(terms.where(~F.col("is_test")))
+    return features.term_counts(terms, vocab)
 
 
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +106,10 @@ def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tfidf(lab: Labelled) -> DataFrame:
-    train = lab.train_rows()
-    vocab = features.document_frequency(lab.terms(train))
-    idf = features.fit_idf(vocab, train.count())
-    return features.tfidf(features.term_counts(lab.terms(lab.training()), vocab), idf)
+    terms = lab.all_terms()
+    vocab = features.document_frequency(terms.where(~F.col("is_test")))
+    idf = features.fit_idf(vocab, lab.train_rows().count())
+    return features.tfidf(features.term_counts(terms, vocab), idf)
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

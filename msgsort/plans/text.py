@@ -15,9 +15,15 @@ def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lemma table derived from the lexicon and irregular forms of ``data_dir``."""
-    return analysis.lemma_table(read_table(spark, data_dir, "lexicon"),
-                                read_table(spark, data_dir, "lemma_exceptions"))
+    """The lemma table derived from the lexicon and irregular forms of ``data_dir``.
+
+    It is materialised once (``checkpoint`` into the shared checkpoint
+    folder), so the size check and the broadcast read the stored rows instead
+    of recomputing them.
+    """
+    table = analysis.lemma_table(read_table(spark, data_dir, "lexicon"),
+                                 read_table(spark, data_dir, "lemma_exceptions"))
+    return table.checkpoint(eager=True)
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "msgsort") -> SparkSession:
+                  app_name: str = "msgsort", checkpoint_dir: str | None = None) -> SparkSession:
     """A local-mode session with the settings the jobs assume.
 
     Adaptive execution stays on so that shuffle partitions coalesce and skewed
-    join partitions split at run time.  The web UI is off.
+    join partitions split at run time.  The web UI is off.  ``checkpoint_dir``
+    names the work folder for this session when given.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -27,6 +28,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

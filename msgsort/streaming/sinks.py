@@ -20,6 +20,8 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType,
     An empty result with ``schema`` when nothing was written yet.
     """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
     try:
         df = spark.read.schema(full).parquet(table)
     except AnalysisException:
@@ -37,6 +39,18 @@ def run_to_end(writer) -> None:
         raise query.exception()
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    hpath, fs = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def stream_reader(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None):
     """A Parquet stream over ``path``, which may be a folder of files or a single file.
 
@@ -47,9 +61,7 @@ def stream_reader(spark: SparkSession, path: str, schema: T.StructType, max_file
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _fs_path(spark, path)
     if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
         return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
