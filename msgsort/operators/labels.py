@@ -58,19 +58,23 @@ def label_names(dictionary: DataFrame, limit: int = 10_000) -> list[str]:
     return bounded_values(dictionary, "category_name", limit, "labels")
 
 
-def label_matrix(joined: DataFrame, dictionary: DataFrame) -> DataFrame:
+def label_matrix(joined: DataFrame, dictionary: DataFrame, messages: DataFrame | None = None) -> DataFrame:
     """Long-form label matrix: one row per joined id and dictionary label.
 
     ``cell`` counts the joined rows of that id and label, 0 when absent and 2
     when a label was repeated in the packed value.  Counts are grouped per id
     into a map, and each id row is expanded over the (bounded) label list, so
-    no id-by-label join is shuffled.
+    no id-by-label join is shuffled.  ``messages`` (one row per id) supplies
+    the texts when given; otherwise they are taken from the joined rows.
     """
     names = label_names(dictionary)
     per_id = (joined.groupBy("id", "category_name").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("category_name", "n")))
                                  .alias("cells")))
-    texts = joined.groupBy("id").agg(F.first("message", ignorenulls=True).alias("message"))
+    if messages is not None:
+        texts = messages.select("id", "message").where(F.col("id").isNotNull())
+    else:
+        texts = joined.groupBy("id").agg(F.first("message", ignorenulls=True).alias("message"))
     names_col = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
     return (per_id.join(texts, "id")
             .select("id", "message", "cells", F.explode(names_col).alias("category_name"))

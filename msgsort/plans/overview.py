@@ -38,7 +38,7 @@ def label_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per joined message and dictionary label, the number of joined rows."""
     c = Cleaned(spark, data_dir)
     joined = c.joined()
-    return labels.label_matrix(joined, labels.label_dictionary(joined))
+    return labels.label_matrix(joined, labels.label_dictionary(joined), c.clean_messages())
 
 
 def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql.utils import AnalysisException
 
 from msgsort.operators import labels, metrics, sampling
 from msgsort.operators.forest import ForestParams
-from msgsort.operators.model import MAX_TERMS, MessageClassifier, fit_classifier
+from msgsort.operators.forest import fit_label_forests, label_probabilities
+from msgsort.operators.model import MAX_TERMS, MessageClassifier, fit_classifier, fit_featurizer, grams, term_bags
 from msgsort.plans.common import output_root
 from msgsort.plans.features import Labelled
 from msgsort.sources.store import write_table
@@ -157,33 +158,95 @@ def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(rows).select("id", "category_name", "predicted")
 
 
-def grid_search(spark: SparkSession, data_dir: str, grid=GRID, folds: int = FOLDS) -> DataFrame:
-    """Mean cross-validated subset accuracy of every grid candidate; the best is refitted.
+def _grid_fold(lab: Labelled, names: list[str], terms: DataFrame, train: DataFrame, k: int,
+               ngram_max: int, trees: list[int], splits: list[int], base: ForestParams,
+               block: int) -> dict[tuple[int, int], tuple[int, float]]:
+    """Held-fold subset accuracy of every (trees, split) candidate for one fold and n-gram size.
 
-    Candidates are ``(ngram_max, num_trees, min_split)``; ties go to the
-    first candidate in grid order.  Tokens are analysed once and cached;
-    vocabulary, weights and forests are fitted inside every fold.
+    A forest of T trees is T independently grown trees, so it is built as
+    T / ``block`` blocks of ``block`` trees with seeds ``seed, seed + 1, ...``
+    and a candidate with fewer trees uses the first blocks: all tree counts
+    share the same fits.  Candidates whose split sizes map to the same MLlib
+    leaf bound share their forests too.
     """
-    lab = Labelled(spark, data_dir)
+    fit_rows = train.where(F.col("fold") != k).drop("fold")
+    held = train.where(F.col("fold") == k).drop("fold")
+    fit_terms = grams(terms.join(fit_rows.select("id"), "id", "left_semi"), ngram_max)
+    held_terms = grams(terms.join(held.select("id"), "id", "left_semi"), ngram_max)
+    n = fit_rows.count()
+    featurizer = fit_featurizer(fit_terms, n, MAX_TERMS)
+    train_feats = featurizer.transform(term_bags(fit_rows.select("id", "labels"), fit_terms, "id", ("labels",)))
+    held_feats = (featurizer.transform(term_bags(held.select("id", "labels"), held_terms, "id", ("labels",)))
+                  .select("id", "labels", "features"))
+    blocks = max(trees) // block
+    names_col = F.array(*[F.lit(x) for x in names])
+    out = {}
+    leaf_bounds = {}
+    for split in splits:
+        leaf_bounds.setdefault(replace(base, min_split=split).min_instances, []).append(split)
+    for leaf, same_splits in leaf_bounds.items():
+        scored = held_feats
+        for b in range(blocks):
+            params = replace(base, num_trees=block, min_split=same_splits[0], seed=base.seed + b)
+            forests = fit_label_forests(train_feats.select("features", "labels"), names, params, rows=n)
+            scored = label_probabilities(scored, forests, names).withColumnRenamed("probabilities", f"_b{b}")
+        checks = []
+        for t in trees:
+            used = [F.col(f"_b{b}") for b in range(t // block)]
+            mean = F.transform(used[0], lambda p, i: sum((u[i] for u in used[1:]), p) / len(used))
+            chosen = F.transform(F.filter(F.arrays_zip(names_col.alias("n"), mean.alias("p")),
+                                          lambda x: x["p"] > 0.5), lambda x: x["n"])
+            checks.append(F.count_if(F.array_sort("labels") == F.array_sort(chosen)).alias(f"t{t}"))
+        row = scored.agg(F.count(F.lit(1)).alias("rows"), *checks).first()
+        for t in trees:
+            acc = row[f"t{t}"] / row["rows"] if row["rows"] else 0.0
+            for split in same_splits:
+                out[(t, split)] = (int(row["rows"]), float(acc))
+    return out
+
+
+def search_grid(lab: Labelled, grid, folds: int = FOLDS, base: ForestParams = LIVE,
+                block: int = 50) -> list[tuple[int, int, int, float]]:
+    """``(ngram_max, num_trees, min_split, mean_subset_accuracy)`` for every candidate, in grid order."""
     names = labels.label_names(lab.dictionary())
     labelled = lab.training()
     terms = lab.terms(labelled.select("id", "message"))
     terms.persist(StorageLevel.MEMORY_AND_DISK)
+    train = sampling.with_folds(lab.train_rows().select("id", "message", "labels"), lab.seed, folds)
     try:
-        rows = []
-        for ngram_max, trees, split in grid:
-            params = replace(LIVE, num_trees=trees, min_split=split)
-            cv = cross_validate(lab, names, terms, params, ngram_max, folds)
-            rows.append((ngram_max, trees, split, sum(a for _, _, a in cv) / len(cv)))
-        best = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
-        n, t, s, _ = rows[best]
-        chosen = fit_classifier(lab.train_rows().select("id", "message", "labels"), names, lab.stops(),
-                                lab.lemmas(), replace(LIVE, num_trees=t, min_split=s), MAX_TERMS,
-                                terms=terms, ngram_max=n)
-        chosen.save(f"{output_root(spark, data_dir)}/grid/classifier")
+        results = {}
+        for ngram_max in sorted({g[0] for g in grid}):
+            trees = sorted({g[1] for g in grid if g[0] == ngram_max})
+            splits = sorted({g[2] for g in grid if g[0] == ngram_max})
+            with ThreadPoolExecutor(max_workers=folds) as pool:
+                per_fold = list(pool.map(
+                    lambda k: _grid_fold(lab, names, terms, train, k, ngram_max, trees, splits, base, block),
+                    range(folds)))
+            for t in trees:
+                for sp in splits:
+                    results[(ngram_max, t, sp)] = sum(f[(t, sp)][1] for f in per_fold) / folds
     finally:
         terms.unpersist()
-    out = [(n, t, s, a, i == best) for i, (n, t, s, a) in enumerate(rows)]
+    return [(n, t, sp, results[(n, t, sp)]) for n, t, sp in grid]
+
+
+def grid_search(spark: SparkSession, data_dir: str, grid=GRID, folds: int = FOLDS) -> DataFrame:
+    """Mean cross-validated subset accuracy of every grid candidate; the best is refitted.
+
+    Candidates are ``(ngram_max, num_trees, min_split)``; ties go to the
+    first candidate in grid order.  Tokens are analysed once and cached;
+    vocabulary, weights and forests are fitted inside every fold.  The chosen
+    candidate is refitted on all training rows and saved beside the model.
+    """
+    lab = Labelled(spark, data_dir)
+    rows = search_grid(lab, grid, folds)
+    best = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
+    n, t, sp, _ = rows[best]
+    names = labels.label_names(lab.dictionary())
+    chosen = fit_classifier(lab.train_rows().select("id", "message", "labels"), names, lab.stops(),
+                            lab.lemmas(), replace(LIVE, num_trees=t, min_split=sp), MAX_TERMS, ngram_max=n)
+    chosen.save(f"{output_root(spark, data_dir)}/grid/classifier")
+    out = [(a, b, c, d, i == best) for i, (a, b, c, d) in enumerate(rows)]
     return spark.createDataFrame(
         out, "ngram_max int, num_trees int, min_split int, mean_subset_accuracy double, chosen boolean")
 

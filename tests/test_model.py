@@ -97,3 +97,25 @@ def test_probabilities_follow_label_order(spark, model):
     assert len(probs) == 3 and probs[1] == 1.0
     sets = model.predicted_sets(rows).first()["predicted"]
     assert set(sets) <= set(LABELS)
+
+
+def test_grid_blocks_agree_with_plain_cross_validation(spark, data_root):
+    from pyspark import StorageLevel
+
+    from msgsort.operators import labels as label_ops
+    from msgsort.plans.features import Labelled
+    from msgsort.plans.training import cross_validate, search_grid
+
+    lab = Labelled(spark, f"{data_root}/sf0.001")
+    tiny = ForestParams(num_trees=3, max_depth=5, threads=4, seed=11)
+    grid = [(1, 3, 2), (1, 6, 3), (1, 6, 4), (1, 3, 4)]
+    rows = search_grid(lab, grid, folds=5, base=tiny, block=3)
+    assert [r[:3] for r in rows] == grid
+    assert all(0.0 <= r[3] <= 1.0 for r in rows)
+    assert rows[1][3] == rows[2][3]
+
+    names = label_ops.label_names(lab.dictionary())
+    terms = lab.terms(lab.training().select("id", "message")).persist(StorageLevel.MEMORY_AND_DISK)
+    plain = cross_validate(lab, names, terms, tiny)
+    terms.unpersist()
+    assert rows[0][3] == pytest.approx(sum(a for _, _, a in plain) / len(plain))
