@@ -7,9 +7,11 @@ partition in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from msgsort.operators.clean import ITEM_SEPARATOR, WELL_FORMED_ITEM
+
 
 def genre_counts(messages: DataFrame) -> DataFrame:
     """Messages with text per non-NULL genre; a genre whose texts are all NULL counts 0."""
@@ -72,3 +74,39 @@ def stage_counts(**stages: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def label_cardinality_profile(messages: DataFrame, categories: DataFrame) -> DataFrame:
+    """How many clean messages carry 0, 1, 2, ... distinct positive labels.
+
+    ``labels, messages``; messages without a label row count under 0.
+    """
+    per_id = (categories.where(F.col("id").isNotNull()).groupBy("id")
+              .agg(F.count_distinct("category_name").alias("labels")))
+    ids = messages.where(F.col("id").isNotNull()).select("id")
+    return (ids.join(per_id, "id", "left")
+            .groupBy(F.coalesce(F.col("labels"), F.lit(0)).alias("labels"))
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
+def item_problem(item: Column) -> Column:
+    """Why one label item is not well formed (NULL when it is): the first rule that applies of
+    'empty item', 'missing flag' (no '-'), 'extra hyphen' (two or more), 'non-integer flag'."""
+    return (F.when(item.rlike(WELL_FORMED_ITEM), F.lit(None).cast("string"))
+            .when(item == "", F.lit("empty item"))
+            .when(~item.contains("-"), F.lit("missing flag"))
+            .when(item.rlike("-.*-"), F.lit("extra hyphen"))
+            .otherwise(F.lit("non-integer flag")))
+
+
+def quarantine_reasons(quarantine: DataFrame) -> DataFrame:
+    """``reason, rows``: quarantined label rows per reason.
+
+    A NULL packed value is 'null value'; otherwise each bad item has one
+    reason and a row counts once for each distinct reason among its items.
+    """
+    items = F.split(F.col("categories"), ITEM_SEPARATOR, -1)
+    reasons = F.when(F.col("categories").isNull(), F.array(F.lit("null value"))).otherwise(
+        F.array_distinct(F.filter(F.transform(items, item_problem), lambda r: r.isNotNull())))
+    return (quarantine.select(F.explode(reasons).alias("reason"))
+            .groupBy("reason").agg(F.count(F.lit(1)).alias("rows")))

@@ -71,3 +71,8 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each label carries each flag value."""
     return summary.flag_value_profile(Cleaned(spark, data_dir).parsed())
+
+
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined label rows per reason, to route fixes back to the exporting team."""
+    return summary.quarantine_reasons(Cleaned(spark, data_dir).malformed())

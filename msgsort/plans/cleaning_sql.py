@@ -118,3 +118,20 @@ SELECT 'category', cat_name_by_message, cnt_of_messages, rank FROM (
          cat_name_by_message, cnt_of_messages
   FROM (SELECT category_name AS cat_name_by_message, count(*) AS cnt_of_messages FROM joined GROUP BY 1))
 WHERE rank <= 15""")
+LABEL_CARDINALITY_PROFILE_SQL = with_clean("""
+SELECT coalesce(n, 0) AS labels, count(*) AS messages
+FROM (SELECT m.id, p.n FROM clean_messages m
+      LEFT JOIN (SELECT id, count(DISTINCT category_name) AS n FROM positive GROUP BY id) p ON m.id = p.id
+      WHERE m.id IS NOT NULL)
+GROUP BY 1""")
+QUARANTINE_REASONS_SQL = with_clean("""
+SELECT reason, count(*) AS rows FROM (
+  SELECT DISTINCT m.seq, CASE
+    WHEN m.categories IS NULL THEN 'null value'
+    WHEN e.item = '' THEN 'empty item'
+    WHEN NOT contains(e.item, '-') THEN 'missing flag'
+    WHEN regexp_matches(e.item, '-.*-') THEN 'extra hyphen'
+    ELSE 'non-integer flag' END AS reason
+  FROM malformed m JOIN exploded e ON m.seq = e.seq
+  WHERE m.categories IS NULL OR NOT coalesce(regexp_full_match(e.item, '[^-]*-[0-9]+'), false))
+GROUP BY reason""")

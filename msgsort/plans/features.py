@@ -199,3 +199,22 @@ def custom_tokenizer(spark: SparkSession, data_dir: str, tokenizer=whitespace_to
     train_terms = features.analyze_with(lab.train_rows(), tokenizer)
     vocab = features.document_frequency(train_terms)
     return features.term_counts(features.analyze_with(lab.training(), tokenizer), vocab)
+
+
+def request_text_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct scoring requests repeat the exact text of a training message.
+
+    ``requests, overlapping, overlap_share``: a high share means scoring
+    traffic is largely text the model was trained on.
+    """
+    from msgsort.sources.tables import read_table
+
+    queries = read_table(spark, data_dir, "score_requests").dropDuplicates(["request_id"]).select("query")
+    texts = (Labelled(spark, data_dir).train_rows().where(F.col("message").isNotNull())
+             .select(F.col("message").alias("query")).distinct().withColumn("_seen", F.lit(True)))
+    marked = queries.join(texts, "query", "left")
+    counts = marked.agg(F.count(F.lit(1)).alias("requests"),
+                        F.count_if(F.coalesce(F.col("_seen"), F.lit(False))).alias("overlapping"))
+    return counts.select("requests", "overlapping",
+                         F.when(F.col("requests") > 0, F.col("overlapping") / F.col("requests"))
+                         .otherwise(F.lit(0.0)).alias("overlap_share"))

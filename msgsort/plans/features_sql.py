@@ -115,3 +115,9 @@ SELECT 'weighted avg', {_ratio('sum(precision * support)', 'sum(support)')},
 UNION ALL
 SELECT 'samples avg', avg({_ratio('inter', 'np')}), avg({_ratio('inter', 'nt')}),
        avg({_ratio('2 * inter', 'nt + np')}), CAST(sum(nt) AS BIGINT) FROM mrow""")
+REQUEST_TEXT_OVERLAP_SQL = with_features(f"""
+SELECT count(*) AS requests,
+       count(*) FILTER (WHERE query IN (SELECT message FROM train_rows WHERE message IS NOT NULL)) AS overlapping,
+       {_ratio("count(*) FILTER (WHERE query IN (SELECT message FROM train_rows WHERE message IS NOT NULL))", "count(*)")}
+         AS overlap_share
+FROM (SELECT DISTINCT ON (request_id) request_id, query FROM score_requests)""")

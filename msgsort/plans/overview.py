@@ -99,3 +99,9 @@ def overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Cleaned(spark, data_dir)
     return overview_rows(summary.genre_counts(c.clean_messages()),
                          summary.top_categories(summary.category_counts(c.joined())))
+
+
+def label_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean messages by number of distinct positive labels, to size the multi-label problem."""
+    c = Cleaned(spark, data_dir)
+    return summary.label_cardinality_profile(c.clean_messages(), c.positive())

@@ -54,6 +54,9 @@ CASES = [
     (features.report_averages, features_sql.REPORT_AVERAGES_SQL),
     (features.subset_accuracy, features_sql.SUBSET_ACCURACY_SQL),
     (features.majority_baseline_report, features_sql.MAJORITY_BASELINE_REPORT_SQL),
+    (overview.label_cardinality_profile, cleaning_sql.LABEL_CARDINALITY_PROFILE_SQL),
+    (cleaning.quarantine_reasons, cleaning_sql.QUARANTINE_REASONS_SQL),
+    (features.request_text_overlap, features_sql.REQUEST_TEXT_OVERLAP_SQL),
     (requests.request_volume_by_hour, streams_sql.REQUEST_VOLUME_BY_HOUR_SQL),
     (landed.incremental_etl_stream, streams_sql.INCREMENTAL_ETL_STREAM_SQL),
     (landed.overview_stream, streams_sql.OVERVIEW_STREAM_SQL),
