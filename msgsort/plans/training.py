@@ -32,8 +32,13 @@ FOLDS = 5
 GRID = [(n, t, s) for n in (1, 2) for t in (50, 100, 200) for s in (2, 3, 4)]
 
 
+# Bumped whenever the saved model's layout or training rules change, so that
+# a model saved by older code is retrained rather than reused.
+MODEL_VERSION = 1
+
+
 def model_dir(spark: SparkSession, data_dir: str) -> str:
-    return f"{output_root(spark, data_dir)}/model"
+    return f"{output_root(spark, data_dir)}/model-v{MODEL_VERSION}"
 
 
 def _save_token(spark: SparkSession, path: str) -> str | None:
@@ -139,6 +144,11 @@ def trained_model(spark: SparkSession, data_dir: str) -> MessageClassifier:
     return load_classifier(spark, ensure_trained(spark, data_dir))
 
 
+def model_token(spark: SparkSession, data_dir: str) -> str:
+    """The save token of the model of ``data_dir`` (training it first if needed)."""
+    return _save_token(spark, f"{ensure_trained(spark, data_dir)}/_complete") or "unsaved"
+
+
 def cross_validated_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subset accuracy of the live candidate on each of the five folds."""
     return spark.read.parquet(f"{ensure_trained(spark, data_dir)}/cv")

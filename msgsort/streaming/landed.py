@@ -23,7 +23,7 @@ from msgsort.operators import clean, summary
 from msgsort.plans.common import output_root
 from msgsort.plans.overview import overview_rows
 from msgsort.sources.tables import SCHEMAS, map_missing_markers, table_path
-from msgsort.streaming.sinks import read_batches, run_to_end, stream_reader, write_batch
+from msgsort.streaming.sinks import STATE_VERSION, read_batches, run_to_end, stream_reader, write_batch
 
 MESSAGE_ROWS = SCHEMAS["landed_messages"]
 CATEGORY_ROWS = SCHEMAS["landed_categories"]
@@ -122,7 +122,7 @@ def stream_overview(spark: SparkSession, out: str, k: int = 15) -> DataFrame:
 
 
 def _out(spark: SparkSession, data_dir: str) -> str:
-    return f"{output_root(spark, data_dir)}/streams/landed"
+    return f"{output_root(spark, data_dir)}/streams/landed-v{STATE_VERSION}"
 
 
 def incremental_etl_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from msgsort.plans.common import output_root
 from msgsort.sources.tables import SCHEMAS, table_path
-from msgsort.streaming.sinks import read_batches, run_to_end, stream_reader, write_batch
+from msgsort.streaming.sinks import STATE_VERSION, read_batches, run_to_end, stream_reader, write_batch
 
 # Requests may arrive up to six hours after later-stamped ones; the watermark
 # keeps an hour of margin on top so that none of them is dropped as late.
@@ -63,6 +63,6 @@ def hourly_volume(spark: SparkSession, out: str) -> DataFrame:
 
 def request_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per hour (UTC) and channel from the request stream, retries counted once."""
-    out = f"{output_root(spark, data_dir)}/streams/request_volume"
+    out = f"{output_root(spark, data_dir)}/streams/request_volume-v{STATE_VERSION}"
     run_request_volume(spark, data_dir, out)
     return hourly_volume(spark, out)

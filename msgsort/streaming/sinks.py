@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+# Part of every stream's folder name; bumped when the layout of what a stream
+# writes changes, so that a restarted job never resumes from older files.
+STATE_VERSION = 1
+
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``<table>/batch_id=<batch_id>``, replacing a replayed batch."""
