@@ -269,7 +269,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     on every row.
     """
     model = trained_model(spark, data_dir)
-    copy = f"{output_root(spark, data_dir)}/model_copy/{uuid.uuid4().hex}"
+    copy = f"{model_dir(spark, data_dir)}-copy"
     model.save(copy)
     reloaded = MessageClassifier.load(spark, copy)
     rows = Labelled(spark, data_dir).training().select("id", "message")
