@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the cleaning and overview reports return.
+"""Expected-result SQL (DuckDB dialect) stating what the cleaning and overview reports return.
 
 Each constant runs over views named after the input tables and is compared
 with the Spark job in the tests.  The shared common table expressions spell

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the split, feature and quality reports."""
+"""Expected-result SQL (DuckDB dialect) for the split, feature and quality reports."""
 
 from msgsort.plans.text_sql import TEXT_CTES
 

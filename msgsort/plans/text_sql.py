@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text analysis reports.
+"""Expected-result SQL (DuckDB dialect) for the text analysis reports.
 
 Lemmas are found here the direct way -- every distinct token, every
 candidate -- which checks the lexicon-side lemma table of the Spark jobs.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect): what the streams hold once every landed row has arrived."""
+"""Expected-result SQL (DuckDB dialect): what the streams hold once every landed row has arrived."""
 
 from msgsort.plans.cleaning_sql import OVERVIEW_JOB_SQL, POSITIVE_LABELS_SQL
 

@@ -1,4 +1,4 @@
-"""Each query equals its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each query equals its expected-result SQL, run by DuckDB over the same Parquet tables."""
 
 import pytest
 
