@@ -82,7 +82,10 @@ def fit_label_forests(features: DataFrame, names: list[str], params: ForestParam
                 featuresCol="features", labelCol="y", numTrees=params.num_trees,
                 maxDepth=params.max_depth, minInstancesPerNode=params.min_instances,
                 featureSubsetStrategy=params.feature_subset, maxBins=params.max_bins,
-                seed=params.seed, maxMemoryInMB=1024)
+                seed=params.seed, maxMemoryInMB=1024,
+                # Node ids are cached per row instead of re-walking every tree at
+                # each level; the cache is recomputed from lineage if lost.
+                cacheNodeIds=True, checkpointInterval=-1)
             return name, rf.fit(target)
 
         with ThreadPoolExecutor(max_workers=max(1, params.threads)) as pool:
