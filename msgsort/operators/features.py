@@ -8,8 +8,6 @@ the terms with the highest document frequency to bound forest cost.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,11 +71,6 @@ def feature_union(branches: list[tuple[str, DataFrame]], key: str = "id") -> Dat
     return out
 
 
-def idf_of_constant(rows: int, df: int) -> float:
-    """The smoothed idf of one term, for checks and tests."""
-    return math.log((1 + rows) / (1 + df)) + 1
-
-
 def analyze_with(rows: DataFrame, tokenizer, key: str = "id", text: str = "message") -> DataFrame:
     """Long-form ``key, position, term`` from any tokenizer.
 

@@ -21,19 +21,13 @@ def join_messages_labels(messages: DataFrame, categories: DataFrame,
     return left.join(right, "id", "inner").select("id", "message", "category_name", *extra)
 
 
-def training_set(joined: DataFrame) -> DataFrame:
-    """One row per labelled message: ``id, message, labels`` with labels distinct and sorted."""
-    return (joined.groupBy("id")
-            .agg(F.first("message", ignorenulls=True).alias("message"),
-                 F.array_sort(F.collect_set("category_name")).alias("labels")))
-
-
 def training_rows(messages: DataFrame, categories: DataFrame) -> DataFrame:
-    """The rows of :func:`training_set`, built without copying texts onto every label row.
+    """One training row per labelled message: ``id, message, labels`` (distinct, code-point order).
 
-    Labels are grouped per id first (a partially aggregated ``collect_set``),
-    then each id's single text is joined on: the same rows as grouping the
-    message-label join, with one text per id in the shuffle.
+    The same rows as grouping the message-label join by id, built without
+    copying texts onto every label row: labels are grouped per id first (a
+    partially aggregated ``collect_set``), then each id's single text is
+    joined on.  Ids need both a clean message and a positive label.
     """
     per_id = (categories.where(F.col("id").isNotNull())
               .groupBy("id").agg(F.array_sort(F.collect_set("category_name")).alias("labels")))
