@@ -24,6 +24,11 @@ from pyspark.sql import functions as F
 ROWS_PER_PARTITION = 50_000
 # MLlib's deepest supported tree.
 MAX_DEPTH = 30
+# Driver heap allowed per concurrently growing forest: the driver holds every
+# forest's trees and serialises them into each level's tasks.
+HEAP_PER_FIT_MB = 256
+# Memory for the split statistics of one forest's level (MLlib's default).
+AGGREGATION_MB = 256
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,7 @@ class ForestParams:
     seed: int = 42
     max_bins: int = 32
     feature_subset: str = "sqrt"
-    threads: int = 8
+    threads: int | None = None
 
     @property
     def min_instances(self) -> int:
@@ -52,6 +57,20 @@ def training_partitions(rows: int) -> int:
     return max(1, math.ceil(rows / ROWS_PER_PARTITION))
 
 
+def concurrent_fits(spark, requested: int | None) -> int:
+    """How many forests to grow at once: ``requested``, or what the driver heap allows.
+
+    Each growing forest keeps its trees on the driver and serialises them
+    into the tasks of every level, so the bound follows the driver's maximum
+    heap (at most the number of cores).
+    """
+    if requested:
+        return max(1, requested)
+    heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
+    cores = spark.sparkContext.defaultParallelism
+    return int(max(1, min(cores, heap_mb // HEAP_PER_FIT_MB)))
+
+
 def label_positives(features: DataFrame, names: list[str]) -> dict[str, int]:
     """Number of rows carrying each label, in one aggregation."""
     counts = (features.select(F.explode("labels").alias("label")).groupBy("label").count()
@@ -82,13 +101,13 @@ def fit_label_forests(features: DataFrame, names: list[str], params: ForestParam
                 featuresCol="features", labelCol="y", numTrees=params.num_trees,
                 maxDepth=params.max_depth, minInstancesPerNode=params.min_instances,
                 featureSubsetStrategy=params.feature_subset, maxBins=params.max_bins,
-                seed=params.seed, maxMemoryInMB=1024,
+                seed=params.seed, maxMemoryInMB=AGGREGATION_MB,
                 # Node ids are cached per row instead of re-walking every tree at
                 # each level; the cache is recomputed from lineage if lost.
                 cacheNodeIds=True, checkpointInterval=-1)
             return name, rf.fit(target)
 
-        with ThreadPoolExecutor(max_workers=max(1, params.threads)) as pool:
+        with ThreadPoolExecutor(max_workers=concurrent_fits(features.sparkSession, params.threads)) as pool:
             return dict(pool.map(fit, names))
     finally:
         data.unpersist()

@@ -10,7 +10,6 @@ saved model of the same input folder instead of training again.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark import StorageLevel
@@ -66,9 +65,9 @@ def cross_validate(lab: Labelled, names: list[str], terms: DataFrame, params: Fo
         acc = metrics.subset_accuracy(scored).first()
         return k, int(acc["rows"]), float(acc["accuracy"])
 
-    # Folds are independent: their jobs are submitted side by side.
-    with ThreadPoolExecutor(max_workers=folds) as pool:
-        return list(pool.map(one_fold, range(folds)))
+    # Folds run one after another; each fold already grows its labels' forests
+    # side by side, as many as the driver heap allows.
+    return [one_fold(k) for k in range(folds)]
 
 
 def run_training(spark: SparkSession, data_dir: str, out: str,
@@ -228,10 +227,8 @@ def search_grid(lab: Labelled, grid, folds: int = FOLDS, base: ForestParams = LI
         for ngram_max in sorted({g[0] for g in grid}):
             trees = sorted({g[1] for g in grid if g[0] == ngram_max})
             splits = sorted({g[2] for g in grid if g[0] == ngram_max})
-            with ThreadPoolExecutor(max_workers=folds) as pool:
-                per_fold = list(pool.map(
-                    lambda k: _grid_fold(lab, names, terms, train, k, ngram_max, trees, splits, base, block),
-                    range(folds)))
+            per_fold = [_grid_fold(lab, names, terms, train, k, ngram_max, trees, splits, base, block)
+                        for k in range(folds)]
             for t in trees:
                 for sp in splits:
                     results[(ngram_max, t, sp)] = sum(f[(t, sp)][1] for f in per_fold) / folds
