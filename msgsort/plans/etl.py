@@ -27,9 +27,8 @@ def run_etl(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
     categories = categories.withColumn("_malformed", clean.is_malformed("categories"))
     categories.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        loaded_categories = write_table(
+        quarantined = write_table(
             categories.where("_malformed").drop("_malformed"), f"{out_dir}/quarantine", count=True)
-        quarantined = loaded_categories
         loaded_categories = categories.count()
 
         messages = clean.dedup_keep_first(scan_raw_messages(spark, data_dir))

@@ -85,7 +85,10 @@ def run_training(spark: SparkSession, data_dir: str, out: str,
     dictionary = spark.read.parquet(dict_path)
     names = labels.label_names(dictionary)
 
+    # Every later use of the labelled rows (folds, counts, test rows) reads
+    # this cache instead of re-cleaning the raw exports.
     labelled = lab.training()
+    labelled.persist(StorageLevel.MEMORY_AND_DISK)
     terms = lab.terms(labelled.select("id", "message"))
     terms.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -104,6 +107,7 @@ def run_training(spark: SparkSession, data_dir: str, out: str,
         scored.unpersist()
     finally:
         terms.unpersist()
+        labelled.unpersist()
 
     model.save(f"{out}/classifier")
     write_table(spark.createDataFrame(cv, "fold int, rows bigint, subset_accuracy double"), f"{out}/cv")
@@ -219,6 +223,7 @@ def search_grid(lab: Labelled, grid, folds: int = FOLDS, base: ForestParams = LI
     """``(ngram_max, num_trees, min_split, mean_subset_accuracy)`` for every candidate, in grid order."""
     names = labels.label_names(lab.dictionary())
     labelled = lab.training()
+    labelled.persist(StorageLevel.MEMORY_AND_DISK)
     terms = lab.terms(labelled.select("id", "message"))
     terms.persist(StorageLevel.MEMORY_AND_DISK)
     train = sampling.with_folds(lab.train_rows().select("id", "message", "labels"), lab.seed, folds)
@@ -234,6 +239,7 @@ def search_grid(lab: Labelled, grid, folds: int = FOLDS, base: ForestParams = LI
                     results[(ngram_max, t, sp)] = sum(f[(t, sp)][1] for f in per_fold) / folds
     finally:
         terms.unpersist()
+        labelled.unpersist()
     return [(n, t, sp, results[(n, t, sp)]) for n, t, sp in grid]
 
 
