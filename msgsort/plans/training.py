@@ -9,6 +9,7 @@ saved model of the same input folder instead of training again.
 
 from __future__ import annotations
 
+import gc
 import uuid
 from dataclasses import replace
 
@@ -66,8 +67,13 @@ def cross_validate(lab: Labelled, names: list[str], terms: DataFrame, params: Fo
         return k, int(acc["rows"]), float(acc["accuracy"])
 
     # Folds run one after another; each fold already grows its labels' forests
-    # side by side, as many as the driver heap allows.
-    return [one_fold(k) for k in range(folds)]
+    # side by side, as many as the driver heap allows.  A fold's forests are
+    # released before the next fold starts.
+    results = []
+    for k in range(folds):
+        results.append(one_fold(k))
+        gc.collect()
+    return results
 
 
 def run_training(spark: SparkSession, data_dir: str, out: str,
@@ -203,6 +209,10 @@ def _grid_fold(lab: Labelled, names: list[str], terms: DataFrame, train: DataFra
             params = replace(base, num_trees=block, min_split=same_splits[0], seed=base.seed + b)
             forests = fit_label_forests(train_feats.select("features", "labels"), names, params, rows=n)
             scored = label_probabilities(scored, forests, names).withColumnRenamed("probabilities", f"_b{b}")
+            # Materialise this block's probabilities so its forests can be released.
+            scored = scored.checkpoint(eager=True)
+            del forests
+            gc.collect()
         checks = []
         for t in trees:
             used = [F.col(f"_b{b}") for b in range(t // block)]
@@ -232,8 +242,10 @@ def search_grid(lab: Labelled, grid, folds: int = FOLDS, base: ForestParams = LI
         for ngram_max in sorted({g[0] for g in grid}):
             trees = sorted({g[1] for g in grid if g[0] == ngram_max})
             splits = sorted({g[2] for g in grid if g[0] == ngram_max})
-            per_fold = [_grid_fold(lab, names, terms, train, k, ngram_max, trees, splits, base, block)
-                        for k in range(folds)]
+            per_fold = []
+            for k in range(folds):
+                per_fold.append(_grid_fold(lab, names, terms, train, k, ngram_max, trees, splits, base, block))
+                gc.collect()
             for t in trees:
                 for sp in splits:
                     results[(ngram_max, t, sp)] = sum(f[(t, sp)][1] for f in per_fold) / folds
