@@ -67,3 +67,15 @@ def test_unit_length_and_split_properties(spark):
     assert 0.15 < share < 0.25
     folds = sampling.cross_validation_folds(ids)
     assert {r["fold"] for r in folds.collect()} == {0, 1, 2, 3, 4}
+
+
+def test_distributed_rank_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from msgsort.operators.util import ordinal
+
+    ids = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("id")).repartition(11)
+    got = sorted((r["id"], r["position"]) for r in ordinal(ids, ["id"], partitions=6).collect())
+    want = sorted((r["id"], r["p"]) for r in
+                  ids.select("id", F.row_number().over(Window.orderBy("id")).alias("p")).collect())
+    assert got == want
