@@ -104,13 +104,14 @@ def run_training(spark: SparkSession, data_dir: str, out: str,
         test = lab.test_rows().select("id", "message", "labels")
         scored = model.predicted_sets(test, carry=("labels",),
                                       terms=terms.join(test.select("id"), "id", "left_semi"))
-        scored.persist(StorageLevel.MEMORY_AND_DISK)
+        # The report reads these rows in several stages; checkpointing cuts the
+        # lineage, so those stages do not serialise every forest into their tasks.
+        scored = scored.checkpoint(eager=True)
         accuracy = metrics.subset_accuracy(scored).first()
         print(f"Accuracy: {accuracy['accuracy_pct']:.2f}%")
         report = metrics.full_report(metrics.label_counts(scored, dictionary), scored)
         report_path = f"{out}/report"
         write_table(report, report_path)
-        scored.unpersist()
     finally:
         terms.unpersist()
         labelled.unpersist()
