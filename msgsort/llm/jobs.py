@@ -6,8 +6,9 @@ A data folder holds ``<name>.parquet`` for every table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from msgsort.llm import leakage, lines, simhash, urls
+from msgsort.llm import leakage, lines, mixing, repeats, simhash, topk, urls
 
 ADDRESS_RULES_SQL = """
 SELECT * FROM VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
@@ -38,3 +39,24 @@ def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
     return leakage.contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words taken of every document when sources are mixed by weights 1, 2, 3 in turn."""
+    plan = mixing.mixture(_table(spark, data_dir, "documents"), weights=(1, 2, 3))
+    return plan.select("doc_id", "size", "source_size", "target",
+                       (F.col("size") * F.size("shards")).alias("taken"), "source", "shards")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products for every fiftieth vector, against all others."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return topk.largest_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without 100-byte strings that occur earlier."""
+    rows = repeats.remove_repeats(_table(spark, data_dir, "documents"), length=100)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return rows.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
