@@ -11,13 +11,15 @@ shuffle, so the work is cut in two ways:
   and one bucket at a time is sorted in a task.  Only ties down to that depth
   matter, so 64-bit hashes of the strings stand for them in the sort.
 
-Texts travel in compressed packs; buckets get sorted hashes and answer with one
+Exact copies of whole texts are set aside first, by their hash.  The other texts
+travel in compressed packs; buckets get sorted hashes and answer with one
 bit for each.  Strings that one pack repeats are settled there, so a passage
 that a third of all documents share reaches a bucket once per pack.
 """
 
 from __future__ import annotations
 
+import gc
 import math
 import zlib
 
@@ -28,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from msgsort.operators.util import broadcast_if_small
 from msgsort.session import work_dir
 
 # A perfect difference set: every distance modulo 57 is a difference of two members.
@@ -105,7 +108,16 @@ class _Pack:
         return at[~first], at[first][order], hashes[first][order], bucket[order]
 
 
-def _packs(docs: DataFrame, id_col: str, text_col: str, pack_bytes: int) -> DataFrame:
+def _whole_copies(docs: DataFrame, length: int) -> DataFrame:
+    """``place, tie, n_bytes`` of texts that a document with a smaller id has too; nothing stays of them."""
+    texts = docs.where(F.octet_length("text") >= length).select(
+        "place", "tie", F.octet_length("text").cast("long").alias("n_bytes"))
+    first = (texts.groupBy("tie", "n_bytes").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+             .where("first < last").drop("last"))
+    return texts.join(first, ["tie", "n_bytes"]).where("place > first").select("place", "tie", "n_bytes")
+
+
+def _packs(docs: DataFrame, pack_bytes: int) -> DataFrame:
     """Documents joined into compressed packs of about ``pack_bytes``; a document is never split."""
     names = ["pack", "ids", "ties", "sizes", "data"]
 
@@ -131,7 +143,7 @@ def _packs(docs: DataFrame, id_col: str, text_col: str, pack_bytes: int) -> Data
         if held:
             yield pack()
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")).mapInArrow(
+    return docs.select("id", F.col("text").cast("binary")).mapInArrow(
         run, "pack long, ids array<long>, ties binary, sizes binary, data binary")
 
 
@@ -144,6 +156,12 @@ def _answer(packs: list, sizes: list[int], flags: np.ndarray, step: int, bucket:
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["pack", "step", "bucket", "bits"])
 
 
+def _free_shuffles(docs: DataFrame) -> None:
+    """Let Spark delete the shuffle files of finished steps: it does when their frames are collected."""
+    gc.collect()
+    docs.sparkSession.sparkContext._jvm.System.gc()
+
+
 def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, list[int]]:
     blobs = column.to_pylist()
     return np.frombuffer(b"".join(blobs), kind), [len(b) // np.dtype(kind).itemsize for b in blobs]
@@ -165,7 +183,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     if length < 64:
         raise ValueError("length must be at least 64 bytes")
     work_dir(docs.sparkSession)
-    packs = _packs(docs, id_col, text_col, pack_bytes).checkpoint()
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).select(
+        "id", "text", F.coalesce("id", F.lit(NO_ID)).alias("place"), F.xxhash64("text").alias("tie"))
+    copies = _whole_copies(docs, length).checkpoint()
+    known = broadcast_if_small(copies.select("place", "tie").distinct())
+    packs = _packs(docs.join(known, ["place", "tie"], "left_anti"), pack_bytes).checkpoint()
     keys = packs.count() * pack_bytes * len(COVER) / COVER_PERIOD
     bits = max(6, math.ceil(math.log2(max(1, keys / BUCKET_KEYS))))
 
@@ -243,8 +265,14 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
 
     cover = (packs.mapInArrow(cover_keys, "pack long, bucket int, keys binary")
              .groupBy("bucket").applyInArrow(rank_cover, REPLY).checkpoint())
+    _free_shuffles(docs)
     known = packs.groupBy("pack").cogroup(cover.groupBy("pack"))
     suffixes = (known.applyInArrow(suffix_keys, "pack long, bucket int, keys binary, docs binary")
                 .groupBy("bucket").applyInArrow(sort_suffixes, REPLY).checkpoint())
-    return packs.groupBy("pack").cogroup(cover.unionByName(suffixes).groupBy("pack")).applyInArrow(
+    _free_shuffles(docs)
+    rest = packs.groupBy("pack").cogroup(cover.unionByName(suffixes).groupBy("pack")).applyInArrow(
         cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    return rest.unionByName(copies.select(
+        F.when(F.col("place") < NO_ID, F.col("place")).alias("doc_id"), "n_bytes",
+        F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))).alias("spans"),
+        F.lit(b"").alias("kept")))
