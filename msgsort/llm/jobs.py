@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsort.llm import leakage, lines, mixing, repeats, simhash, topk, urls
+from msgsort.llm import language, leakage, lines, mixing, recurrent, repeats, simhash, topk, toxicity, urls
 
 ADDRESS_RULES_SQL = """
 SELECT * FROM VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
@@ -60,3 +60,19 @@ def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return rows.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity severity of every document, learnt from the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    return toxicity.score_severity(docs, toxicity.severity_model(docs, _table(spark, data_dir, "labels")))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every page, with models learnt from the labelled documents."""
+    return language.page_languages(_table(spark, data_dir, "pages"), _table(spark, data_dir, "documents"))
+
+
+def document_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a recurrent model and under word counts."""
+    return recurrent.score_documents(_table(spark, data_dir, "documents"))

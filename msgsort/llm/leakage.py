@@ -131,3 +131,23 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8,
             out = part if out is None else out.unionByName(part)
         held = block
     return search(held) if out is None else out.unionByName(search(held))
+
+
+def without_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, text_col: str = "text",
+                  item_id_col: str = "item_id", item_text_col: str = "text",
+                  item_chars_at_once: int = ITEM_CHARS_AT_ONCE) -> DataFrame:
+    """``docs`` without the rows that :func:`contained_items` finds an item in; all columns stay."""
+    tests = items.select(F.col(item_id_col).cast("long"), F.col(item_text_col)).dropna(subset=[item_text_col])
+    schema = docs.schema
+
+    def clean(block: list[tuple[int, str]]):
+        def run(batches):
+            own = _Items(block)
+            for batch in batches:
+                yield batch.filter(pa.array([next(own.inside(t or "", containment), None) is None
+                                             for t in batch.column(text_col).to_pylist()], pa.bool_()))
+        return run
+
+    for block in _blocks(tests, item_chars_at_once):
+        docs = docs.mapInArrow(clean(block), schema)
+    return docs
