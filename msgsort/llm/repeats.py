@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import gc
 import math
+import time
 import zlib
 
 import numpy as np
@@ -158,8 +159,10 @@ def _answer(packs: list, sizes: list[int], flags: np.ndarray, step: int, bucket:
 
 def _free_shuffles(docs: DataFrame) -> None:
     """Let Spark delete the shuffle files of finished steps: it does when their frames are collected."""
-    gc.collect()
-    docs.sparkSession.sparkContext._jvm.System.gc()
+    for _ in range(2):  # a thread of its own releases frames that Python has dropped
+        gc.collect()
+        docs.sparkSession.sparkContext._jvm.System.gc()
+        time.sleep(0.7)
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, list[int]]:
