@@ -8,9 +8,13 @@ template's constant part; one that differs is its variable part.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from msgsort.session import work_dir
+
 LAST = 2 ** 63 - 1
 
 
@@ -35,6 +39,9 @@ def repeated_lines(docs: DataFrame, leading: int = 3, fields: int = 4, min_words
     parts = lines.select("doc", "line_no", "n", F.explode(keys).alias("k")).select(
         "doc", F.when(F.col("n") >= 2 * fields, fields - 1).otherwise(fields).alias("needed"),
         "line_no", "k.field", "k.key")
+    table = f"{work_dir(docs.sparkSession)}/line-fields-{uuid4().hex}"
+    parts.write.parquet(table)  # read twice, and much smaller than the texts
+    parts = docs.sparkSession.read.parquet(table)
     known = (parts.groupBy("key").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
              .where("first_doc < last_doc").select("key", "first_doc"))
     return (parts.join(known, "key").where("doc > first_doc")
