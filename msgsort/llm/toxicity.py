@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,6 @@ ROWS_PER_GRADE = 6000
 CHANCE = 4.5
 
 
-@lru_cache(maxsize=200_000)
 def word_features(word: str) -> list[int]:
     """Hashed features of one word: itself and its first letters."""
     parts = {"=" + word, *(word[:n] for n in BEGINNINGS if len(word) >= n)}
@@ -50,14 +48,21 @@ class SeverityModel:
     thresholds: np.ndarray
     known: dict[str, float] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self):
+        used = np.flatnonzero(self.weights)
+        self.used = dict(zip(used.tolist(), self.weights[used].tolist()))
+
+    def __reduce__(self):  # most weights are zero, so tasks get the others only
+        return _restored, (self.used, self.thresholds)
+
     def score(self, text: str) -> float:
         """Sum of the weights of the text's distinct words."""
         total = 0.0
         for w in set(WORD.findall(text.lower())):
             if (x := self.known.get(w)) is None:
-                if len(self.known) > 500_000:
+                if len(self.known) > 50_000:
                     self.known.clear()
-                x = self.known[w] = float(self.weights[word_features(w)].sum())
+                x = self.known[w] = sum(self.used.get(f, 0.0) for f in word_features(w))
             total += x
         return total
 
@@ -66,9 +71,15 @@ class SeverityModel:
         return _sigmoid(scores[:, None] - self.thresholds)
 
 
+def _restored(used: dict[int, float], thresholds: np.ndarray) -> SeverityModel:
+    weights = np.zeros(1 << FEATURE_BITS)
+    weights[list(used)] = list(used.values())
+    return SeverityModel(weights, thresholds)
+
+
 def _telling(column: np.ndarray, severe: np.ndarray, clean: int, rest: int) -> np.ndarray:
     """Which features are more or less frequent in clean texts than in the rest, beyond chance."""
-    low, high = (np.bincount(column[severe == s], minlength=column.max(initial=-1) + 1) for s in (False, True))
+    low, high = (np.bincount(column[severe == s], minlength=1 << FEATURE_BITS) for s in (False, True))
     both = (low + high) / (clean + rest)
     return abs(high / rest - low / clean) > CHANCE * np.sqrt(both * (1 - both) * (1 / clean + 1 / rest)) + 1e-12
 
@@ -83,12 +94,12 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 300, penalty: f
     size = 1 << FEATURE_BITS
     if not top or grades.min() == top:  # one grade only: predict it
         return SeverityModel(np.zeros(size), np.full(max(top, 1), -40.0 if top else 40.0))
-    used, column = np.unique(np.concatenate(rows), return_inverse=True)
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    column = np.concatenate(rows)
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
     severe = grades > grades.min()
     telling = _telling(column, severe[row], (~severe).sum(), severe.sum())
-    used, new = used[telling], np.cumsum(telling) - 1
-    row, column = row[telling[column]], new[column[telling[column]]]
+    known = telling[column]
+    used, column, row = np.flatnonzero(telling), (np.cumsum(telling) - 1)[column[known]], row[known]
     share = 1 / np.bincount(grades, minlength=top + 1)[grades]
     share /= share.sum()
     # A feature's step follows from its weighted frequency, so rare insults are learnt as fast as common ones.
@@ -146,16 +157,9 @@ def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
     that is more likely reached than not.  A null text is empty.  Repeated
     rows each get their row, and null ids stay null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (np.flatnonzero(model.weights), model.weights[model.weights != 0], model.thresholds))
-
     def run(batches):
-        at, values, cut = shared.value
-        weights = np.zeros(1 << FEATURE_BITS)
-        weights[at] = values
-        own = SeverityModel(weights, cut)
         for batch in batches:
-            above = own.above(np.array([own.score(t or "") for t in batch.column(1).to_pylist()], float))
+            above = model.above(np.array([model.score(t or "") for t in batch.column(1).to_pylist()], float))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(above[:, 0]), pa.array(above.sum(axis=1)),
                  pa.array((above >= 0.5).sum(axis=1), pa.int32())],
