@@ -136,7 +136,7 @@ def _train(texts: DataFrame, shared, model: dict, total: int, rounds: int) -> di
 
         spot = F.xxhash64("id", F.lit(5))
         picked = texts.where(F.pmod(spot, F.lit(slots)) == turn % slots).select("id", "text")
-        model = _average(picked.repartition(trainers, "id").sortWithinPartitions(F.xxhash64("id", F.lit(turn)), "text")
+        model = _average(picked.repartition(trainers).sortWithinPartitions(F.xxhash64("id", F.lit(turn)), "text")
                          .mapInArrow(run, "at long, words long, part binary"), model)
     return model
 
