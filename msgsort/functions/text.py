@@ -24,8 +24,9 @@ BLANK_PATTERN = rf"^[{WHITESPACE_CLASS}]*\z"
 # digits joins them ('3.5', '1,234'); one apostrophe or hyphen between two
 # runs joins them too ("e-mail", "don't").  Anything else that is not
 # whitespace is a token on its own (punctuation, '#', an emoji).
-_UNIT = r"(?:\p{L}+|\p{N}+(?:[.,]\p{N}+)*)"
-WORD_PATTERN = rf"{_UNIT}(?:['-]?{_UNIT})*"
+# The repeated group is possessive, so a word of any length takes no stack.
+WORD_PATTERN = (r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+"
+                r"|(?<=\p{N})[.,](?=\p{N})[\p{L}\p{N}]+)*+")
 SYMBOL_PATTERN = rf"[^\p{{L}}\p{{N}}{WHITESPACE_CLASS}]"
 TOKEN_PATTERN = f"{WORD_PATTERN}|{SYMBOL_PATTERN}"
 

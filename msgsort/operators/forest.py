@@ -26,7 +26,7 @@ ROWS_PER_PARTITION = 50_000
 MAX_DEPTH = 30
 # Driver heap allowed per concurrently growing forest: the driver holds every
 # forest's trees and serialises them into each level's tasks.
-HEAP_PER_FIT_MB = 256
+HEAP_PER_FIT_MB = 128
 # Memory for the split statistics of one forest's level (MLlib's default).
 AGGREGATION_MB = 256
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,10 +82,10 @@ def label_matrix(joined: DataFrame, dictionary: DataFrame, messages: DataFrame |
 def one_hot_labels(joined: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each joined row with one 0/1 indicator column per dictionary label, in name order."""
     names = label_names(dictionary)
-    taken = set(joined.columns)
-    clash = [n for n in names if n in taken]
+    taken = Counter(n.lower() for n in [*joined.columns, *names])  # column names ignore case
+    clash = [n for n in names if taken[n.lower()] > 1]
     if clash:
-        raise ValueError(f"label names collide with columns: {clash}")
+        raise ValueError(f"label names collide with columns or each other: {clash}")
     return joined.select(
         *joined.columns,
         *[(F.col("category_name") == F.lit(n)).cast("int").alias(n) for n in names])

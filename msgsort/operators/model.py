@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorSlicer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 from msgsort.operators import analysis, features
 from msgsort.operators.forest import ForestParams, fit_label_forests, label_probabilities
 
-MAX_TERMS = 2000
+# Labelled rows that forests grow on: a sample by hash of the row's id.  Terms,
+# weights and reports cover all rows.
+FIT_ROWS = 2000
 # Forests are written and read by several threads at once.
 IO_THREADS = 8
 
@@ -58,20 +60,33 @@ def grams(terms: DataFrame, ngram_max: int, key: str = "id") -> DataFrame:
     return analysis.ngrams(terms, ngram_max, key).select(key, "position", F.col("gram").alias("term"))
 
 
-def fit_featurizer(train_terms: DataFrame, train_rows: int, max_terms: int = MAX_TERMS,
+def sampled(rows: DataFrame, total: int, limit: int = FIT_ROWS, key: str = "id") -> DataFrame:
+    """About ``limit`` of ``total`` rows, chosen by hash of ``key``; all when there are fewer."""
+    return rows if total <= limit else rows.where(F.pmod(F.xxhash64(key), F.lit(total)) < limit)
+
+
+def fit_featurizer(train_terms: DataFrame, train_rows: int, used_terms: DataFrame | None = None,
                    key: str = "id") -> PipelineModel:
-    """Capped vocabulary (highest document frequency, ties by term) with smoothed idf weights.
+    """TF-IDF over every training term, scaled to unit length, with smoothed idf weights.
 
-    Only the ``max_terms`` chosen terms and their weights reach the driver.
+    ``used_terms`` are those of the rows that forests grow on.  A forest can't
+    split on others, so they count towards a row's length but get no column.
     """
     df = features.document_frequency(train_terms, key)
-    chosen = features.capped_vocabulary(df, max_terms).orderBy("rank").collect()
+    if used_terms is None:
+        df = df.withColumn("used", F.lit(True))
+    else:
+        used = used_terms.select("term", F.lit(True).alias("used")).distinct()
+        df = df.join(used, "term", "left").withColumn("used", F.coalesce("used", F.lit(False)))
+    chosen = df.orderBy("term").collect()
     vocab = [r["term"] for r in chosen]
     idf = [math.log((1 + train_rows) / (1 + r["df"])) + 1 for r in chosen]
     counts = CountVectorizerModel.from_vocabulary(vocab or [""], inputCol="terms", outputCol="tf")
     scale = ElementwiseProduct(scalingVec=Vectors.dense(idf or [0.0]), inputCol="tf", outputCol="tfidf")
-    unit = Normalizer(p=2.0, inputCol="tfidf", outputCol="features")
-    return PipelineModel(stages=[counts, scale, unit])
+    unit = Normalizer(p=2.0, inputCol="tfidf", outputCol="all_features")
+    columns = [i for i, r in enumerate(chosen) if r["used"]] or [0]
+    return PipelineModel(stages=[counts, scale, unit,
+                                 VectorSlicer(inputCol="all_features", outputCol="features", indices=columns)])
 
 
 @dataclass
@@ -161,13 +176,14 @@ class MessageClassifier:
 
 
 def fit_classifier(train_rows: DataFrame, labels: list[str], stop_words: list[str], lemmas: DataFrame,
-                   params: ForestParams = ForestParams(), max_terms: int = MAX_TERMS,
+                   params: ForestParams = ForestParams(), fit_rows: int = FIT_ROWS,
                    terms: DataFrame | None = None, ngram_max: int = 1) -> MessageClassifier:
     """Fit the featurizer and one forest per label on ``train_rows`` (``id, message, labels``).
 
     ``terms`` may pass already analysed training terms (``id, position,
     term``) so that cross-validation tokenises only once.  Vocabulary and
-    weights are learnt from ``train_rows`` alone.
+    weights are learnt from all of ``train_rows`` and no others; forests grow
+    on at most about ``fit_rows`` of them.
     """
     if terms is None:
         terms = analysis.analyze_train(train_rows, stop_words, lemmas)
@@ -175,11 +191,13 @@ def fit_classifier(train_rows: DataFrame, labels: list[str], stop_words: list[st
         terms = terms.join(train_rows.select("id"), "id", "left_semi")
     terms = grams(terms, ngram_max)
     n = train_rows.count()
-    featurizer = fit_featurizer(terms, n, max_terms)
-    bags = term_bags(train_rows.select("id", "labels"), terms, "id", ("labels",))
+    rows = sampled(train_rows.select("id", "labels"), n, fit_rows)
+    used = terms if n <= fit_rows else sampled(terms, n, fit_rows)
+    featurizer = fit_featurizer(terms, n, used)
+    bags = term_bags(rows, used, "id", ("labels",))
     feats = featurizer.transform(bags).select("features", "labels")
-    forests = fit_label_forests(feats, labels, params, rows=n)
+    forests = fit_label_forests(feats, labels, params)
     settings = {"num_trees": params.num_trees, "min_split": params.min_split, "max_depth": params.max_depth,
-                "seed": params.seed, "max_terms": max_terms, "ngram_max": ngram_max}
+                "seed": params.seed, "fit_rows": fit_rows, "ngram_max": ngram_max}
     return MessageClassifier(labels=list(labels), stop_words=list(stop_words), lemmas=lemmas,
                              featurizer=featurizer, forests=forests, settings=settings)

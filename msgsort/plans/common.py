@@ -16,7 +16,7 @@ from msgsort.sources.tables import read_table, scan_raw_categories, scan_raw_mes
 
 def output_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for the outputs derived from ``data_dir``, under the shared work folder."""
-    key = hashlib.sha1(os.path.realpath(data_dir).encode()).hexdigest()[:12]
+    key = hashlib.sha1((data_dir if "://" in data_dir else os.path.realpath(data_dir)).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/msgsort-{key}"
 
 

@@ -55,7 +55,7 @@ def predicted_label_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained_model(spark, data_dir)
     requests = distinct_requests(read_table(spark, data_dir, "score_requests")
                                  .select("request_id", "received_at", "query"))
-    rows = requests.select("request_id", F.to_date("received_at").alias("day"),
+    rows = requests.select("request_id", F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())).alias("day"),
                            F.coalesce(F.col("query"), F.lit("")).alias("query"))
     probs = model.probabilities(rows, key="request_id", text="query", carry=("day",))
     names = F.array(*[F.lit(n) for n in model.labels])

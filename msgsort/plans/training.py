@@ -3,14 +3,15 @@
 ``train_job`` tokenises the labelled messages once (cached), cross-validates
 the live candidate over five hash folds -- fitting vocabulary, weights and
 forests inside each fold -- refits on all training rows, reports on the
-test rows and saves the model bundle.  The other model reports reuse the
-saved model of the same input folder instead of training again.
+test rows and saves the model bundle.  Each of the other jobs makes only
+the part that it needs, and reuses what is saved for the same input folder.
 """
 
 from __future__ import annotations
 
 import gc
 import uuid
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark import StorageLevel
@@ -21,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 from msgsort.operators import labels, metrics, sampling
 from msgsort.operators.forest import ForestParams
 from msgsort.operators.forest import fit_label_forests, label_probabilities
-from msgsort.operators.model import MAX_TERMS, MessageClassifier, fit_classifier, fit_featurizer, grams, term_bags
+from msgsort.operators.model import MessageClassifier, fit_classifier, fit_featurizer, grams, sampled, term_bags
 from msgsort.plans.common import output_root
 from msgsort.plans.features import Labelled
 from msgsort.sources.store import write_table
@@ -34,7 +35,7 @@ GRID = [(n, t, s) for n in (1, 2) for t in (50, 100, 200) for s in (2, 3, 4)]
 
 # Bumped whenever the saved model's layout or training rules change, so that
 # a model saved by older code is retrained rather than reused.
-MODEL_VERSION = 1
+MODEL_VERSION = 2
 
 
 def model_dir(spark: SparkSession, data_dir: str) -> str:
@@ -60,7 +61,7 @@ def cross_validate(lab: Labelled, names: list[str], terms: DataFrame, params: Fo
         fit_rows = train.where(F.col("fold") != k).drop("fold")
         held = train.where(F.col("fold") == k).drop("fold")
         model = fit_classifier(fit_rows, names, stops, lemmas, params,
-                               MAX_TERMS, terms=terms, ngram_max=ngram_max)
+                               terms=terms, ngram_max=ngram_max)
         held_terms = terms.join(held.select("id"), "id", "left_semi")
         scored = model.predicted_sets(held, carry=("labels",), terms=held_terms)
         acc = metrics.subset_accuracy(scored).first()
@@ -76,64 +77,68 @@ def cross_validate(lab: Labelled, names: list[str], terms: DataFrame, params: Fo
     return results
 
 
-def run_training(spark: SparkSession, data_dir: str, out: str,
-                 params: ForestParams = LIVE) -> DataFrame:
-    """Train, evaluate and save the classifier of ``data_dir`` below ``out``.
-
-    Writes the label dictionary table, the cross-validation results and the
-    model bundle; prints the test subset accuracy as a percentage; returns
-    the per-label and average quality report on the test rows.
-    """
+@contextmanager
+def _labelled(spark: SparkSession, data_dir: str):
+    """The labelled rows and their terms, cached for the steps of one job."""
     lab = Labelled(spark, data_dir)
-    dictionary = lab.dictionary()
-    dict_path = f"{output_root(spark, data_dir)}/tables/categories_labels"
-    write_table(dictionary, dict_path)
-    dictionary = spark.read.parquet(dict_path)
-    names = labels.label_names(dictionary)
-
-    # Every later use of the labelled rows (folds, counts, test rows) reads
-    # this cache instead of re-cleaning the raw exports.
     labelled = lab.training()
     labelled.persist(StorageLevel.MEMORY_AND_DISK)
     terms = lab.terms(labelled.select("id", "message"))
     terms.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cv = cross_validate(lab, names, terms, params)
-        model = fit_classifier(lab.train_rows().select("id", "message", "labels"), names, lab.stops(),
-                               lab.lemmas(), params, MAX_TERMS, terms=terms)
-        test = lab.test_rows().select("id", "message", "labels")
-        scored = model.predicted_sets(test, carry=("labels",),
-                                      terms=terms.join(test.select("id"), "id", "left_semi"))
-        # The report reads these rows in several stages; checkpointing cuts the
-        # lineage, so those stages do not serialise every forest into their tasks.
-        scored = scored.checkpoint(eager=True)
-        accuracy = metrics.subset_accuracy(scored).first()
-        print(f"Accuracy: {accuracy['accuracy_pct']:.2f}%")
-        report = metrics.full_report(metrics.label_counts(scored, dictionary), scored)
-        report_path = f"{out}/report"
-        write_table(report, report_path)
+        yield lab, terms
     finally:
         terms.unpersist()
         labelled.unpersist()
 
-    model.save(f"{out}/classifier")
-    write_table(spark.createDataFrame(cv, "fold int, rows bigint, subset_accuracy double"), f"{out}/cv")
+
+def ensure_trained(spark: SparkSession, data_dir: str, params: ForestParams = LIVE, again: bool = False) -> str:
+    """The model folder of ``data_dir``, fitting the final model first when none is saved.
+
+    The label dictionary is stored beside it.  The model is the same whichever
+    job asks for it first.
+    """
+    out = model_dir(spark, data_dir)
+    if not again and _save_token(spark, f"{out}/_complete") is not None:
+        return out
+    with _labelled(spark, data_dir) as (lab, terms):
+        dict_path = f"{output_root(spark, data_dir)}/tables/categories_labels"
+        write_table(lab.dictionary(), dict_path)
+        names = labels.label_names(spark.read.parquet(dict_path))
+        model = fit_classifier(lab.train_rows().select("id", "message", "labels"), names, lab.stops(),
+                               lab.lemmas(), params, terms=terms)
+        model.save(f"{out}/classifier")
     # The marker names this save, so that cached copies of an older model are not reused.
     write_table(spark.createDataFrame([(uuid.uuid4().hex,)], "state string"), f"{out}/_complete")
-    return spark.read.parquet(report_path)
+    return out
 
 
-def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the model of ``data_dir``; return its held-out quality report."""
-    return run_training(spark, data_dir, model_dir(spark, data_dir))
+def ensure_validated(spark: SparkSession, data_dir: str, params: ForestParams = LIVE, again: bool = False) -> str:
+    """The table of the live candidate's cross-validation results, made first when there is none."""
+    out = f"{model_dir(spark, data_dir)}/cv"
+    if again or _save_token(spark, out) is None:
+        with _labelled(spark, data_dir) as (lab, terms):
+            found = cross_validate(lab, labels.label_names(lab.dictionary()), terms, params)
+        write_table(spark.createDataFrame(found, "fold int, rows bigint, subset_accuracy double"), out)
+    return out
 
 
-def ensure_trained(spark: SparkSession, data_dir: str) -> str:
-    """The model folder of ``data_dir``, training it first when no complete model is saved."""
-    out = model_dir(spark, data_dir)
-    if _save_token(spark, f"{out}/_complete") is None:
-        run_training(spark, data_dir, out)
-    return out
+def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate, train and save the model of ``data_dir``; return its held-out quality report.
+
+    Prints the test subset accuracy as a percentage.
+    """
+    ensure_validated(spark, data_dir, again=True)
+    out = ensure_trained(spark, data_dir, again=True)
+    model, lab = load_classifier(spark, out), Labelled(spark, data_dir)
+    dictionary = spark.read.parquet(f"{output_root(spark, data_dir)}/tables/categories_labels")
+    # The report reads these rows in several stages; checkpointing cuts the
+    # lineage, so those stages do not serialise every forest into their tasks.
+    scored = model.predicted_sets(lab.test_rows().select("id", "message", "labels"), carry=("labels",)).checkpoint()
+    accuracy = metrics.subset_accuracy(scored).first()
+    print(f"Accuracy: {accuracy['accuracy_pct']:.2f}%")
+    write_table(metrics.full_report(metrics.label_counts(scored, dictionary), scored), f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
 
 
 # Loaded classifiers by (application, folder, save token): a driver loads a model once.
@@ -161,7 +166,7 @@ def model_token(spark: SparkSession, data_dir: str) -> str:
 
 def cross_validated_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subset accuracy of the live candidate on each of the five folds."""
-    return spark.read.parquet(f"{ensure_trained(spark, data_dir)}/cv")
+    return spark.read.parquet(ensure_validated(spark, data_dir))
 
 
 def fit_multilabel_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +199,9 @@ def _grid_fold(lab: Labelled, names: list[str], terms: DataFrame, train: DataFra
     fit_terms = grams(terms.join(fit_rows.select("id"), "id", "left_semi"), ngram_max)
     held_terms = grams(terms.join(held.select("id"), "id", "left_semi"), ngram_max)
     n = fit_rows.count()
-    featurizer = fit_featurizer(fit_terms, n, MAX_TERMS)
-    train_feats = featurizer.transform(term_bags(fit_rows.select("id", "labels"), fit_terms, "id", ("labels",)))
+    used = sampled(fit_terms, n)
+    featurizer = fit_featurizer(fit_terms, n, used)
+    train_feats = featurizer.transform(term_bags(sampled(fit_rows.select("id", "labels"), n), used, "id", ("labels",)))
     held_feats = (featurizer.transform(term_bags(held.select("id", "labels"), held_terms, "id", ("labels",)))
                   .select("id", "labels", "features"))
     blocks = max(trees) // block
@@ -208,7 +214,7 @@ def _grid_fold(lab: Labelled, names: list[str], terms: DataFrame, train: DataFra
         scored = held_feats
         for b in range(blocks):
             params = replace(base, num_trees=block, min_split=same_splits[0], seed=base.seed + b)
-            forests = fit_label_forests(train_feats.select("features", "labels"), names, params, rows=n)
+            forests = fit_label_forests(train_feats.select("features", "labels"), names, params)
             scored = label_probabilities(scored, forests, names).withColumnRenamed("probabilities", f"_b{b}")
             # Materialise this block's probabilities so its forests can be released.
             scored = scored.checkpoint(eager=True)
@@ -270,7 +276,7 @@ def grid_search(spark: SparkSession, data_dir: str, grid=GRID, folds: int = FOLD
     n, t, sp, _ = rows[best]
     names = labels.label_names(lab.dictionary())
     chosen = fit_classifier(lab.train_rows().select("id", "message", "labels"), names, lab.stops(),
-                            lab.lemmas(), replace(LIVE, num_trees=t, min_split=sp), MAX_TERMS, ngram_max=n)
+                            lab.lemmas(), replace(LIVE, num_trees=t, min_split=sp), ngram_max=n)
     chosen.save(f"{output_root(spark, data_dir)}/grid/classifier")
     out = [(a, b, c, d, i == best) for i, (a, b, c, d) in enumerate(rows)]
     return spark.createDataFrame(

@@ -9,7 +9,7 @@ from msgsort.operators.model import MessageClassifier
 from msgsort.plans.common import output_root
 from msgsort.plans.scoring import score_requests
 from msgsort.plans.training import model_token, trained_model
-from msgsort.streaming.requests import request_stream
+from msgsort.streaming.requests import new_requests, request_stream
 from msgsort.streaming.sinks import STATE_VERSION, read_batches, run_to_end, write_batch
 
 SCORED = T.StructType([
@@ -24,12 +24,13 @@ def run_classify_stream(spark: SparkSession, model: MessageClassifier, data_dir:
                         max_files: int | None = None) -> None:
     """Score every newly arrived request with ``model`` (loaded once, by the caller) below ``out``.
 
-    Retries are removed by the request stream's watermarked deduplication;
+    Retries of requests that an earlier batch had are left out;
     each micro-batch is scored as a batch DataFrame and appended as its own
     folder, so a replayed batch replaces its earlier output.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(score_requests(model, batch.select("request_id", "query")), f"{out}/scored", batch_id)
+        fresh = new_requests(batch, batch_id, out).select("request_id", "query")
+        write_batch(score_requests(model, fresh), f"{out}/scored", batch_id)
 
     writer = (request_stream(spark, data_dir, max_files).writeStream
               .foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint"))

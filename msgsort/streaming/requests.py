@@ -10,10 +10,11 @@ from msgsort.plans.common import output_root
 from msgsort.sources.tables import SCHEMAS, table_path
 from msgsort.streaming.sinks import STATE_VERSION, read_batches, run_to_end, stream_reader, write_batch
 
-# Requests may arrive up to six hours after later-stamped ones; the watermark
-# keeps an hour of margin on top so that none of them is dropped as late.
-LATE_TOLERANCE = "7 hours"
-
+SEEN = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("day", T.DateType()),
+])
 PARTIAL = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("channel", T.StringType()),
@@ -22,16 +23,24 @@ PARTIAL = T.StructType([
 
 
 def request_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """``score_requests`` as a stream, with retried copies removed.
+    """``score_requests`` as a stream, retried copies included."""
+    return stream_reader(spark, table_path(data_dir, "score_requests"), SCHEMAS["score_requests"], max_files)
+
+
+def new_requests(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """The requests of a micro-batch that no earlier batch had, one row each, however late they are.
 
-    A retry repeats the whole row, ``received_at`` included, so deduplicating
-    on ``(request_id, received_at)`` under a watermark drops it while the
-    state stays bounded by the watermark.
+    Their ids are kept below ``out`` by day of ``received_at``.  A retry repeats
+    that value, so only the days of the batch are read back.
     """
-    stream = stream_reader(spark, table_path(data_dir, "score_requests"), SCHEMAS["score_requests"], max_files)
-    return (stream
-            .withWatermark("received_at", LATE_TOLERANCE)
-            .dropDuplicates(["request_id", "received_at"]))
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(["request_id"]).withColumn("day", F.to_date("received_at")).checkpoint()
+    days = rows.agg(F.min("day"), F.max("day")).first()
+    seen = read_batches(spark, f"{out}/seen", SEEN, before=batch_id).where(F.col("day").between(*map(F.lit, days)))
+    fresh = rows.join(seen.select("request_id"), "request_id", "left_anti").checkpoint()
+    (fresh.select("request_id", "received_at", "day").write.mode("overwrite").partitionBy("day")
+     .parquet(f"{out}/seen/batch_id={batch_id}"))
+    return fresh.drop("day")
 
 
 def hourly_partials(batch: DataFrame) -> DataFrame:
@@ -43,12 +52,12 @@ def hourly_partials(batch: DataFrame) -> DataFrame:
 def run_request_volume(spark: SparkSession, data_dir: str, out: str, max_files: int | None = None) -> None:
     """Process all available requests into per-batch hourly counts below ``out``.
 
-    Each request survives deduplication in exactly one micro-batch, so the
+    Each request is new in exactly one micro-batch, so the
     per-batch counts add up to the exact count whatever the arrival order;
     a late request simply adds to its own hour.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_partials(batch), f"{out}/partials", batch_id)
+        write_batch(hourly_partials(new_requests(batch, batch_id, out)), f"{out}/partials", batch_id)
 
     writer = (request_stream(spark, data_dir, max_files).writeStream
               .foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint"))

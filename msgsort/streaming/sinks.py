@@ -9,7 +9,7 @@ from pyspark.sql.utils import AnalysisException
 
 # Part of every stream's folder name; bumped when the layout of what a stream
 # writes changes, so that a restarted job never resumes from older files.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:

@@ -146,3 +146,11 @@ def test_output_equal_to_input_is_refused():
     with pytest.raises(ValueError):
         refuse_overlap(["/data/in"], ["/data/in/landed_messages.parquet"])
     refuse_overlap(["/data/out/messages"], ["/data/in/landed_messages.parquet"])
+
+
+def test_one_hot_refuses_labels_that_differ_only_in_case(spark):
+    # Invented labels.
+    joined = spark.createDataFrame([(1, "Fire"), (2, "fire"), (3, "water")], "id long, category_name string")
+    numbered = labels.label_dictionary(joined)
+    with pytest.raises(ValueError, match="each other"):
+        labels.one_hot_labels(joined, numbered)

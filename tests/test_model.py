@@ -35,7 +35,7 @@ def lemmas(spark):
 
 @pytest.fixture(scope="module")
 def model(spark, lemmas):
-    return fit_classifier(_rows(spark), LABELS, ["the", "in", "we", "near"], lemmas, SMALL, max_terms=50)
+    return fit_classifier(_rows(spark), LABELS, ["the", "in", "we", "near"], lemmas, SMALL)
 
 
 def _score(model, spark, texts):
@@ -86,7 +86,7 @@ def test_save_then_load_in_another_process(spark, model, scratch):
 
 
 def test_ngram_model(spark, lemmas):
-    m = fit_classifier(_rows(spark), LABELS, ["the"], lemmas, SMALL, max_terms=80, ngram_max=2)
+    m = fit_classifier(_rows(spark), LABELS, ["the"], lemmas, SMALL, ngram_max=2)
     assert any(" " in t for t in m.featurizer.stages[0].vocabulary)
     assert len(_score(m, spark, ["clean water"])) == 3
 

@@ -20,9 +20,11 @@ from tests.compare import diff, rows_of_spark
 WORD_LISTS = ("stop_words", "lexicon", "lemma_exceptions")
 
 
-def _split_into_files(src: str, dst_dir: str, order: str, parts: int, start: int, stop: int):
-    """Write rows of ``src`` (sorted by ``order``) as ``parts`` files; only files start..stop-1."""
-    table = pq.read_table(src).sort_by(order)
+def _split_into_files(src: str, dst_dir: str, order: str | None, parts: int, start: int, stop: int):
+    """Write rows of ``src`` (sorted by ``order``, or as they lie) as ``parts`` files; only files start..stop-1."""
+    table = pq.read_table(src)
+    if order:
+        table = table.sort_by(order)
     os.makedirs(dst_dir, exist_ok=True)
     size = -(-table.num_rows // parts)
     for k in range(start, stop):
@@ -45,7 +47,7 @@ def arriving(data_root, scratch):
                           parts, start, stop)
         _split_into_files(f"{src}/landed_categories.parquet", f"{folder}/landed_categories.parquet", "seq",
                           parts, start, stop)
-        _split_into_files(f"{src}/score_requests.parquet", f"{folder}/score_requests.parquet", "received_at",
+        _split_into_files(f"{src}/score_requests.parquet", f"{folder}/score_requests.parquet", None,
                           parts, start, stop)
     return src, folder, add
 
@@ -85,7 +87,7 @@ def test_classify_stream_restarts_to_batch_result(spark, arriving, scratch):
     c = Cleaned(spark, src)
     lemmas = analysis.lemma_table(read_table(spark, src, "lexicon"), read_table(spark, src, "lemma_exceptions"))
     small = ForestParams(num_trees=5, max_depth=6, threads=4)
-    model = fit_classifier(c.training(), ["related", "food_supply", "flooding"], [], lemmas, small, max_terms=200)
+    model = fit_classifier(c.training(), ["related", "food_supply", "flooding"], [], lemmas, small)
     out = os.path.join(scratch, "scored")
     add(0, 2)
     classify.run_classify_stream(spark, model, folder, out, max_files=1)

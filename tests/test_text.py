@@ -70,3 +70,10 @@ def test_display_names(spark):
     df = spark.createDataFrame([("aid_related",), ("a2b_c",), ("aftershock_2nd",), (" x_y",)], "n string")
     got = [r[0] for r in df.select(display_name("n")).collect()]
     assert got == ["Aid Related", "A2B C", "Aftershock 2Nd", " X Y"]
+
+
+def test_tokens_of_any_length(spark):
+    # Invented texts: one very long token of each kind.
+    long = ["a1" * 50_000, "1,2" + ".3" * 50_000, "x-" * 50_000 + "x", "f" * 100_000]
+    rows = spark.createDataFrame([(t,) for t in long], "t string").select(tokens("t").alias("w")).collect()
+    assert [r["w"] for r in rows] == [[t] for t in long]
