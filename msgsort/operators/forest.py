@@ -1,134 +1,190 @@
-"""One MLlib random forest per label, fitted side by side.
+"""Random forests, one per label, grown side by side in Spark tasks.
 
-MLlib forests are single-output, so a multi-label target becomes one binary
-forest per label over the same cached feature table.  The fits are
-independent Spark jobs; a thread pool submits several at once so that the
-cluster stays busy while each forest walks its tree levels.  A label that
-has only one class among the training rows gets a constant prediction.
+Forests grow on a bounded sample of labelled rows, so every task holds the whole
+sample and grows some trees of some label by itself.  A tree depends on the
+sample, the seed, the label's place and the tree's number only: neither the
+number of tasks nor a lost executor changes the result.  A label with only one
+class among the sampled rows gets a constant prediction.
 """
 
 from __future__ import annotations
 
-import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows per partition of the cached feature table that forests train on.
-ROWS_PER_PARTITION = 50_000
-# MLlib's deepest supported tree.
-MAX_DEPTH = 30
-# Driver heap allowed per concurrently growing forest: the driver holds every
-# forest's trees and serialises them into each level's tasks.
-HEAP_PER_FIT_MB = 128
-# Memory for the split statistics of one forest's level (MLlib's default).
-AGGREGATION_MB = 256
+# Trees grown by one task at a time.
+TREES_PER_TASK = 10
+# Rows whose way through all trees is followed at once.
+ROWS_AT_ONCE = 64
+# One row per tree.  Node ``i`` sends a row to ``other[i]`` if its value of ``term[i]`` is above ``cut[i]``,
+# else to ``i + 1``; leaves have term -1.  ``size`` and ``share`` are a node's rows and their share in class 1.
+TREES = ("label string, tree int, term array<int>, cut array<double>, other array<int>, size array<int>, "
+         "share array<double>")
 
 
 @dataclass(frozen=True)
 class ForestParams:
-    """Settings of every per-label forest.
-
-    ``min_split`` is the smallest node that may be split.  MLlib bounds leaf
-    size instead, so it maps to ``minInstancesPerNode = ceil(min_split / 2)``:
-    2 gives 1 (any node with two rows may split), 3 and 4 give 2.
-    """
+    """Settings of every label's forest; nodes of fewer than ``min_split`` rows aren't split."""
 
     num_trees: int = 50
     min_split: int = 2
-    max_depth: int = MAX_DEPTH
+    max_depth: int = 1000
     seed: int = 42
-    max_bins: int = 32
-    feature_subset: str = "sqrt"
-    threads: int | None = None
-
-    @property
-    def min_instances(self) -> int:
-        return max(1, math.ceil(self.min_split / 2))
-
-
-def training_partitions(rows: int) -> int:
-    return max(1, math.ceil(rows / ROWS_PER_PARTITION))
 
 
-def concurrent_fits(spark, requested: int | None) -> int:
-    """How many forests to grow at once: ``requested``, or what the driver heap allows.
-
-    Each growing forest keeps its trees on the driver and serialises them
-    into the tasks of every level, so the bound follows the driver's maximum
-    heap (at most the number of cores).
-    """
-    if requested:
-        return max(1, requested)
-    heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
-    cores = spark.sparkContext.defaultParallelism
-    return int(max(1, min(cores, heap_mb // HEAP_PER_FIT_MB)))
-
-
-def label_positives(features: DataFrame, names: list[str]) -> dict[str, int]:
-    """Number of rows carrying each label, in one aggregation."""
-    counts = (features.select(F.explode("labels").alias("label")).groupBy("label").count()
-              .where(F.col("label").isin(names)) if names else None)
-    got = {r["label"]: r["count"] for r in counts.collect()} if counts is not None else {}
-    return {n: int(got.get(n, 0)) for n in names}
+@dataclass(frozen=True)
+class _Sample:
+    """Non-zero feature values of the sampled rows, by term and value."""
+
+    row: np.ndarray
+    term: np.ndarray
+    value: np.ndarray
+    rows: int
+    tries: int  # terms tried for each split: the square root of all
+
+    def best_split(self, at: np.ndarray, weight: np.ndarray, hits: np.ndarray, total: int, positive: int,
+                   rng: np.random.Generator) -> tuple[int, float, np.ndarray] | None:
+        """Term, cut and entries above it with the lowest Gini impurity, among random terms of the node."""
+        first = np.r_[True, self.term[at[1:]] != self.term[at[:-1]]]
+        group = np.cumsum(first) - 1
+        if group[-1] >= self.tries:
+            tried = np.zeros(group[-1] + 1, bool)
+            tried[rng.choice(len(tried), self.tries, replace=False)] = True
+            tried = tried[group]
+            at, first = at[tried], first[tried]
+        starts = np.append(np.flatnonzero(first), len(at))
+        w, h = weight[self.row[at]], hits[self.row[at]]
+        sum_w, sum_h = np.cumsum(w), np.cumsum(h)
+        ends, sizes = starts[1:] - 1, np.diff(starts)
+        above, above_hits = np.repeat(sum_w[ends], sizes) - sum_w + w, np.repeat(sum_h[ends], sizes) - sum_h + h
+        below, below_hits = total - above, positive - above_hits
+        value = self.value[at]
+        before = np.where(first, 0.0, np.r_[0.0, value[:-1]])
+        able = (below > 0) & (value > before)
+        if not able.any():
+            return None
+        pure = ((above_hits ** 2 + (above - above_hits) ** 2) / above
+                + (below_hits ** 2 + (below - below_hits) ** 2) / np.maximum(below, 1))
+        i = int(np.argmax(np.where(able, pure, -1.0)))
+        end = starts[np.searchsorted(starts, i, "right")]
+        return int(self.term[at[i]]), (before[i] + value[i]) / 2, at[i:end]
+
+    def grow(self, target: np.ndarray, max_depth: int, rng: np.random.Generator) -> dict[str, list]:
+        """One tree on a bootstrap of the rows, split until its leaves are pure."""
+        weight = np.bincount(rng.integers(0, self.rows, self.rows), minlength=self.rows)
+        hits = weight * target
+        goes = np.zeros(self.rows, bool)
+        tree = {name: [] for name in ("term", "cut", "other", "size", "share")}
+        todo = [(np.flatnonzero(weight), np.flatnonzero(weight[self.row]), 0, -1)]
+        while todo:
+            rows, at, depth, parent = todo.pop()
+            node = len(tree["term"])
+            if parent >= 0:
+                tree["other"][parent] = node
+            total, positive = int(weight[rows].sum()), int(hits[rows].sum())
+            mixed = 0 < positive < total and depth < max_depth and len(at)
+            split = self.best_split(at, weight, hits, total, positive, rng) if mixed else None
+            term, cut, above = split or (-1, 0.0, None)
+            for name, x in zip(tree, (term, cut, -1, total, positive / total)):
+                tree[name].append(x)
+            if split:
+                goes[rows] = False
+                goes[self.row[above]] = True
+                up, up_at = goes[rows], goes[self.row[at]]
+                todo += [(rows[up], at[up_at], depth + 1, node), (rows[~up], at[~up_at], depth + 1, -1)]
+        return tree
+
+
+def _sparse(features: str) -> tuple:
+    """Positions and values of a sparse vector column."""
+    vector = F.unwrap_udt(features)
+    return vector["indices"], vector["values"]
 
 
 def fit_label_forests(features: DataFrame, names: list[str], params: ForestParams,
-                      rows: int | None = None) -> dict[str, RandomForestClassificationModel | int]:
-    """Fit one forest per label on ``features`` (``features`` vector, ``labels`` array).
+                      key: str = "id") -> dict[str, pd.DataFrame | int]:
+    """Fit one forest per label on ``features`` (``key``, sparse ``features`` vector, ``labels`` array).
 
-    Returns, per label, the fitted model or the constant class (0 or 1) of a
-    single-class label.
+    ``features`` is a sample of bounded size.  Returns each label's trees, or
+    the constant class (0 or 1) of a single-class label.
     """
-    n = rows if rows is not None else features.count()
-    data = features.select("features", "labels").repartition(training_partitions(n))
-    data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        positives = label_positives(data, names)
-
-        def fit(name: str):
-            pos = positives[name]
-            if pos == 0 or pos == n:
-                return name, (1 if pos == n and n > 0 else 0)
-            target = data.select("features", F.array_contains("labels", name).cast("double").alias("y"))
-            rf = RandomForestClassifier(
-                featuresCol="features", labelCol="y", numTrees=params.num_trees,
-                maxDepth=params.max_depth, minInstancesPerNode=params.min_instances,
-                featureSubsetStrategy=params.feature_subset, maxBins=params.max_bins,
-                seed=params.seed, maxMemoryInMB=AGGREGATION_MB,
-                # Node ids are cached per row instead of re-walking every tree at
-                # each level; the cache is recomputed from lineage if lost.
-                cacheNodeIds=True, checkpointInterval=-1)
-            return name, rf.fit(target)
-
-        with ThreadPoolExecutor(max_workers=concurrent_fits(features.sparkSession, params.threads)) as pool:
-            return dict(pool.map(fit, names))
-    finally:
-        data.unpersist()
-
-
-def label_probabilities(frame: DataFrame, forests: dict, names: list[str]) -> DataFrame:
+    spark = features.sparkSession
+    index, value = _sparse("features")
+    rows = (features.select(key, index.alias("index"), value.alias("value"), "labels",
+                            F.unwrap_udt("features")["size"].alias("width")).toPandas().sort_values(key))
+    targets = {n: np.array([n in found for found in rows["labels"]], int) for n in names}
+    forests: dict = {n: int(t.any()) for n, t in targets.items() if not t.any() or t.all()}
+    mixed = [n for n in names if n not in forests]
+    if not mixed:
+        return forests
+    row = np.repeat(np.arange(len(rows)), rows["index"].str.len().to_numpy(int))
+    term, value = np.concatenate(rows["index"].to_numpy()).astype(int), np.concatenate(rows["value"].to_numpy())
+    order = np.lexsort((row, value, term))
+    sample = _Sample(row[order], term[order], value[order], len(rows), max(1, round(rows["width"].iloc[0] ** 0.5)))
+    places, seed, depth = {n: names.index(n) for n in mixed}, params.seed, params.max_depth
+
+    def run(batches):
+        for batch in batches:
+            for name, first, end in batch.itertuples(index=False):
+                yield pd.DataFrame([{"label": name, "tree": i} | sample.grow(
+                    targets[name], depth, np.random.default_rng([seed, places[name], i])) for i in range(first, end)])
+
+    parts = [(n, i, min(i + TREES_PER_TASK, params.num_trees))
+             for i in range(0, params.num_trees, TREES_PER_TASK) for n in mixed]
+    work = spark.createDataFrame(parts, "label string, first int, end int").repartition(len(parts))
+    grown = work.mapInPandas(run, TREES).toPandas().sort_values("tree")
+    return forests | {n: trees.reset_index(drop=True) for n, trees in grown.groupby("label")}
+
+
+def label_probabilities(frame: DataFrame, forests: dict, names: list[str], num_trees: int | None = None,
+                        min_split: int = 2) -> DataFrame:
     """Add ``probabilities``: per row, the class-1 probability of every label in ``names`` order.
 
-    The per-label forests run as the stages of one ``PipelineModel`` with
-    distinct output columns, followed by a single projection.
+    ``num_trees`` uses only the first trees of every forest.  A node of fewer
+    than ``min_split`` rows counts as a leaf, as if it had never been split.
     """
-    stages, cols = [], []
-    for i, name in enumerate(names):
-        model = forests[name]
-        if isinstance(model, int):
-            cols.append(F.lit(float(model)))
-            continue
-        # Only the probability column: each forest is evaluated once per row.
-        stages.append(model.copy().setProbabilityCol(f"_p{i}").setRawPredictionCol("")
-                      .setPredictionCol(""))
-        cols.append(vector_to_array(F.col(f"_p{i}"))[1])
-    scored = PipelineModel(stages=stages).transform(frame) if stages else frame
-    arr = F.array(*cols) if cols else F.array().cast("array<double>")
-    return scored.select(*frame.columns, arr.alias("probabilities"))
+    constants = np.array([forests[n] if isinstance(forests[n], int) else np.nan for n in names], float)
+    mixed = np.flatnonzero(np.isnan(constants))
+    if not len(mixed):
+        return frame.withColumn("probabilities", F.array(*map(F.lit, constants.tolist())).cast("array<double>"))
+    trees = pd.concat([forests[names[i]].head(num_trees or len(forests[names[i]])) for i in mixed])
+    sizes = trees["term"].str.len().to_numpy(int)
+    roots = np.cumsum(sizes) - sizes
+    term, cut, other, size, share = (np.concatenate(trees[c].to_numpy()) for c in
+                                     ("term", "cut", "other", "size", "share"))
+    other = other + np.repeat(roots, sizes)
+    term = np.where(size < min_split, -1, term)
+    width = int(term.max()) + 1
+
+    def follow(x: np.ndarray) -> np.ndarray:
+        """Probabilities of a few rows, given as dense features."""
+        node, row = np.tile(roots, len(x)), np.repeat(np.arange(len(x)), len(roots))
+        going = np.flatnonzero(term[node] >= 0)
+        while len(going):
+            at = node[going]
+            node[going] = np.where(x[row[going], term[at]] > cut[at], other[at], at + 1)
+            going = going[term[node[going]] >= 0]
+        out = np.tile(constants, (len(x), 1))
+        out[:, mixed] = share[node].reshape(len(x), len(mixed), -1).mean(axis=2)
+        return out
+
+    @F.arrow_udf("array<double>")
+    def probabilities(index: pa.Array, value: pa.Array) -> pa.Array:
+        found = []
+        for start in range(0, len(index), ROWS_AT_ONCE):
+            i, v = index.slice(start, ROWS_AT_ONCE), value.slice(start, ROWS_AT_ONCE)
+            x = np.zeros((len(i), max(width, 1)))
+            row = np.repeat(np.arange(len(i)), i.value_lengths().to_numpy(zero_copy_only=False))
+            column = i.flatten().to_numpy()
+            known = column < width
+            x[row[known], column[known]] = v.flatten().to_numpy()[known]
+            found.append(follow(x).ravel())
+        flat = np.concatenate(found or [np.zeros(0)])
+        return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(names), dtype=np.int32), flat)
+
+    return frame.withColumn("probabilities", probabilities(*_sparse("features")))

@@ -7,35 +7,33 @@ never depends on tables that a later cleaning run rewrites:
 * ``lemmas/``     -- the lemma table used by the analyser (Parquet);
 * ``featurizer/`` -- an MLlib ``PipelineModel``: vocabulary counts, idf
   weights (``ElementwiseProduct``) and unit-length scaling (``Normalizer``);
-* ``forests/<i>/`` -- the MLlib forest of label ``i`` (constant labels are
+* ``trees/``      -- one row for every tree of every label (constant labels are
   recorded in the config instead).
 
 Scoring is the training analyser in long form, one regrouping of terms per
-row, then built-in MLlib transformers: no Python runs per row.
+row, built-in MLlib transformers for the features, then all trees at once on
+Arrow batches.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorSlicer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgsort.operators import analysis, features
-from msgsort.operators.forest import ForestParams, fit_label_forests, label_probabilities
+from msgsort.operators.forest import TREES, ForestParams, fit_label_forests, label_probabilities
 
 # Labelled rows that forests grow on: a sample by hash of the row's id.  Terms,
 # weights and reports cover all rows.
 FIT_ROWS = 2000
-# Forests are written and read by several threads at once.
-IO_THREADS = 8
 
 
 def term_bags(rows: DataFrame, terms: DataFrame, key: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -127,7 +125,8 @@ class MessageClassifier:
                       carry: tuple[str, ...] = (), terms: DataFrame | None = None) -> DataFrame:
         """``key``, carried columns and ``probabilities`` (one per label, in label order)."""
         feats = self.features(rows, key, text, carry, terms)
-        return label_probabilities(feats, self.forests, self.labels).drop("features")
+        return label_probabilities(feats, self.forests, self.labels,
+                                   min_split=self.settings.get("min_split", 2)).drop("features")
 
     def predict(self, rows: DataFrame, key: str = "id", text: str = "message") -> DataFrame:
         """Long form ``key, category_name, probability, predicted`` for every row and label."""
@@ -141,7 +140,10 @@ class MessageClassifier:
     def predicted_sets(self, rows: DataFrame, key: str = "id", text: str = "message",
                        carry: tuple[str, ...] = (), terms: DataFrame | None = None) -> DataFrame:
         """Rows with ``predicted``: the array of labels whose probability exceeds 0.5."""
-        probs = self.probabilities(rows, key, text, carry, terms)
+        return self.chosen(self.probabilities(rows, key, text, carry, terms))
+
+    def chosen(self, probs: DataFrame) -> DataFrame:
+        """``probs`` with ``predicted`` in place of ``probabilities``."""
         names = F.array(*[F.lit(n) for n in self.labels])
         chosen = F.filter(F.arrays_zip(names.alias("n"), F.col("probabilities").alias("p")),
                           lambda s: s["p"] > 0.5)
@@ -157,18 +159,16 @@ class MessageClassifier:
          .coalesce(1).write.mode("overwrite").text(f"{path}/config"))
         self.lemmas.write.mode("overwrite").parquet(f"{path}/lemmas")
         self.featurizer.write().overwrite().save(f"{path}/featurizer")
-        fitted = [(i, m) for i, m in enumerate(self.forests[n] for n in self.labels) if not isinstance(m, int)]
-        with ThreadPoolExecutor(max_workers=IO_THREADS) as pool:
-            list(pool.map(lambda im: im[1].write().overwrite().save(f"{path}/forests/{im[0]}"), fitted))
+        trees = [m for m in self.forests.values() if not isinstance(m, int)]
+        (spark.createDataFrame(pd.concat(trees) if trees else [], TREES)
+         .write.mode("overwrite").parquet(f"{path}/trees"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MessageClassifier":
         config = json.loads(spark.read.text(f"{path}/config").first()[0])
         forests: dict = {n: int(c) for n, c in config["constants"].items()}
-        fitted = [(i, n) for i, n in enumerate(config["labels"]) if n not in forests]
-        with ThreadPoolExecutor(max_workers=IO_THREADS) as pool:
-            loaded = pool.map(lambda i_n: RandomForestClassificationModel.load(f"{path}/forests/{i_n[0]}"), fitted)
-            forests.update({n: m for (_, n), m in zip(fitted, loaded)})
+        trees = spark.read.parquet(f"{path}/trees").toPandas().sort_values("tree")
+        forests.update({n: t.reset_index(drop=True) for n, t in trees.groupby("label")})
         return cls(labels=config["labels"], stop_words=config["stop_words"],
                    lemmas=spark.read.parquet(f"{path}/lemmas"),
                    featurizer=PipelineModel.load(f"{path}/featurizer"),
@@ -195,7 +195,7 @@ def fit_classifier(train_rows: DataFrame, labels: list[str], stop_words: list[st
     used = terms if n <= fit_rows else sampled(terms, n, fit_rows)
     featurizer = fit_featurizer(terms, n, used)
     bags = term_bags(rows, used, "id", ("labels",))
-    feats = featurizer.transform(bags).select("features", "labels")
+    feats = featurizer.transform(bags).select("id", "features", "labels")
     forests = fit_label_forests(feats, labels, params)
     settings = {"num_trees": params.num_trees, "min_split": params.min_split, "max_depth": params.max_depth,
                 "seed": params.seed, "fit_rows": fit_rows, "ngram_max": ngram_max}

@@ -9,7 +9,6 @@ the part that it needs, and reuses what is saved for the same input folder.
 
 from __future__ import annotations
 
-import gc
 import uuid
 from contextlib import contextmanager
 from dataclasses import replace
@@ -20,9 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from msgsort.operators import labels, metrics, sampling
-from msgsort.operators.forest import ForestParams
-from msgsort.operators.forest import fit_label_forests, label_probabilities
-from msgsort.operators.model import MessageClassifier, fit_classifier, fit_featurizer, grams, sampled, term_bags
+from msgsort.operators.forest import ForestParams, label_probabilities
+from msgsort.operators.model import MessageClassifier, fit_classifier
 from msgsort.plans.common import output_root
 from msgsort.plans.features import Labelled
 from msgsort.sources.store import write_table
@@ -35,7 +33,7 @@ GRID = [(n, t, s) for n in (1, 2) for t in (50, 100, 200) for s in (2, 3, 4)]
 
 # Bumped whenever the saved model's layout or training rules change, so that
 # a model saved by older code is retrained rather than reused.
-MODEL_VERSION = 2
+MODEL_VERSION = 3
 
 
 def model_dir(spark: SparkSession, data_dir: str) -> str:
@@ -67,14 +65,7 @@ def cross_validate(lab: Labelled, names: list[str], terms: DataFrame, params: Fo
         acc = metrics.subset_accuracy(scored).first()
         return k, int(acc["rows"]), float(acc["accuracy"])
 
-    # Folds run one after another; each fold already grows its labels' forests
-    # side by side, as many as the driver heap allows.  A fold's forests are
-    # released before the next fold starts.
-    results = []
-    for k in range(folds):
-        results.append(one_fold(k))
-        gc.collect()
-    return results
+    return [one_fold(k) for k in range(folds)]
 
 
 @contextmanager
@@ -132,8 +123,7 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ensure_trained(spark, data_dir, again=True)
     model, lab = load_classifier(spark, out), Labelled(spark, data_dir)
     dictionary = spark.read.parquet(f"{output_root(spark, data_dir)}/tables/categories_labels")
-    # The report reads these rows in several stages; checkpointing cuts the
-    # lineage, so those stages do not serialise every forest into their tasks.
+    # The report reads these rows in several stages; they are scored once.
     scored = model.predicted_sets(lab.test_rows().select("id", "message", "labels"), carry=("labels",)).checkpoint()
     accuracy = metrics.subset_accuracy(scored).first()
     print(f"Accuracy: {accuracy['accuracy_pct']:.2f}%")
@@ -183,60 +173,25 @@ def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(rows).select("id", "category_name", "predicted")
 
 
-def _grid_fold(lab: Labelled, names: list[str], terms: DataFrame, train: DataFrame, k: int,
-               ngram_max: int, trees: list[int], splits: list[int], base: ForestParams,
-               block: int) -> dict[tuple[int, int], tuple[int, float]]:
+def _grid_fold(lab: Labelled, names: list[str], terms: DataFrame, train: DataFrame, k: int, ngram_max: int,
+               trees: list[int], splits: list[int], base: ForestParams) -> dict[tuple[int, int], float]:
     """Held-fold subset accuracy of every (trees, split) candidate for one fold and n-gram size.
 
-    A forest of T trees is T independently grown trees, so it is built as
-    T / ``block`` blocks of ``block`` trees with seeds ``seed, seed + 1, ...``
-    and a candidate with fewer trees uses the first blocks: all tree counts
-    share the same fits.  Candidates whose split sizes map to the same MLlib
-    leaf bound share their forests too.
+    One fit of the largest forests serves all candidates: fewer trees are the
+    first ones, and a larger split size cuts the same trees shorter.
     """
-    fit_rows = train.where(F.col("fold") != k).drop("fold")
-    held = train.where(F.col("fold") == k).drop("fold")
-    fit_terms = grams(terms.join(fit_rows.select("id"), "id", "left_semi"), ngram_max)
-    held_terms = grams(terms.join(held.select("id"), "id", "left_semi"), ngram_max)
-    n = fit_rows.count()
-    used = sampled(fit_terms, n)
-    featurizer = fit_featurizer(fit_terms, n, used)
-    train_feats = featurizer.transform(term_bags(sampled(fit_rows.select("id", "labels"), n), used, "id", ("labels",)))
-    held_feats = (featurizer.transform(term_bags(held.select("id", "labels"), held_terms, "id", ("labels",)))
-                  .select("id", "labels", "features"))
-    blocks = max(trees) // block
-    names_col = F.array(*[F.lit(x) for x in names])
-    out = {}
-    leaf_bounds = {}
-    for split in splits:
-        leaf_bounds.setdefault(replace(base, min_split=split).min_instances, []).append(split)
-    for leaf, same_splits in leaf_bounds.items():
-        scored = held_feats
-        for b in range(blocks):
-            params = replace(base, num_trees=block, min_split=same_splits[0], seed=base.seed + b)
-            forests = fit_label_forests(train_feats.select("features", "labels"), names, params)
-            scored = label_probabilities(scored, forests, names).withColumnRenamed("probabilities", f"_b{b}")
-            # Materialise this block's probabilities so its forests can be released.
-            scored = scored.checkpoint(eager=True)
-            del forests
-            gc.collect()
-        checks = []
-        for t in trees:
-            used = [F.col(f"_b{b}") for b in range(t // block)]
-            mean = F.transform(used[0], lambda p, i: sum((u[i] for u in used[1:]), p) / len(used))
-            chosen = F.transform(F.filter(F.arrays_zip(names_col.alias("n"), mean.alias("p")),
-                                          lambda x: x["p"] > 0.5), lambda x: x["n"])
-            checks.append(F.count_if(F.array_sort("labels") == F.array_sort(chosen)).alias(f"t{t}"))
-        row = scored.agg(F.count(F.lit(1)).alias("rows"), *checks).first()
-        for t in trees:
-            acc = row[f"t{t}"] / row["rows"] if row["rows"] else 0.0
-            for split in same_splits:
-                out[(t, split)] = (int(row["rows"]), float(acc))
-    return out
-
-
-def search_grid(lab: Labelled, grid, folds: int = FOLDS, base: ForestParams = LIVE,
-                block: int = 50) -> list[tuple[int, int, int, float]]:
+    model = fit_classifier(train.where(F.col("fold") != k).drop("fold"), names, lab.stops(), lab.lemmas(),
+                           replace(base, num_trees=max(trees)), terms=terms, ngram_max=ngram_max)
+    held = train.where(F.col("fold") == k).select("id", "message", "labels")
+    feats = model.features(held, "id", "message", ("labels",), terms.join(held.select("id"), "id", "left_semi"))
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    found = {(t, s): metrics.subset_accuracy(model.chosen(
+        label_probabilities(feats, model.forests, names, t, s))).first()["accuracy"] for t in trees for s in splits}
+    feats.unpersist()
+    return {candidate: float(accuracy) for candidate, accuracy in found.items()}
+
+
+def search_grid(lab: Labelled, grid, folds: int = FOLDS, base: ForestParams = LIVE) -> list[tuple[int, int, int, float]]:
     """``(ngram_max, num_trees, min_split, mean_subset_accuracy)`` for every candidate, in grid order."""
     names = labels.label_names(lab.dictionary())
     labelled = lab.training()
@@ -249,13 +204,11 @@ def search_grid(lab: Labelled, grid, folds: int = FOLDS, base: ForestParams = LI
         for ngram_max in sorted({g[0] for g in grid}):
             trees = sorted({g[1] for g in grid if g[0] == ngram_max})
             splits = sorted({g[2] for g in grid if g[0] == ngram_max})
-            per_fold = []
-            for k in range(folds):
-                per_fold.append(_grid_fold(lab, names, terms, train, k, ngram_max, trees, splits, base, block))
-                gc.collect()
+            per_fold = [_grid_fold(lab, names, terms, train, k, ngram_max, trees, splits, base)
+                        for k in range(folds)]
             for t in trees:
                 for sp in splits:
-                    results[(ngram_max, t, sp)] = sum(f[(t, sp)][1] for f in per_fold) / folds
+                    results[(ngram_max, t, sp)] = sum(f[(t, sp)] for f in per_fold) / folds
     finally:
         terms.unpersist()
         labelled.unpersist()

@@ -4,14 +4,16 @@ import json
 import os
 import subprocess
 import sys
+from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from msgsort.operators import analysis
-from msgsort.operators.forest import ForestParams
+from msgsort.operators.forest import ForestParams, _Sample
 from msgsort.operators.model import MessageClassifier, fit_classifier
 
-SMALL = ForestParams(num_trees=8, max_depth=8, threads=4, seed=7)
+SMALL = ForestParams(num_trees=50, max_depth=8, seed=7)
 LABELS = ["fire", "related", "water"]
 
 
@@ -99,7 +101,7 @@ def test_probabilities_follow_label_order(spark, model):
     assert set(sets) <= set(LABELS)
 
 
-def test_grid_blocks_agree_with_plain_cross_validation(spark, data_root):
+def test_grid_agrees_with_plain_cross_validation(spark, data_root):
     from pyspark import StorageLevel
 
     from msgsort.operators import labels as label_ops
@@ -107,15 +109,36 @@ def test_grid_blocks_agree_with_plain_cross_validation(spark, data_root):
     from msgsort.plans.training import cross_validate, search_grid
 
     lab = Labelled(spark, f"{data_root}/sf0.001")
-    tiny = ForestParams(num_trees=3, max_depth=5, threads=4, seed=11)
+    tiny = ForestParams(num_trees=3, max_depth=5, seed=11)
     grid = [(1, 3, 2), (1, 6, 3), (1, 6, 4), (1, 3, 4)]
-    rows = search_grid(lab, grid, folds=5, base=tiny, block=3)
+    rows = search_grid(lab, grid, folds=5, base=tiny)
     assert [r[:3] for r in rows] == grid
     assert all(0.0 <= r[3] <= 1.0 for r in rows)
-    assert rows[1][3] == rows[2][3]
 
     names = label_ops.label_names(lab.dictionary())
     terms = lab.terms(lab.training().select("id", "message")).persist(StorageLevel.MEMORY_AND_DISK)
-    plain = cross_validate(lab, names, terms, tiny)
+    for i, params in ((0, tiny), (2, replace(tiny, num_trees=6, min_split=4))):
+        plain = cross_validate(lab, names, terms, params)
+        assert rows[i][3] == pytest.approx(sum(a for _, _, a in plain) / len(plain))
     terms.unpersist()
-    assert rows[0][3] == pytest.approx(sum(a for _, _, a in plain) / len(plain))
+
+
+def _purity(weight, y, side):
+    hits, total = weight[side] @ y[side], weight[side].sum()
+    return (hits ** 2 + (total - hits) ** 2) / total
+
+
+def test_splits_are_as_pure_as_the_best_of_all():
+    rng = np.random.default_rng(5)
+    for _ in range(50):
+        x = rng.integers(0, 4, (12, 5)) * (rng.random((12, 5)) < 0.5)
+        y, weight = rng.integers(0, 2, 12), rng.integers(1, 3, 12)
+        row, term = np.nonzero(x)
+        order = np.lexsort((row, x[row, term], term))
+        row, term = row[order], term[order]
+        sample = _Sample(row, term, x[row, term].astype(float), 12, tries=5)
+        t, cut, above = sample.best_split(np.arange(len(row)), weight, weight * y, weight.sum(), weight @ y, rng)
+        assert set(row[above]) == set(np.flatnonzero(x[:, t] > cut))
+        sides = [x[:, i] > c for i in range(5) for c in range(3) if 0 < (x[:, i] > c).sum() < 12]
+        best = max(_purity(weight, y, s) + _purity(weight, y, ~s) for s in sides)
+        assert _purity(weight, y, x[:, t] > cut) + _purity(weight, y, x[:, t] <= cut) == pytest.approx(best)
