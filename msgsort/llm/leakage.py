@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +32,19 @@ COLUMNS = "doc_id long, item_id long, n_shared int, n_shingles int, containment
 WORD = re.compile(r"\w+")
 
 
-def _hashes(runs: list[str]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, runs), np.uint64, len(runs))
+# One odd factor for each word of a shingle, so that its hash depends on the words' order.
+FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, i, 1 << 64)) for i in range(SHINGLE_WORDS)]
+
+
+def _word_hashes(words: list[str]) -> np.ndarray:
+    """Hashes that agree within a task, where items and texts are compared."""
+    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+
+
+def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """The distinct hashes of all runs of ``size`` words, sorted."""
+    runs = len(words) - size + 1
+    return np.unique(sum(words[i:i + runs] * FACTORS[i] for i in range(size)))
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -54,7 +64,7 @@ class _Items:
             size = min(SHINGLE_WORDS, len(words))
             if size:
                 runs = set(shingles(words, size))
-                for h in _hashes(list(runs)).tolist():
+                for h in _run_hashes(_word_hashes(words), size).tolist():
                     owners[len(runs) < SLOT_ITEM_SHINGLES][h].add(len(self.items))
                 self.items.append((item_id, size, runs))
                 self.sizes.add(size)
@@ -64,17 +74,17 @@ class _Items:
     def inside(self, text: str, least: float) -> Iterator[tuple[int, int, int]]:
         """Item id, shared shingles and all shingles for each item that the text contains."""
         words = WORD.findall(text.lower())
+        hashed = _word_hashes(words)
         for size in self.sizes:
-            runs = shingles(words, size) if len(words) >= size else []
-            if not runs:
+            if len(words) < size:
                 continue
-            hashes, found = np.unique(_hashes(runs)), set()
+            hashes, found = _run_hashes(hashed, size), set()
             for short, seen in ((True, hashes), (False, _slots(hashes))):
                 if len(known := self.known[short]):
                     at = np.minimum(np.searchsorted(known, seen), len(known) - 1)
                     for h in seen[known[at] == seen].tolist():
                         found |= self.owners[short][h]
-            runs = set(runs) if found else ()
+            runs = set(shingles(words, size)) if found else ()
             for i in sorted(found):
                 item_id, own_size, own = self.items[i]
                 if own_size == size and (shared := len(own & runs)) >= least * len(own):
