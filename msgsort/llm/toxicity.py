@@ -139,7 +139,7 @@ def graded_rows(docs: DataFrame, labels: DataFrame, rows_per_grade: int = ROWS_P
 
     def run(batches):
         for batch in batches:
-            rows = [_features(t or "").tobytes() for t in batch.column(2).to_pylist()]
+            rows = [_features(t.as_py() or "").tobytes() for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.binary())],
                                              ["id", "grade", "features"])
 
@@ -159,7 +159,7 @@ def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
     """
     def run(batches):
         for batch in batches:
-            above = model.above(np.array([model.score(t or "") for t in batch.column(1).to_pylist()], float))
+            above = model.above(np.array([model.score(t.as_py() or "") for t in batch.column(1)], float))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(above[:, 0]), pa.array(above.sum(axis=1)),
                  pa.array((above >= 0.5).sum(axis=1), pa.int32())],
@@ -171,12 +171,12 @@ def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
 
 def keep_clean(docs: DataFrame, model: SeverityModel, most: float = 0.5, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose probability of being toxic is ``most`` or more; null texts stay."""
-    def run(batches):
-        for batch in batches:
-            scores = np.array([model.score(t or "") for t in batch.column(text_col).to_pylist()], float)
-            yield batch.filter(pa.array(model.above(scores)[:, 0] < most))
+    @F.arrow_udf("boolean")  # only texts go to Python, and only the answers come back
+    def clean(texts: pa.Array) -> pa.Array:
+        scores = np.array([model.score(t.as_py() or "") for t in texts], float)
+        return pa.array(model.above(scores)[:, 0] < most)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(clean(F.col(text_col)))
 
 
 def severity_model(docs: DataFrame, labels: DataFrame, rows_per_grade: int = ROWS_PER_GRADE) -> SeverityModel:
