@@ -9,7 +9,8 @@ unseen forms of a known insult still count.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,12 @@ FEATURE_BITS = 20
 ROWS_PER_GRADE = 6000
 # Standard errors by which a feature's frequency in clean texts must differ from others to be fitted.
 CHANCE = 4.5
+CACHED_WORDS = 200_000
 
 
 def word_features(word: str) -> list[int]:
     """Hashed features of one word: itself and its first letters."""
-    parts = {"=" + word, *(word[:n] for n in BEGINNINGS if len(word) >= n)}
+    parts = ["=" + word] + [word[:n] for n in BEGINNINGS if len(word) >= n]
     return [xxhash.xxh32_intdigest(p) >> (32 - FEATURE_BITS) for p in parts]
 
 
@@ -46,25 +48,22 @@ class SeverityModel:
 
     weights: np.ndarray
     thresholds: np.ndarray
-    known: dict[str, float] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         used = np.flatnonzero(self.weights)
         self.used = dict(zip(used.tolist(), self.weights[used].tolist()))
+        # Words recur across texts; the cache holds the latest ones, about 50 MB in a task.
+        self.weight = lru_cache(CACHED_WORDS)(self._weight)
 
     def __reduce__(self):  # most weights are zero, so tasks get the others only
         return _restored, (self.used, self.thresholds)
 
+    def _weight(self, word: str) -> float:
+        return sum([self.used.get(f, 0.0) for f in word_features(word)])
+
     def score(self, text: str) -> float:
         """Sum of the weights of the text's distinct words."""
-        total = 0.0
-        for w in set(WORD.findall(text.lower())):
-            if (x := self.known.get(w)) is None:
-                if len(self.known) > 50_000:
-                    self.known.clear()
-                x = self.known[w] = sum(self.used.get(f, 0.0) for f in word_features(w))
-            total += x
-        return total
+        return sum(map(self.weight, set(WORD.findall(text.lower()))))
 
     def above(self, scores: np.ndarray) -> np.ndarray:
         """Probability of each row's grade being above 0, 1, ..."""
