@@ -34,13 +34,18 @@ def capped_vocabulary(vocabulary: DataFrame, k: int = 2000) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "term", "df")
 
 
+def count_terms(terms: DataFrame, key: str = "id") -> DataFrame:
+    """``key, term, count``: how often each row has each of its terms."""
+    return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("count"))
+
+
 def term_counts(terms: DataFrame, vocabulary: DataFrame, key: str = "id") -> DataFrame:
     """``key, term, count`` for vocabulary terms only; unknown terms are ignored.
 
     Counts are aggregated per (row, term) first, so the join with the
     vocabulary sees one row per pair rather than one per occurrence.
     """
-    counts = terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("count"))
+    counts = count_terms(terms, key)
     # The vocabulary comes out of an aggregation: adaptive execution measures
     # it at run time and broadcasts it when small, without a second pass.
     return counts.join(vocabulary.select("term"), "term", "left_semi").select(key, "term", "count")
@@ -56,7 +61,10 @@ def fit_idf(vocabulary: DataFrame, training_rows: int) -> DataFrame:
 
 
 def tfidf(counts: DataFrame, idf: DataFrame, key: str = "id") -> DataFrame:
-    """``key, term, weight``: count times idf, scaled so each row's squares sum to 1."""
+    """``key, term, weight``: count times idf, scaled so each row's squares sum to 1.
+
+    Terms without an idf are outside the vocabulary and are left out.
+    """
     raw = counts.join(idf.select("term", "idf"), "term").select(key, "term", (F.col("count") * F.col("idf")).alias("raw"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
     return raw.select(key, "term", (F.col("raw") / norm).alias("weight"))

@@ -57,9 +57,7 @@ class Labelled:
 
     def all_terms(self) -> DataFrame:
         """Terms of every labelled row, with the row's ``is_test`` mark (tokenised once)."""
-        rows = self.training()
-        return analysis.analyze_train(rows, self.stops(), self.lemmas()) \
-            .join(rows.select("id", "is_test"), "id")
+        return sampling.with_split(self.terms(self.cleaned.training()), self.seed)
 
     def vocabulary(self) -> DataFrame:
         return features.fit_vocabulary(self.terms(self.train_rows()))
@@ -109,7 +107,7 @@ def _tfidf(lab: Labelled) -> DataFrame:
     terms = lab.all_terms()
     vocab = features.document_frequency(terms.where(~F.col("is_test")))
     idf = features.fit_idf(vocab, lab.train_rows().count())
-    return features.tfidf(features.term_counts(terms, vocab), idf)
+    return features.tfidf(features.count_terms(terms), idf)
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import pytest
 
-from msgsort.plans import (cleaning, cleaning_sql, etl, features, features_sql, overview, text,
-                           text_sql)
+from msgsort.plans import (cleaning, cleaning_sql, etl, features, features_sql, overview, quality,
+                           quality_sql, text, text_sql)
 from msgsort.streaming import landed, requests, streams_sql
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 
@@ -57,6 +57,11 @@ CASES = [
     (overview.label_cardinality_profile, cleaning_sql.LABEL_CARDINALITY_PROFILE_SQL),
     (cleaning.quarantine_reasons, cleaning_sql.QUARANTINE_REASONS_SQL),
     (features.request_text_overlap, features_sql.REQUEST_TEXT_OVERLAP_SQL),
+    (quality.label_cooccurrence, quality_sql.LABEL_COOCCURRENCE_SQL),
+    (quality.conflicting_label_texts, quality_sql.CONFLICTING_LABEL_TEXTS_SQL),
+    (quality.redelivery_conflicts, quality_sql.REDELIVERY_CONFLICTS_SQL),
+    (quality.reconcile_exports_job, quality_sql.RECONCILE_EXPORTS_JOB_SQL),
+    (quality.label_drift_by_week, quality_sql.LABEL_DRIFT_BY_WEEK_SQL),
     (requests.request_volume_by_hour, streams_sql.REQUEST_VOLUME_BY_HOUR_SQL),
     (landed.incremental_etl_stream, streams_sql.INCREMENTAL_ETL_STREAM_SQL),
     (landed.overview_stream, streams_sql.OVERVIEW_STREAM_SQL),
