@@ -2,58 +2,82 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from msgsort.operators import clean
 from msgsort.plans.common import output_root
-from msgsort.sources.store import refuse_overlap, write_table
-from msgsort.sources.tables import table_path, scan_raw_categories, scan_raw_messages
+from msgsort.sources.store import read_csv, refuse_overlap, write_table
+from msgsort.sources.tables import SCHEMAS, scan_raw_categories, scan_raw_messages, table_path
 
 
-def run_etl(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
-    """Write ``messages``, ``categories`` and ``quarantine`` below ``out_dir``.
+def write_clean_tables(messages: DataFrame, categories: DataFrame, out_dir: str) -> dict[str, int]:
+    """Write a new version of ``messages``, ``categories`` and ``quarantine`` below ``out_dir``.
 
-    Labels are parsed and the quarantine written before either clean table,
-    so a failure while validating leaves the previous pair of tables as it
-    was.  Each table replaces its predecessor.  Row counts are observed during
-    the writes, not by extra passes.  Returns the audit counts by stage.
+    Every run writes a folder of its own and names it in the ``versions`` table
+    last, so readers (:func:`clean_table`) see the previous tables until all
+    new ones are whole, also when a write fails.  Older versions stay until
+    they are deleted by hand.  Rows are counted during the writes.  Returns the
+    audit counts by stage.
     """
-    inputs = [table_path(data_dir, "landed_messages"), table_path(data_dir, "landed_categories")]
-    outputs = [f"{out_dir}/{t}" for t in ("messages", "categories", "quarantine")]
-    refuse_overlap(outputs + [out_dir], inputs)
+    version = f"version-{uuid4().hex}"
+    loaded_messages, loaded_categories = Observation(), Observation()
+    rows = F.count(F.lit(1)).alias("rows")
 
-    categories = clean.dedup_keep_first(scan_raw_categories(spark, data_dir))
-    categories = categories.withColumn("_malformed", clean.is_malformed("categories"))
+    categories = clean.dedup_keep_first(categories).withColumn("_malformed", clean.is_malformed("categories"))
     categories.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantined = write_table(
-            categories.where("_malformed").drop("_malformed"), f"{out_dir}/quarantine", count=True)
-        loaded_categories = categories.count()
-
-        messages = clean.dedup_keep_first(scan_raw_messages(spark, data_dir))
-        messages.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            loaded_messages = messages.count()
-            written = write_table(
-                clean.filter_blank_text(messages).select("id", "message", "original", "genre"),
-                f"{out_dir}/messages", count=True)
-        finally:
-            messages.unpersist()
-
+            categories.observe(loaded_categories, rows).where("_malformed").drop("_malformed"),
+            f"{out_dir}/{version}/quarantine", count=True)
+        written = write_table(
+            clean.filter_blank_text(clean.dedup_keep_first(messages).observe(loaded_messages, rows))
+            .select("id", "message", "original", "genre"), f"{out_dir}/{version}/messages", count=True)
         positives = write_table(
             clean.positive_labels(categories.where("NOT _malformed").drop("_malformed")),
-            f"{out_dir}/categories", count=True)
+            f"{out_dir}/{version}/categories", count=True)
     finally:
         categories.unpersist()
 
-    return {
-        "messages_loaded": loaded_messages,
+    counts = {
+        "messages_loaded": int(loaded_messages.get["rows"]),
         "messages_written": written,
-        "categories_loaded": loaded_categories,
+        "categories_loaded": int(loaded_categories.get["rows"]),
         "categories_quarantined": quarantined,
         "positive_pairs": positives,
     }
+    (messages.sparkSession.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("written_at"))
+     .write.mode("append").parquet(f"{out_dir}/versions"))
+    return counts
+
+
+def clean_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Table ``name`` (``messages``, ``categories`` or ``quarantine``) of the last complete cleaning run."""
+    last = spark.read.parquet(f"{out_dir}/versions").orderBy(F.desc("written_at"), "version").first()
+    return spark.read.parquet(f"{out_dir}/{last['version']}/{name}")
+
+
+def run_etl(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
+    """Clean the two landed tables of ``data_dir`` into ``out_dir``; returns the audit counts."""
+    refuse_overlap([out_dir], [table_path(data_dir, "landed_messages"), table_path(data_dir, "landed_categories")])
+    return write_clean_tables(scan_raw_messages(spark, data_dir), scan_raw_categories(spark, data_dir), out_dir)
+
+
+def run_csv_etl(spark: SparkSession, messages_csv: str, categories_csv: str, out_dir: str) -> dict[str, int]:
+    """Clean two CSV exports into ``out_dir``; returns the audit counts.
+
+    Each export is one file, or a folder of files whose names sort in delivery
+    order.  An id's first line counts.  A line with too many fields fails the run.
+    """
+    refuse_overlap([out_dir], [messages_csv, categories_csv])
+    messages, categories = (
+        read_csv(spark, path, SCHEMAS[table][columns], order_col="seq")
+        for path, table, columns in ((messages_csv, "landed_messages", slice(1, 5)),
+                                     (categories_csv, "landed_categories", slice(1, 3))))
+    return write_clean_tables(messages, categories, out_dir)
 
 
 def etl_job(spark: SparkSession, data_dir: str) -> DataFrame:

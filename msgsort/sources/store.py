@@ -54,7 +54,8 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             markers=MISSING_MARKERS, mode: str = "FAILFAST", multi_line: bool = True) -> DataFrame:
+             markers=MISSING_MARKERS, mode: str = "FAILFAST", multi_line: bool = True,
+             order_col: str | None = None) -> DataFrame:
     """Read CSV exports: header row, double-quoted fields with doubled quotes,
     newlines inside quotes, and the missing-value markers mapped to NULL.
 
@@ -62,9 +63,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     cast; a declared ``schema`` then casts each column to its type.  Note that
     ``multi_line`` files are read by one task each, so parallelism comes from
     the number of files: convert large exports to Parquet once.
+
+    With a schema, ``order_col`` adds a column that sorts lines by file name
+    and their place in the file.
     """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-              .option("multiLine", multi_line).option("mode", mode)
+              .option("multiLine", multi_line).option("mode", mode).option("columnPruning", False)
               .option("nullValue", None).option("emptyValue", "")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
@@ -76,6 +80,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
             if not isinstance(f.dataType, T.StringType):
                 mapped = mapped.cast(f.dataType)
             cols.append(mapped.alias(f.name))
+        if order_col:  # a multi-line file is read by one task, so its row numbers rise
+            cols.append(F.struct(F.col("_metadata.file_path").alias("file"),
+                                 F.monotonically_increasing_id().alias("line")).alias(order_col))
         return raw.select(*cols)
     raw = reader.option("inferSchema", False).csv(path)
     return raw.select(*[map_missing_markers(c, markers).alias(c) for c in raw.columns])
