@@ -71,16 +71,22 @@ def log_chance(m: dict, h: np.ndarray, y: np.ndarray) -> np.ndarray:
     return out
 
 
-def train(m: dict, x: np.ndarray, y: np.ndarray, starts: np.ndarray, lanes: int = 64, rate: float = 0.08) -> dict:
+def train(m: dict, x: np.ndarray, y: np.ndarray, starts: np.ndarray, lanes: int = 128, rate: float = 0.08,
+          seen: dict | None = None) -> dict:
     """One pass over a word stream by truncated backpropagation with adaptive steps.
 
     ``starts`` marks where documents begin.  The stream is read in parallel
     lanes; states are carried from window to window and cleared at starts.
+    What lanes of equal length leave over is read last, in one lane.  ``seen``
+    keeps the step sizes when the stream comes in several calls.
     """
     m = {k: v.copy() for k, v in m.items()}
-    seen = {k: np.full(v.shape, 1e-3, np.float32) for k, v in m.items()}
+    seen = {} if seen is None else seen
+    for k, v in m.items():
+        seen.setdefault(k, np.full(v.shape, 1e-3, np.float32))
     lanes = max(1, min(lanes, len(x) // WINDOW))
     length = len(x) // lanes
+    left = [a[lanes * length:] for a in (x, y, starts)]
     x, y, starts = (a[:lanes * length].reshape(lanes, length).T for a in (x, y, starts))
     n, classes = m["state"].shape[0], len(m["word"])
     h = np.zeros((lanes, n), np.float32)
@@ -132,7 +138,7 @@ def train(m: dict, x: np.ndarray, y: np.ndarray, starts: np.ndarray, lanes: int
         order = np.argsort(place, kind="stable")
         edges = np.searchsorted(place[order], np.arange(len(words)))
         move("input", np.clip(np.add.reduceat(np.concatenate(inputs)[order], edges, axis=0), -5, 5), words)
-    return m
+    return train(m, *left, lanes=1, rate=rate, seen=seen) if len(left[0]) else m
 
 
 def score(m: dict, texts: list[tuple[np.ndarray, np.ndarray]], first: int, at_once: int = 32_768) -> np.ndarray:

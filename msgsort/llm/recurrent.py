@@ -1,9 +1,9 @@
 """Language-model scores of whole documents.
 
 Word counts cover every training document.  The most frequent words form the
-vocabulary of a gated recurrent network (``gru``), which is trained in several
-tasks at once on a share of the training documents and averaged after each
-round.  Words outside its vocabulary are predicted as one class by the network
+vocabulary of a gated recurrent network (``gru``), which is trained on every
+training document, in several tasks at once, and averaged after each round.
+Words outside its vocabulary are predicted as one class by the network
 and by their counts within it, so every text gets a true probability.
 """
 
@@ -26,9 +26,10 @@ VOCABULARY = 4095  # and the end of a text
 FREQUENT = 100_000
 ENDINGS = 1024  # inputs for words outside the vocabulary, by their last letters
 ROUNDS = 2
-# Words in a round: this share of all training words, but at least so many, or all there are.
-ROUND_SHARE, ROUND_WORDS = 0.03, 1_500_000
-TRAINER_WORDS = 250_000
+# Rounds share the documents out between them if that leaves each so many words; else each reads all.
+ROUND_WORDS = 1_500_000
+TRAINER_WORDS = 500_000  # read by one task, and at most held by it at a time
+PART = 4096  # numbers of a model that are averaged in one piece
 
 
 def is_held_out(id_col: str) -> F.Column:
@@ -108,34 +109,41 @@ def _average(models: DataFrame, like: dict) -> dict:
 
 
 def _train(texts: DataFrame, shared, model: dict, total: int, rounds: int) -> dict:
-    """Rounds of training in parallel tasks, each round on other documents where there are enough."""
-    share = min(1.0, max(ROUND_SHARE, ROUND_WORDS / max(total, 1)))
-    trainers = max(1, min(round(share * total / TRAINER_WORDS), 10_000))
-    slots = max(1, int(1 / share))
+    """Rounds of training in parallel tasks; together they read every text at least once."""
+    slots = max(1, min(rounds, total // ROUND_WORDS))
+    trainers = max(1, min(round(total / slots / TRAINER_WORDS), 10_000))
     spark = texts.sparkSession
 
     for turn in range(rounds):
         start = spark.sparkContext.broadcast(model)
 
         def run(batches):
-            words, read = Words(*shared.value), []
+            words, new, seen, done = Words(*shared.value), start.value, {}, 0
+
+            def learn(read):
+                y = np.concatenate([y for _, y in read])
+                x = np.concatenate([np.append(0, x[:-1]) for x, _ in read])
+                starts = np.zeros(len(y), bool)
+                starts[np.cumsum([0] + [len(y) for _, y in read[:-1]])] = True
+                return gru.train(new, x, np.where(y < words.size, y, 2 ** 31), starts, seen=seen)
+
+            read, held = [], 0
             for batch in batches:
-                read += [words.read(t or b"")[:2] for t in batch.column(1).to_pylist()]
-            if sum(len(y) for _, y in read) < 2 * gru.WINDOW:
+                for text in batch.column(1):
+                    read.append(words.read(text.as_py() or b"")[:2])
+                    held += len(read[-1][1])
+                    if held >= TRAINER_WORDS:
+                        new, done, read, held = learn(read), done + held, [], 0
+            if read:
+                new, done = learn(read), done + held
+            if not done:
                 return
-            y = np.concatenate([y for _, y in read])
-            x = np.concatenate([np.append(0, x[:-1]) for x, _ in read])
-            starts = np.zeros(len(y), bool)
-            starts[np.cumsum([0] + [len(y) for _, y in read[:-1]])] = True
-            y = np.where(y < words.size, y, 2 ** 31)
-            new = gru.train(start.value, x, y, starts)
             flat = np.concatenate([v.ravel() for v in new.values()])
-            parts = [flat[i:i + 65536].tobytes() for i in range(0, len(flat), 65536)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array([len(y)] * len(parts)), pa.array(parts)],
+            parts = [flat[i:i + PART].tobytes() for i in range(0, len(flat), PART)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array([done] * len(parts)), pa.array(parts)],
                                              ["at", "words", "part"])
 
-        spot = F.xxhash64("id", F.lit(5))
-        picked = texts.where(F.pmod(spot, F.lit(slots)) == turn % slots).select("id", "text")
+        picked = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(slots)) == turn % slots).select("id", "text")
         model = _average(picked.repartition(trainers).sortWithinPartitions(F.xxhash64("id", F.lit(turn)), "text")
                          .mapInArrow(run, "at long, words long, part binary"), model)
     return model

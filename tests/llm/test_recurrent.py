@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from msgsort.llm import gru
+from msgsort.llm import gru, recurrent
 from msgsort.llm.recurrent import score_documents
 
 
@@ -41,6 +41,20 @@ def test_scores(spark):
     assert sum(r["score"] for r in test) > 0.9 * sum(r["base_score"] for r in test)
 
 
+def test_every_training_word_is_read(spark, monkeypatch):
+    read, average = [], recurrent._average
+
+    def counted(models, like):
+        read.append(models.where("at = 0").agg({"words": "sum"}).first()[0])
+        return average(models, like)
+
+    monkeypatch.setattr(recurrent, "ROUND_WORDS", 1000)  # so that rounds share the texts out
+    monkeypatch.setattr(recurrent, "_average", counted)
+    docs = spark.createDataFrame(made_up_rows(), "doc_id long, text string")
+    total = score_documents(docs).first()["train_tokens"]
+    assert len(read) == 2 and max(read) < total == sum(read)
+
+
 @pytest.mark.parametrize("ids", [[], [i for i in range(50) if zlib.crc32(str(i).encode()) % 5 == 1]])
 def test_nothing_to_learn_from(spark, ids):
     docs = spark.createDataFrame([(i, "a b") for i in ids], "doc_id long, text string")
