@@ -3,7 +3,8 @@
 Lines are sorted into a tree of fixed depth: first by their number of words,
 then by their leading words.  Lines in one leaf line up word by word, so they
 are cut into equally placed fields.  Fields that recur in the leaf are the
-template's constant part; one that differs is its variable part.
+template's constant part; one that differs is its variable part.  A line too
+short for that is its own template.
 """
 
 from __future__ import annotations
@@ -16,28 +17,38 @@ from pyspark.sql import functions as F
 from msgsort.session import work_dir
 
 LAST = 2 ** 63 - 1
+# Scripts written without spaces: each character counts as a word.
+# Thai and Lao, Burmese, Khmer, Japanese syllables, Chinese characters.
+UNSPACED = (r"([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+            r"\uf900-\ufaff\x{20000}-\x{3ffff}])")
 
 
-def repeated_lines(docs: DataFrame, leading: int = 3, fields: int = 4, min_words: int = 4,
+def repeated_lines(docs: DataFrame, leading: int = 3, fields: int = 4,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find lines whose template an earlier document (smaller id) already has.
 
     Digits count as equal and case is ignored.  A line of at least twice
     ``fields`` words may differ from earlier lines in one field, shorter ones
-    in none; lines under ``min_words`` words have no template.  Returns
-    ``doc, line_no`` (from 0); rows without an id are the last document.
+    in none.  Blank lines separate paragraphs and never count as repeated.
+    Returns ``doc, line_no`` (from 0); rows without an id are the last document.
     """
-    words = F.split(F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), r"\d+", "0"), r"\s+", " ")), " ")
+    ascii_only = F.octet_length("line") == F.length("line")
+    spaced = F.when(ascii_only, F.col("line")).otherwise(F.regexp_replace("line", UNSPACED, " $1 "))
+    plain = F.regexp_replace(F.lower(spaced), r"\d+", "0")
+    words = F.split(F.trim(F.regexp_replace(plain, r"\s+", " ")), " ")
     lines = (docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("doc"),
                          F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
+             .where(F.col("line").rlike(r"\S"))
              .select("doc", "line_no", words.alias("words"))
-             .withColumn("n", F.size("words")).where(F.col("n") >= max(min_words, fields)))
+             .withColumn("n", F.size("words")))
     cut = [F.floor(F.col("n") * i / fields).cast("int") for i in range(fields + 1)]
     keys = F.array(*[F.struct(F.lit(i).alias("field"), F.xxhash64(
         "n", F.slice("words", 1, leading), F.lit(i), F.slice("words", cut[i] + 1, cut[i + 1] - cut[i])).alias("key"))
         for i in range(fields)])
+    whole = F.array(F.struct(F.lit(0).alias("field"), F.xxhash64("n", "words").alias("key")))
+    keys = F.when(F.col("n") < fields, whole).otherwise(keys)
     parts = lines.select("doc", "line_no", "n", F.explode(keys).alias("k")).select(
-        "doc", F.when(F.col("n") >= 2 * fields, fields - 1).otherwise(fields).alias("needed"),
+        "doc", F.when(F.col("n") >= 2 * fields, fields - 1).when(F.col("n") >= fields, fields).otherwise(1).alias("needed"),
         "line_no", "k.field", "k.key")
     table = f"{work_dir(docs.sparkSession)}/line-fields-{uuid4().hex}"
     parts.write.parquet(table)  # read twice, and much smaller than the texts

@@ -23,7 +23,7 @@ def plain(rows, leading=3, fields=4):
         kept, lines = [], (t or "").split("\n")
         for line in lines:
             n, keys = parts(line)
-            if n < fields or sum(first[k] < i for k in keys) < (fields - 1 if n >= 2 * fields else fields):
+            if not line.strip() or sum(first[k] < i for k in keys) < (fields - 1 if n >= 2 * fields else fields):
                 kept.append(line)
         out.append((i, None if t is None else "\n".join(kept), len(lines) - len(kept)))
     return sorted(out, key=str)
@@ -43,6 +43,13 @@ def test_equals_direct_comparison(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_lines(spark):
+    rows = [(1, "All rights reserved.\n\n版权所有\n本网站的全部内容归作者所有\n}"),
+            (2, "all rights  reserved.\n\n版权所有\n本网站的全部内容归作者所有\nAll rights sold."), (3, "}\n版权没有")]
+    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dict(out.select("doc_id", "text").collect()) == {1: rows[0][1], 2: "\nAll rights sold.", 3: "版权没有"}
+
+
 def test_rows_without_id_come_last(spark):
     docs = spark.createDataFrame([(None, "one two three four five"), (3, "one two three four five"),
                                   (3, "one two three four five")], "doc_id long, text string")
