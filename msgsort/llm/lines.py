@@ -30,16 +30,17 @@ def repeated_lines(docs: DataFrame, leading: int = 3, fields: int = 4,
     Digits count as equal and case is ignored.  A line of at least twice
     ``fields`` words may differ from earlier lines in one field, shorter ones
     in none.  Blank lines separate paragraphs and never count as repeated.
-    Returns ``doc, line_no`` (from 0); rows without an id are the last document.
+    Returns ``doc, row, line_no``: the id, a hash of the row's text and the line's
+    number from 0.  Rows without an id are the last document.
     """
     ascii_only = F.octet_length("line") == F.length("line")
     spaced = F.when(ascii_only, F.col("line")).otherwise(F.regexp_replace("line", UNSPACED, " $1 "))
     plain = F.regexp_replace(F.lower(spaced), r"\d+", "0")
     words = F.split(F.trim(F.regexp_replace(plain, r"\s+", " ")), " ")
-    lines = (docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("doc"),
+    lines = (docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("doc"), F.xxhash64(text_col).alias("row"),
                          F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
              .where(F.col("line").rlike(r"\S"))
-             .select("doc", "line_no", words.alias("words"))
+             .select("doc", "row", "line_no", words.alias("words"))
              .withColumn("n", F.size("words")))
     cut = [F.floor(F.col("n") * i / fields).cast("int") for i in range(fields + 1)]
     keys = F.array(*[F.struct(F.lit(i).alias("field"), F.xxhash64(
@@ -47,18 +48,18 @@ def repeated_lines(docs: DataFrame, leading: int = 3, fields: int = 4,
         for i in range(fields)])
     whole = F.array(F.struct(F.lit(0).alias("field"), F.xxhash64("n", "words").alias("key")))
     keys = F.when(F.col("n") < fields, whole).otherwise(keys)
-    parts = lines.select("doc", "line_no", "n", F.explode(keys).alias("k")).select(
+    parts = lines.select("doc", "row", "line_no", "n", F.explode(keys).alias("k")).select(
         "doc", F.when(F.col("n") >= 2 * fields, fields - 1).when(F.col("n") >= fields, fields).otherwise(1).alias("needed"),
-        "line_no", "k.field", "k.key")
+        "row", "line_no", "k.field", "k.key")
     table = f"{work_dir(docs.sparkSession)}/line-fields-{uuid4().hex}"
     parts.write.parquet(table)  # read twice, and much smaller than the texts
     parts = docs.sparkSession.read.parquet(table)
     known = (parts.groupBy("key").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
              .where("first_doc < last_doc").select("key", "first_doc"))
     return (parts.join(known, "key").where("doc > first_doc")
-            .groupBy("doc", "line_no", "needed")
+            .groupBy("doc", "row", "line_no", "needed")
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("field"))).alias("constant"))
-            .where(F.bit_count("constant") >= F.col("needed")).select("doc", "line_no"))
+            .where(F.bit_count("constant") >= F.col("needed")).select("doc", "row", "line_no"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -67,14 +68,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     The first document that has a template keeps its line, so nothing is lost
     from the corpus.  All columns and rows stay; a text whose lines all went is
-    empty, and a null text stays null.  Rows that share an id are one document.
+    empty, and a null text stays null.  Rows that share an id are one document:
+    none of them is earlier than another, but each loses only its own lines.
     """
     gone = (repeated_lines(docs, id_col=id_col, text_col=text_col, **template)
-            .groupBy("doc").agg(F.collect_set("line_no").alias("_gone")))
+            .groupBy("doc", "row").agg(F.collect_set("line_no").alias("_gone")))
     lines = F.col("_lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
     out = (docs.withColumn("_doc", F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)))
-           .join(gone, F.col("_doc") == gone["doc"], "left")
+           .join(gone, (F.col("_doc") == gone["doc"]) & (F.xxhash64(docs[text_col]) == gone["row"]), "left")
            .withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split(text_col, "\n"))))
     text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     return out.select(*[F.when(lines.isNull(), docs[c]).otherwise(text).alias(c) if c == text_col else docs[c]

@@ -55,3 +55,11 @@ def test_rows_without_id_come_last(spark):
                                   (3, "one two three four five")], "doc_id long, text string")
     assert sorted((str(r[0]), r[1]) for r in drop_repeated_lines(docs).collect()) == [
         ("3", "one two three four five"), ("3", "one two three four five"), ("None", "")]
+
+
+def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
+    docs = spark.createDataFrame([(1, "one two three four five"), (None, "one two three four five\nsix"), (None, "a b c d e"),
+                                  (2, "one two three four five"), (2, "f g h i j"), (None, None)], "doc_id long, text string")
+    assert sorted(((str(r[0]), str(r[1]), r[2]) for r in drop_repeated_lines(docs).collect())) == [
+        ("1", "one two three four five", 0), ("2", "", 1), ("2", "f g h i j", 0),
+        ("None", "None", 0), ("None", "a b c d e", 0), ("None", "six", 1)]
