@@ -12,6 +12,9 @@ Each module holds one operator as a function from DataFrames to a DataFrame:
 * ``repeats`` -- byte strings that repeat anywhere in the corpus
 * ``mixing`` -- training mixtures with target weights per source
 * ``topk`` -- exact largest inner products
+* ``interactions`` -- what filters remove in every order
+* ``infilling`` -- texts rearranged for filling in the middle
+* ``sharding`` -- shuffled shards with computable places
 
 ``jobs`` applies them to the tables of a data folder.
 """

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsort.llm import language, leakage, lines, mixing, recurrent, repeats, simhash, topk, toxicity, urls
+from msgsort.llm import (infilling, interactions, language, leakage, lines, mixing, recurrent, repeats, sharding, simhash,
+                         topk, toxicity, urls)
 
 ADDRESS_RULES_SQL = """
 SELECT * FROM VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
@@ -76,3 +77,40 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a recurrent model and under word counts."""
     return recurrent.score_documents(_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove of every source in each of their 120 orders.
+
+    A: fewer than 50 words.  B: under 65 % of the words are distinct.  C: over
+    5 % of the characters are capitals A-Z.  D: holds a character of ``#$%&*|``.
+    E: an earlier document has the same text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    spaced = F.trim(F.translate(text, "\t\n\x0b\x0c\r", "     "))
+    words = F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(spaced, " +"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source", words.alias("words"))
+    size, capitals = F.size("words"), F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))
+    filters = {"A": size < 50, "B": 100 * F.size(F.array_distinct("words")) < 65 * size,
+               "C": 100 * capitals > 5 * F.length(text), "D": text.rlike("[#$%&*|]"), "E": None}
+    marks = _table(spark, data_dir, "labels").select(
+        "doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return interactions.audit_filters(docs, filters, marks)
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cuts and form for filling in the middle, with hashes of the new and the restored text."""
+    rows = infilling.fill_in_middle(_table(spark, data_dir, "documents"))
+    original = infilling.original_text(F.col("text"), F.col("form"))
+    return rows.select("doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("text", 256).alias("output_sha256"), F.sha2(original, 256).alias("restored_sha256"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in 16 shuffled shards that hold equally many rows."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shuffle_into_shards(docs, shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
