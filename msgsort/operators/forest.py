@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Trees grown by one task at a time.
@@ -100,32 +100,24 @@ class _Sample:
         return tree
 
 
-def _sparse(features: str) -> tuple:
-    """Positions and values of a sparse vector column."""
-    vector = F.unwrap_udt(features)
-    return vector["indices"], vector["values"]
+def fit_label_forests(entries: pd.DataFrame, rows: pd.DataFrame, names: list[str], params: ForestParams,
+                      spark: SparkSession) -> dict[str, pd.DataFrame | int]:
+    """Fit one forest per label on a sample of bounded size.
 
-
-def fit_label_forests(features: DataFrame, names: list[str], params: ForestParams,
-                      key: str = "id") -> dict[str, pd.DataFrame | int]:
-    """Fit one forest per label on ``features`` (``key``, sparse ``features`` vector, ``labels`` array).
-
-    ``features`` is a sample of bounded size.  Returns each label's trees, or
-    the constant class (0 or 1) of a single-class label.
+    ``entries`` has the sample's non-zero features (``id, place, weight``) and
+    ``rows`` its ``id, labels``.  Returns each label's trees, or the constant
+    class (0 or 1) of a single-class label.
     """
-    spark = features.sparkSession
-    index, value = _sparse("features")
-    rows = (features.select(key, index.alias("index"), value.alias("value"), "labels",
-                            F.unwrap_udt("features")["size"].alias("width")).toPandas().sort_values(key))
+    rows = rows.sort_values("id", ignore_index=True)
     targets = {n: np.array([n in found for found in rows["labels"]], int) for n in names}
     forests: dict = {n: int(t.any()) for n, t in targets.items() if not t.any() or t.all()}
     mixed = [n for n in names if n not in forests]
     if not mixed:
         return forests
-    row = np.repeat(np.arange(len(rows)), rows["index"].str.len().to_numpy(int))
-    term, value = np.concatenate(rows["index"].to_numpy()).astype(int), np.concatenate(rows["value"].to_numpy())
+    row, term = np.searchsorted(rows["id"], entries["id"]), entries["place"].to_numpy(int)
+    value = entries["weight"].to_numpy(float)
     order = np.lexsort((row, value, term))
-    sample = _Sample(row[order], term[order], value[order], len(rows), max(1, round(rows["width"].iloc[0] ** 0.5)))
+    sample = _Sample(row[order], term[order], value[order], len(rows), max(1, round((term.max(initial=0) + 1) ** 0.5)))
     places, seed, depth = {n: names.index(n) for n in mixed}, params.seed, params.max_depth
 
     def run(batches):
@@ -145,6 +137,7 @@ def label_probabilities(frame: DataFrame, forests: dict, names: list[str], num_t
                         min_split: int = 2) -> DataFrame:
     """Add ``probabilities``: per row, the class-1 probability of every label in ``names`` order.
 
+    ``frame`` has the non-zero features in the arrays ``index`` and ``value``.
     ``num_trees`` uses only the first trees of every forest.  A node of fewer
     than ``min_split`` rows counts as a leaf, as if it had never been split.
     """
@@ -187,4 +180,4 @@ def label_probabilities(frame: DataFrame, forests: dict, names: list[str], num_t
         flat = np.concatenate(found or [np.zeros(0)])
         return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(names), dtype=np.int32), flat)
 
-    return frame.withColumn("probabilities", probabilities(*_sparse("features")))
+    return frame.withColumn("probabilities", probabilities("index", "value"))

@@ -62,3 +62,26 @@ def ordinal(df: DataFrame, order_cols: list[str], name: str = "position",
     return (ordered.join(F.broadcast(offsets), "_pid")
             .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1)
             .drop("_pid", "_local", "_offset"))
+
+
+def over_earlier(df: DataFrame, order_cols: list, columns: dict[str, str], how: str = "sum",
+                 group: tuple[str, ...] = ()) -> DataFrame:
+    """Add the ``sum`` or ``max`` of columns over all earlier rows of the table, or of a group.
+
+    ``columns`` maps new names to numeric columns; the first row gets NULL.
+    Rows are range-partitioned by group and order.  Every part sums up its own
+    rows and starts from the result of the parts before it, so neither a group
+    nor the whole table gathers in one task.  The order must be total.
+    """
+    total, join = {"sum": (F.sum, lambda a, b: F.coalesce(a + b, a, b)), "max": (F.max, F.greatest)}[how]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *group, *order_cols).withColumn("_part", F.spark_partition_id()).checkpoint()
+    keys = [*group, "_part"]
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(*keys).agg(*[total(c).alias(f"_{n}") for n, c in columns.items()])
+    starts = starts.select(*keys, *[total(f"_{n}").over(before).alias(f"_{n}") for n in columns])
+    within = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    rows = ranged.select("*", *[total(c).over(within).alias(n) for n, c in columns.items()])
+    same = [rows[k].eqNullSafe(starts[k]) for k in keys]
+    return rows.join(broadcast_if_small(starts.checkpoint()), same).select(
+        *[rows[c] for c in df.columns], *[join(rows[n], starts[f"_{n}"]).alias(n) for n in columns])

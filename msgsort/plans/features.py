@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgsort.operators import analysis, features, labels, metrics, sampling
+from msgsort.operators.analyzers import TextAnalyzer, lemma_dictionary
 from msgsort.operators.util import bounded_values
 from msgsort.plans.common import Cleaned
 from msgsort.plans.text import lemmas, stop_words
@@ -39,6 +40,10 @@ class Labelled:
             self._lemmas = lemmas(self.spark, self.data_dir)
         return self._lemmas
 
+    def analyzer(self) -> TextAnalyzer:
+        """The training analyser as a stage that a model can keep."""
+        return TextAnalyzer(self.stops(), lemma_dictionary(self.lemmas()))
+
     def training(self) -> DataFrame:
         """``id, message, labels, is_test``."""
         return sampling.with_split(self.cleaned.training(), self.seed)

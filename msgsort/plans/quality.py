@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from msgsort.functions.text import is_blank
 from msgsort.operators import clean, labels
+from msgsort.operators.util import over_earlier
 from msgsort.plans.common import Cleaned
+from msgsort.plans.features import Labelled
+from msgsort.sources.tables import read_table
 
 
 def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +99,50 @@ def label_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("week", "category_name", "messages", "positives",
                         (F.col("positives") / F.col("messages")).alias("share"),
                         (F.sum("positives").over(label) / F.sum("messages").over(label)).alias("overall_share"))
+
+
+def late_landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: delivered messages, those that landed before one delivered earlier, and the longest such lag in seconds."""
+    rows = read_table(spark, data_dir, "landed_messages").select("seq", "landed_at", F.unix_micros("landed_at").alias("at"))
+    lag = F.greatest(F.col("latest") - F.col("at"), F.lit(0))
+    return (over_earlier(rows, ["seq"], {"latest": "at"}, "max")
+            .select(F.to_date(F.to_utc_timestamp("landed_at", F.current_timezone())).alias("day"),
+                    F.coalesce(lag, F.lit(0)).alias("lag"))
+            .groupBy("day").agg(F.count("*").alias("messages"), F.count_if(F.col("lag") > 0).alias("late_messages"),
+                                (F.max("lag") / 1e6).alias("max_lag_seconds")))
+
+
+def strongest_terms(pairs: DataFrame, group: str, top: int = 10) -> DataFrame:
+    """The ``top`` terms of every ``group`` by chi-squared statistic, among terms that it has more often than others.
+
+    ``pairs`` has ``group, term`` and four row counts: ``n`` (all), ``in_group``,
+    ``with_term`` and ``both``.  Adds ``rank`` and ``score``; equal scores go in
+    code-point order of the term.  The difference that decides about a pair is
+    exact for counts up to 10**18.
+    """
+    exact = {c: F.col(c).cast("decimal(18,0)") for c in ("n", "in_group", "with_term", "both")}
+    excess = exact["both"] * exact["n"] - exact["in_group"] * exact["with_term"]
+    n, g, t, e = F.col("n").cast("double"), F.col("in_group"), F.col("with_term"), F.col("excess").cast("double")
+    scored = (pairs.withColumn("excess", excess).where("excess > 0")
+              .withColumn("score", n * (e / g / (F.col("n") - g)) * (e / t / (F.col("n") - t))))
+    best = Window.partitionBy(group).orderBy(F.desc("score"), "term")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).drop("excess")
+
+
+def label_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms that signal each label most strongly in training messages.
+
+    Every message sends one row per label and term that it has; these are
+    summed before the shuffle.
+    """
+    lab = Labelled(spark, data_dir)
+    rows = lab.terms(lab.train_rows()).groupBy("id").agg(F.collect_set("term").alias("terms"))
+    sets = lab.train_rows().select("id", "labels").join(rows, "id", "left").checkpoint()
+    carried = sets.select(F.explode("labels").alias("category_name"), "terms")
+    label_rows = carried.groupBy("category_name").agg(F.count("*").alias("in_group"))
+    term_rows = sets.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    both = (carried.select("category_name", F.explode("terms").alias("term"))
+            .groupBy("category_name", "term").agg(F.count("*").alias("both")))
+    pairs = both.join(term_rows, "term").join(label_rows, "category_name").withColumn("n", F.lit(sets.count()))
+    return strongest_terms(pairs, "category_name").select(
+        "category_name", "rank", "term", F.col("with_term").alias("term_rows"), F.col("both").alias("both_rows"), "score")

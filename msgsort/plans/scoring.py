@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgsort.functions.text import display_name
-from msgsort.operators.model import MessageClassifier
+from msgsort.operators.model import MessageClassifier, label_pairs
 from msgsort.plans.training import trained_model
 from msgsort.sources.tables import read_table
 
@@ -26,8 +26,7 @@ def score_requests(model: MessageClassifier, requests: DataFrame) -> DataFrame:
     A NULL query is scored as the empty string; every request gets the full
     label set.  Predictions depend only on the query text.
     """
-    rows = requests.select("request_id", F.coalesce(F.col("query"), F.lit("")).alias("query"))
-    return (model.predict(rows, key="request_id", text="query")
+    return (model.predict(requests, key="request_id", text="query")
             .select("request_id", "category_name", display_name("category_name").alias("display_name"),
                     "predicted"))
 
@@ -43,11 +42,9 @@ def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``request_id, query, results``: the ordered label -> 0/1 map shown for each request."""
     model = trained_model(spark, data_dir)
     requests = distinct_requests(read_table(spark, data_dir, "score_requests").select("request_id", "query"))
-    rows = requests.select("request_id", "query", F.coalesce(F.col("query"), F.lit("")).alias("_text"))
-    probs = model.probabilities(rows, key="request_id", text="_text", carry=("query",))
-    names = F.array(*[F.lit(n) for n in model.labels])
-    flags = F.transform("probabilities", lambda p: (p > 0.5).cast("int"))
-    return probs.select("request_id", "query", F.map_from_arrays(names, flags).alias("results"))
+    probs = model.probabilities(requests, key="request_id", text="query", carry=("query",))
+    flags = F.transform(label_pairs(model.labels), lambda s: F.struct(s["category_name"], s["predicted"]))
+    return probs.select("request_id", "query", F.map_from_entries(flags).alias("results"))
 
 
 def predicted_label_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +52,7 @@ def predicted_label_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained_model(spark, data_dir)
     requests = distinct_requests(read_table(spark, data_dir, "score_requests")
                                  .select("request_id", "received_at", "query"))
-    rows = requests.select("request_id", F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())).alias("day"),
-                           F.coalesce(F.col("query"), F.lit("")).alias("query"))
-    probs = model.probabilities(rows, key="request_id", text="query", carry=("day",))
-    names = F.array(*[F.lit(n) for n in model.labels])
-    pairs = F.arrays_zip(names.alias("category_name"), F.col("probabilities").alias("probability"))
-    long = probs.select("day", F.inline(pairs))
-    return (long.groupBy("day", "category_name")
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.count_if(F.col("probability") > 0.5).alias("positives")))
+    day = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone()))
+    scored = model.predict(requests.withColumn("day", day), key="request_id", text="query", carry=("day",))
+    return (scored.groupBy("day", "category_name")
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("predicted") == 1).alias("positives")))

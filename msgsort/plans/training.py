@@ -1,29 +1,32 @@
 """Training: cross-validated forests, the saved model and its held-out report.
 
-``train_job`` tokenises the labelled messages once (cached), cross-validates
+``train_job`` analyses the labelled messages once (cached), cross-validates
 the live candidate over five hash folds -- fitting vocabulary, weights and
 forests inside each fold -- refits on all training rows, reports on the
-test rows and saves the model bundle.  Each of the other jobs makes only
-the part that it needs, and reuses what is saved for the same input folder.
+test rows and saves the model.  Each of the other jobs makes only the part that
+it needs, and reuses what is saved for the same input folder.
+
+Every saved model has a folder of its own and is published when it is whole, so
+readers keep the old one while a new one is trained, also if that fails.
 """
 
 from __future__ import annotations
 
-import uuid
 from contextlib import contextmanager
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark import StorageLevel
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from msgsort.operators import labels, metrics, sampling
 from msgsort.operators.forest import ForestParams, label_probabilities
-from msgsort.operators.model import MessageClassifier, fit_classifier
+from msgsort.operators.model import MessageClassifier, analyzed, chosen_labels, fit_classifier, term_grams
 from msgsort.plans.common import output_root
 from msgsort.plans.features import Labelled
-from msgsort.sources.store import write_table
+from msgsort.sources.store import last_version, publish_version
 
 LIVE = ForestParams(num_trees=50, min_split=2)
 FOLDS = 5
@@ -33,85 +36,85 @@ GRID = [(n, t, s) for n in (1, 2) for t in (50, 100, 200) for s in (2, 3, 4)]
 
 # Bumped whenever the saved model's layout or training rules change, so that
 # a model saved by older code is retrained rather than reused.
-MODEL_VERSION = 3
+MODEL_VERSION = 4
 
 
 def model_dir(spark: SparkSession, data_dir: str) -> str:
+    """The folder with the published models of ``data_dir``."""
     return f"{output_root(spark, data_dir)}/model-v{MODEL_VERSION}"
 
 
-def _save_token(spark: SparkSession, path: str) -> str | None:
-    """The token written by a completed save at ``path``, or None."""
+@contextmanager
+def analyzed_rows(lab: Labelled, analyzer: Transformer):
+    """``id, labels, is_test, terms`` of every labelled message, cached for the steps of one job."""
+    rows = analyzed(lab.training(), analyzer, keep=("id", "labels", "is_test")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = spark.read.parquet(path).limit(1).collect()
-    except AnalysisException:
-        return None
-    return rows[0][0] if rows else None
+        yield rows
+    finally:
+        rows.unpersist()
 
 
-def cross_validate(lab: Labelled, names: list[str], terms: DataFrame, params: ForestParams,
-                   ngram_max: int = 1, folds: int = FOLDS) -> list[tuple[int, int, float]]:
-    """``(fold, held_rows, subset_accuracy)`` per fold; each fold fits on the others only."""
-    train = sampling.with_folds(lab.train_rows().select("id", "message", "labels"), lab.seed, folds)
-    stops, lemmas = lab.stops(), lab.lemmas()
+def out_of_fold(rows: DataFrame, names: list[str], analyzer: Transformer, params: ForestParams = LIVE,
+                folds: int = FOLDS) -> DataFrame:
+    """``id, labels, fold, probabilities`` of rows with ``terms`` and ``fold``, each from a model that never saw its fold."""
+    scored = None
+    for k in range(folds):
+        model = fit_classifier(rows.where(F.col("fold") != k).select("id", "labels", "terms"), names, analyzer, params)
+        part = model.probabilities(rows.where(F.col("fold") == k), carry=("labels", "fold")).checkpoint()
+        scored = part if scored is None else scored.unionByName(part)
+    return scored
 
-    def one_fold(k: int) -> tuple[int, int, float]:
-        fit_rows = train.where(F.col("fold") != k).drop("fold")
-        held = train.where(F.col("fold") == k).drop("fold")
-        model = fit_classifier(fit_rows, names, stops, lemmas, params,
-                               terms=terms, ngram_max=ngram_max)
-        held_terms = terms.join(held.select("id"), "id", "left_semi")
-        scored = model.predicted_sets(held, carry=("labels",), terms=held_terms)
-        acc = metrics.subset_accuracy(scored).first()
-        return k, int(acc["rows"]), float(acc["accuracy"])
 
-    return [one_fold(k) for k in range(folds)]
+def cross_validate(rows: DataFrame, names: list[str], analyzer: Transformer, params: ForestParams = LIVE,
+                   seed: int = 42, folds: int = FOLDS) -> DataFrame:
+    """``fold, held_rows, subset_accuracy`` over analysed training rows; each fold fits on the others only."""
+    scored = chosen_labels(out_of_fold(sampling.with_folds(rows, seed, folds), names, analyzer, params, folds), names)
+    exact = F.array_sort("labels") == F.array_sort("predicted")
+    found = scored.groupBy("fold").agg(F.count("*").alias("rows"), F.avg(exact.cast("int")).alias("accuracy"))
+    return (rows.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold")).join(found, "fold", "left")
+            .select("fold", F.coalesce("rows", F.lit(0)).alias("held_rows"),
+                    F.coalesce("accuracy", F.lit(0.0)).alias("subset_accuracy")))
 
 
-@contextmanager
-def _labelled(spark: SparkSession, data_dir: str):
-    """The labelled rows and their terms, cached for the steps of one job."""
-    lab = Labelled(spark, data_dir)
-    labelled = lab.training()
-    labelled.persist(StorageLevel.MEMORY_AND_DISK)
-    terms = lab.terms(labelled.select("id", "message"))
-    terms.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield lab, terms
-    finally:
-        terms.unpersist()
-        labelled.unpersist()
+def save_model(model: MessageClassifier, home: str, **tables: DataFrame) -> str:
+    """Publish ``model`` below ``home``, with further ``tables`` beside it; returns its version."""
+    version, spark = f"model-{uuid4().hex}", model.terms.sparkSession
+    model.save(f"{home}/{version}/classifier")
+    for name, table in tables.items():
+        table.write.parquet(f"{home}/{version}/{name}")
+    publish_version(spark, home, version)
+    return version
 
 
 def ensure_trained(spark: SparkSession, data_dir: str, params: ForestParams = LIVE, again: bool = False) -> str:
-    """The model folder of ``data_dir``, fitting the final model first when none is saved.
+    """The folder of the published model of ``data_dir``, fitting it first when there is none.
 
-    The label dictionary is stored beside it.  The model is the same whichever
-    job asks for it first.
+    It also holds the label dictionary.  The model is the same whichever job
+    asks for it first.
     """
-    out = model_dir(spark, data_dir)
-    if not again and _save_token(spark, f"{out}/_complete") is not None:
-        return out
-    with _labelled(spark, data_dir) as (lab, terms):
-        dict_path = f"{output_root(spark, data_dir)}/tables/categories_labels"
-        write_table(lab.dictionary(), dict_path)
-        names = labels.label_names(spark.read.parquet(dict_path))
-        model = fit_classifier(lab.train_rows().select("id", "message", "labels"), names, lab.stops(),
-                               lab.lemmas(), params, terms=terms)
-        model.save(f"{out}/classifier")
-    # The marker names this save, so that cached copies of an older model are not reused.
-    write_table(spark.createDataFrame([(uuid.uuid4().hex,)], "state string"), f"{out}/_complete")
-    return out
-
-
-def ensure_validated(spark: SparkSession, data_dir: str, params: ForestParams = LIVE, again: bool = False) -> str:
-    """The table of the live candidate's cross-validation results, made first when there is none."""
-    out = f"{model_dir(spark, data_dir)}/cv"
-    if again or _save_token(spark, out) is None:
-        with _labelled(spark, data_dir) as (lab, terms):
-            found = cross_validate(lab, labels.label_names(lab.dictionary()), terms, params)
-        write_table(spark.createDataFrame(found, "fold int, rows bigint, subset_accuracy double"), out)
-    return out
+    home = model_dir(spark, data_dir)
+    version = None if again else last_version(spark, home)
+    if version is None:
+        lab = Labelled(spark, data_dir)
+        analyzer, dictionary = lab.analyzer(), lab.dictionary().checkpoint()
+        with analyzed_rows(lab, analyzer) as rows:
+            model = fit_classifier(rows.where("NOT is_test"), labels.label_names(dictionary), analyzer, params)
+            version = save_model(model, home, categories_labels=dictionary)
+    return f"{home}/{version}"
+
+
+def ensure_validated(spark: SparkSession, data_dir: str, params: ForestParams = LIVE, again: bool = False) -> DataFrame:
+    """The stored cross-validation results of the live candidate, made first when there are none."""
+    home = f"{model_dir(spark, data_dir)}/validation"
+    version = None if again else last_version(spark, home)
+    if version is None:
+        lab, version = Labelled(spark, data_dir), f"folds-{uuid4().hex}"
+        analyzer = lab.analyzer()
+        with analyzed_rows(lab, analyzer) as rows:
+            cross_validate(rows.where("NOT is_test"), labels.label_names(lab.dictionary()), analyzer, params,
+                           lab.seed).write.parquet(f"{home}/{version}")
+        publish_version(spark, home, version)
+    return spark.read.parquet(f"{home}/{version}")
 
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,25 +123,24 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Prints the test subset accuracy as a percentage.
     """
     ensure_validated(spark, data_dir, again=True)
-    out = ensure_trained(spark, data_dir, again=True)
-    model, lab = load_classifier(spark, out), Labelled(spark, data_dir)
-    dictionary = spark.read.parquet(f"{output_root(spark, data_dir)}/tables/categories_labels")
+    folder = ensure_trained(spark, data_dir, again=True)
+    model, lab = load_classifier(spark, folder), Labelled(spark, data_dir)
     # The report reads these rows in several stages; they are scored once.
-    scored = model.predicted_sets(lab.test_rows().select("id", "message", "labels"), carry=("labels",)).checkpoint()
+    scored = model.predicted_sets(lab.test_rows(), carry=("labels",)).checkpoint()
     accuracy = metrics.subset_accuracy(scored).first()
     print(f"Accuracy: {accuracy['accuracy_pct']:.2f}%")
-    write_table(metrics.full_report(metrics.label_counts(scored, dictionary), scored), f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    dictionary = spark.read.parquet(f"{folder}/categories_labels")
+    metrics.full_report(metrics.label_counts(scored, dictionary), scored).write.parquet(f"{folder}/report")
+    return spark.read.parquet(f"{folder}/report")
 
 
-# Loaded classifiers by (application, folder, save token): a driver loads a model once.
-_LOADED: dict[tuple[str, str, str], MessageClassifier] = {}
+# Loaded classifiers by application and folder: a driver loads a model once.
+_LOADED: dict[tuple[str, str], MessageClassifier] = {}
 
 
 def load_classifier(spark: SparkSession, folder: str) -> MessageClassifier:
-    """The classifier saved in ``folder`` (with its ``_complete`` marker), loaded once per driver."""
-    token = _save_token(spark, f"{folder}/_complete")
-    key = (spark.sparkContext.applicationId, folder, token or "")
+    """The classifier of a published model's ``folder``, loaded once per driver."""
+    key = (spark.sparkContext.applicationId, folder)
     if key not in _LOADED:
         _LOADED[key] = MessageClassifier.load(spark, f"{folder}/classifier")
     return _LOADED[key]
@@ -149,89 +151,67 @@ def trained_model(spark: SparkSession, data_dir: str) -> MessageClassifier:
     return load_classifier(spark, ensure_trained(spark, data_dir))
 
 
-def model_token(spark: SparkSession, data_dir: str) -> str:
-    """The save token of the model of ``data_dir`` (training it first if needed)."""
-    return _save_token(spark, f"{ensure_trained(spark, data_dir)}/_complete") or "unsaved"
-
-
 def cross_validated_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subset accuracy of the live candidate on each of the five folds."""
-    return spark.read.parquet(ensure_validated(spark, data_dir))
+    return ensure_validated(spark, data_dir)
 
 
 def fit_multilabel_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 probability and 0/1 prediction of every label for every test row."""
-    model = trained_model(spark, data_dir)
-    lab = Labelled(spark, data_dir)
-    return model.predict(lab.test_rows().select("id", "message"))
+    return trained_model(spark, data_dir).predict(Labelled(spark, data_dir).test_rows())
 
 
 def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 prediction of every label for every labelled message, from the saved model."""
-    model = trained_model(spark, data_dir)
-    rows = Labelled(spark, data_dir).training().select("id", "message")
-    return model.predict(rows).select("id", "category_name", "predicted")
+    rows = Labelled(spark, data_dir).training()
+    return trained_model(spark, data_dir).predict(rows).select("id", "category_name", "predicted")
 
 
-def _grid_fold(lab: Labelled, names: list[str], terms: DataFrame, train: DataFrame, k: int, ngram_max: int,
-               trees: list[int], splits: list[int], base: ForestParams) -> dict[tuple[int, int], float]:
-    """Held-fold subset accuracy of every (trees, split) candidate for one fold and n-gram size.
+def _grid_fold(rows: DataFrame, names: list[str], analyzer: Transformer, k: int, trees: list[int], splits: list[int],
+               base: ForestParams) -> dict[tuple[int, int], float]:
+    """Held-fold subset accuracy of every (trees, split) candidate for one fold of analysed rows.
 
     One fit of the largest forests serves all candidates: fewer trees are the
     first ones, and a larger split size cuts the same trees shorter.
     """
-    model = fit_classifier(train.where(F.col("fold") != k).drop("fold"), names, lab.stops(), lab.lemmas(),
-                           replace(base, num_trees=max(trees)), terms=terms, ngram_max=ngram_max)
-    held = train.where(F.col("fold") == k).select("id", "message", "labels")
-    feats = model.features(held, "id", "message", ("labels",), terms.join(held.select("id"), "id", "left_semi"))
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
-    found = {(t, s): metrics.subset_accuracy(model.chosen(
-        label_probabilities(feats, model.forests, names, t, s))).first()["accuracy"] for t in trees for s in splits}
+    model = fit_classifier(rows.where(F.col("fold") != k), names, analyzer, replace(base, num_trees=max(trees)))
+    held = rows.where(F.col("fold") == k).select("id", "labels", "terms")
+    feats = model.features(held).persist(StorageLevel.MEMORY_AND_DISK)
+    found = {(t, s): metrics.subset_accuracy(chosen_labels(
+        label_probabilities(feats, model.forests, names, t, s), names)).first()["accuracy"] for t in trees for s in splits}
     feats.unpersist()
     return {candidate: float(accuracy) for candidate, accuracy in found.items()}
 
 
 def search_grid(lab: Labelled, grid, folds: int = FOLDS, base: ForestParams = LIVE) -> list[tuple[int, int, int, float]]:
     """``(ngram_max, num_trees, min_split, mean_subset_accuracy)`` for every candidate, in grid order."""
-    names = labels.label_names(lab.dictionary())
-    labelled = lab.training()
-    labelled.persist(StorageLevel.MEMORY_AND_DISK)
-    terms = lab.terms(labelled.select("id", "message"))
-    terms.persist(StorageLevel.MEMORY_AND_DISK)
-    train = sampling.with_folds(lab.train_rows().select("id", "message", "labels"), lab.seed, folds)
-    try:
-        results = {}
-        for ngram_max in sorted({g[0] for g in grid}):
-            trees = sorted({g[1] for g in grid if g[0] == ngram_max})
-            splits = sorted({g[2] for g in grid if g[0] == ngram_max})
-            per_fold = [_grid_fold(lab, names, terms, train, k, ngram_max, trees, splits, base)
-                        for k in range(folds)]
-            for t in trees:
-                for sp in splits:
-                    results[(ngram_max, t, sp)] = sum(f[(t, sp)] for f in per_fold) / folds
-    finally:
-        terms.unpersist()
-        labelled.unpersist()
-    return [(n, t, sp, results[(n, t, sp)]) for n, t, sp in grid]
+    names, analyzer, results = labels.label_names(lab.dictionary()), lab.analyzer(), {}
+    with analyzed_rows(lab, analyzer) as rows:
+        train = sampling.with_folds(rows.where("NOT is_test"), lab.seed, folds)
+        for n in sorted({g[0] for g in grid}):
+            trees, splits = ([*dict.fromkeys(g[i] for g in grid if g[0] == n)] for i in (1, 2))
+            grams = train.withColumn("terms", term_grams(F.col("terms"), n))
+            per_fold = [_grid_fold(grams, names, analyzer, k, trees, splits, base) for k in range(folds)]
+            results |= {(n, t, s): sum(f[t, s] for f in per_fold) / folds for t in trees for s in splits}
+    return [(*g, results[g]) for g in grid]
 
 
 def grid_search(spark: SparkSession, data_dir: str, grid=GRID, folds: int = FOLDS) -> DataFrame:
     """Mean cross-validated subset accuracy of every grid candidate; the best is refitted.
 
     Candidates are ``(ngram_max, num_trees, min_split)``; ties go to the
-    first candidate in grid order.  Tokens are analysed once and cached;
+    first candidate in grid order.  Texts are analysed once and cached;
     vocabulary, weights and forests are fitted inside every fold.  The chosen
     candidate is refitted on all training rows and saved beside the model.
     """
     lab = Labelled(spark, data_dir)
     rows = search_grid(lab, grid, folds)
     best = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
-    n, t, sp, _ = rows[best]
-    names = labels.label_names(lab.dictionary())
-    chosen = fit_classifier(lab.train_rows().select("id", "message", "labels"), names, lab.stops(),
-                            lab.lemmas(), replace(LIVE, num_trees=t, min_split=sp), ngram_max=n)
-    chosen.save(f"{output_root(spark, data_dir)}/grid/classifier")
-    out = [(a, b, c, d, i == best) for i, (a, b, c, d) in enumerate(rows)]
+    n, t, s, _ = rows[best]
+    chosen = fit_classifier(lab.train_rows(), labels.label_names(lab.dictionary()), lab.analyzer(),
+                            replace(LIVE, num_trees=t, min_split=s), ngram_max=n)
+    save_model(chosen, f"{model_dir(spark, data_dir)}/grid")
+    out = [(*row, i == best) for i, row in enumerate(rows)]
     return spark.createDataFrame(
         out, "ngram_max int, num_trees int, min_split int, mean_subset_accuracy double, chosen boolean")
 
@@ -243,11 +223,9 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     analyser, vocabulary, weights, forests and label names, so ``same`` holds
     on every row.
     """
-    model = trained_model(spark, data_dir)
-    copy = f"{model_dir(spark, data_dir)}-copy"
-    model.save(copy)
-    reloaded = MessageClassifier.load(spark, copy)
-    rows = Labelled(spark, data_dir).training().select("id", "message")
+    model, home = trained_model(spark, data_dir), f"{model_dir(spark, data_dir)}/copies"
+    reloaded = MessageClassifier.load(spark, f"{home}/{save_model(model, home)}/classifier")
+    rows = Labelled(spark, data_dir).training()
     a = model.predict(rows).select("id", "category_name", "predicted")
     b = reloaded.predict(rows).select("id", "category_name", F.col("predicted").alias("reloaded"))
     return (a.join(b, ["id", "category_name"], "full_outer")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from msgsort.sources.tables import MISSING_MARKERS, map_missing_markers
 
@@ -45,6 +46,21 @@ def write_table(df: DataFrame, path: str, count: bool = False) -> int | None:
     return None
 
 
+def publish_version(spark: SparkSession, out_dir: str, version: str) -> None:
+    """Make ``version``, whose files are all written, the one that readers of ``out_dir`` see."""
+    (spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("written_at"))
+     .write.mode("append").parquet(f"{out_dir}/versions"))
+
+
+def last_version(spark: SparkSession, out_dir: str) -> str | None:
+    """The version of ``out_dir`` that was published last, or None."""
+    try:
+        row = spark.read.parquet(f"{out_dir}/versions").orderBy(F.desc("written_at"), "version").first()
+    except AnalysisException:  # nothing published yet
+        return None
+    return row["version"] if row else None
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a table written by :func:`write_table`."""
     reader = spark.read

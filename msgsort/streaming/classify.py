@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from msgsort.operators.model import MessageClassifier
 from msgsort.plans.common import output_root
 from msgsort.plans.scoring import score_requests
-from msgsort.plans.training import model_token, trained_model
+from msgsort.plans.training import ensure_trained, load_classifier
 from msgsort.streaming.requests import new_requests, request_stream
 from msgsort.streaming.sinks import STATE_VERSION, read_batches, run_to_end, write_batch
 
@@ -44,8 +44,8 @@ def scored_requests(spark: SparkSession, out: str) -> DataFrame:
 
 def classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the request stream with the saved model of ``data_dir``; return all results so far."""
-    model = trained_model(spark, data_dir)
+    folder = ensure_trained(spark, data_dir)
     # Results of one saved model never mix with those of another.
-    out = f"{output_root(spark, data_dir)}/streams/classify-v{STATE_VERSION}-{model_token(spark, data_dir)}"
-    run_classify_stream(spark, model, data_dir, out)
+    out = f"{output_root(spark, data_dir)}/streams/classify-v{STATE_VERSION}-{folder.rsplit('/', 1)[1]}"
+    run_classify_stream(spark, load_classifier(spark, folder), data_dir, out)
     return scored_requests(spark, out)

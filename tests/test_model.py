@@ -9,18 +9,27 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from pyspark.ml.feature import RegexTokenizer
+from pyspark.sql import functions as F
+
+import msgsort
 from msgsort.operators import analysis
+from msgsort.operators import labels as label_ops
+from msgsort.operators.analyzers import FunctionTokenizer, TextAnalyzer, lemma_dictionary
 from msgsort.operators.forest import ForestParams, _Sample
-from msgsort.operators.model import MessageClassifier, fit_classifier
+from msgsort.operators.model import MessageClassifier, analyzed, fit_classifier, sample_rows
+from msgsort.plans import training
+from msgsort.plans.features import Labelled
+from msgsort.sources.store import last_version
 
 SMALL = ForestParams(num_trees=50, max_depth=8, seed=7)
 LABELS = ["fire", "related", "water"]
 
 
-def _rows(spark):
+def _rows(spark, n=40):
     # Invented training messages: 'water' texts carry water, 'fire' texts carry fire, all carry related.
     rows = []
-    for i in range(40):
+    for i in range(n):
         if i % 2 == 0:
             rows.append((i, f"We need clean water {i} in the camp", ["related", "water"]))
         else:
@@ -36,8 +45,13 @@ def lemmas(spark):
 
 
 @pytest.fixture(scope="module")
-def model(spark, lemmas):
-    return fit_classifier(_rows(spark), LABELS, ["the", "in", "we", "near"], lemmas, SMALL)
+def analyzer(lemmas):
+    return TextAnalyzer(["the", "in", "we", "near"], lemma_dictionary(lemmas))
+
+
+@pytest.fixture(scope="module")
+def model(spark, analyzer):
+    return fit_classifier(_rows(spark), LABELS, analyzer, SMALL)
 
 
 def _score(model, spark, texts):
@@ -60,17 +74,70 @@ def test_empty_and_null_text_get_every_label(spark, model):
 
 
 def test_vocabulary_comes_from_training_rows_only(spark, model):
-    vocab = set(model.featurizer.stages[0].vocabulary)
+    vocab = {r["term"] for r in model.terms.collect()}
     assert "fire" in vocab and "zebra" not in vocab
 
 
-def test_save_then_load_in_another_process(spark, model, scratch):
+def test_analyzer_stage_equals_the_analyser_job(spark, lemmas, analyzer):
+    rows = spark.createDataFrame([(1, "The Houses' e-mail don't WATER camps"), (2, None), (3, ""), (4, "we we camps")],
+                                 "id long, message string")
+    terms = analyzed(rows.repartition(2), analyzer).select("id", F.posexplode("terms").alias("position", "term"))
+    want = analysis.analyze_train(rows, ["the", "in", "we", "near"], lemmas)
+    assert sorted((r[0], r[1] + 1, r[2]) for r in terms.collect()) == sorted(map(tuple, want.collect()))
+
+
+def test_more_terms_than_fit_a_lookup_give_the_same_scores(spark, analyzer):
+    # Rare made-up words give many more terms than the limit; only the sample's reach the forests.
+    rows = _rows(spark, 400).withColumn("message", F.concat("message", F.lit(" odd"), F.col("id"), F.lit(" and rare"), F.col("id") * 7))
+    large = fit_classifier(rows, LABELS, analyzer, SMALL, fit_rows=10, lookup_terms=20)
+    assert large.terms.count() > 800 > 500 > large.terms.where("place IS NOT NULL").count()
+    small = MessageClassifier(large.labels, large.analyzer, large.terms, large.forests, {**large.settings, "lookup_terms": 1000})
+    assert large._lookup is None and small._lookup is not None
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate(["water water odd3 camp", "fire rare7 houses", "", None, "new"])],
+                                  "id long, message string")
+    a, b = (sorted(m.features(m.analyzed(texts)).collect()) for m in (large, small))
+    assert [r["index"] for r in a] == [r["index"] for r in b]
+    for x, y in zip(a, b):
+        assert x["value"] == pytest.approx(y["value"])
+    assert sorted(large.probabilities(texts).collect()) == sorted(small.probabilities(texts).collect())
+    assert {r["id"]: r["known"] for r in large.known_terms(large.analyzed(texts)).collect()} == {0: 4, 1: 3, 2: 0, 3: 0, 4: 0}
+
+
+def test_sample_keeps_both_classes_of_rare_labels(spark):
+    rows = spark.range(20_000).select("id", F.array_compact(F.array(
+        F.when(F.col("id") % 9000 == 5, "rare"), F.when(F.col("id") % 7000 != 3, "common"), F.lit("all"))).alias("labels"))
+    sample = sample_rows(rows, 20_000, ["all", "common", "never", "rare"], limit=500).cache()
+    assert sample.where(F.array_contains("labels", "rare")).count() == 3
+    assert sample.where(~F.array_contains("labels", "common")).count() == 3
+    assert 400 < sample.count() < 620
+
+
+def last_letters(text):
+    return [w[-SUFFIX:] for w in text.split()]
+
+
+SUFFIX = 4
+
+
+def test_own_tokenizer_travels_with_the_model(spark, scratch):
+    own = fit_classifier(_rows(spark), LABELS, FunctionTokenizer(last_letters), SMALL)
+    assert "ater" in {r["term"] for r in own.terms.collect()}
+    _same_in_another_process(spark, own, scratch, cwd=scratch)  # where this test file can't be imported
+
+
+def test_any_saved_transformer_can_analyse(spark, scratch):
+    own = fit_classifier(_rows(spark), LABELS, RegexTokenizer(inputCol="raw", outputCol="words", pattern="[^a-z]+"), SMALL)
+    own.save(f"{scratch}/model")
+    texts = ["water!camp", "fire", ""]
+    assert _score(MessageClassifier.load(spark, f"{scratch}/model"), spark, texts) == _score(own, spark, texts)
+
+
+def _same_in_another_process(spark, model, scratch, cwd=None):
     path = os.path.join(scratch, "model")
     model.save(path)
     texts = ["water for the camp", "fire", "", "Nothing about it"]
     expected = _score(model, spark, texts)
-    again = _score(MessageClassifier.load(spark, path), spark, texts)
-    assert again == expected
+    assert _score(MessageClassifier.load(spark, path), spark, texts) == expected
     code = (
         "import json, sys\n"
         "from msgsort.session import local_session\n"
@@ -80,17 +147,22 @@ def test_save_then_load_in_another_process(spark, model, scratch):
         f"rows = spark.createDataFrame(list(enumerate({texts!r})), 'id long, message string')\n"
         "out = sorted(tuple(r) for r in m.predict(rows).select('id', 'category_name', 'predicted').collect())\n"
         "print('RESULT' + json.dumps(out))\n")
-    env = dict(os.environ, PYTHONPATH=os.pathsep.join([os.getcwd(), os.environ.get("PYTHONPATH", "")]))
-    proc = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=600, env=env)
+    package = os.path.dirname(os.path.dirname(msgsort.__file__))
+    env = dict(os.environ, PYTHONPATH=os.pathsep.join([package, os.environ.get("PYTHONPATH", "")]))
+    proc = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=600, env=env, cwd=cwd)
     line = [x for x in proc.stdout.splitlines() if x.startswith("RESULT")]
     assert line, proc.stderr[-2000:]
     assert [tuple(x) for x in json.loads(line[0][6:])] == expected
 
 
-def test_ngram_model(spark, lemmas):
-    m = fit_classifier(_rows(spark), LABELS, ["the"], lemmas, SMALL, ngram_max=2)
-    assert any(" " in t for t in m.featurizer.stages[0].vocabulary)
-    assert len(_score(m, spark, ["clean water"])) == 3
+def test_save_then_load_in_another_process(spark, model, scratch):
+    _same_in_another_process(spark, model, scratch)
+
+
+def test_ngram_model(spark, analyzer):
+    m = fit_classifier(_rows(spark), LABELS, analyzer, SMALL, ngram_max=2)
+    assert any(" " in r["term"] for r in m.terms.collect())
+    assert len(_score(m, spark, ["clean water", "clean", ""])) == 9
 
 
 def test_probabilities_follow_label_order(spark, model):
@@ -102,25 +174,32 @@ def test_probabilities_follow_label_order(spark, model):
 
 
 def test_grid_agrees_with_plain_cross_validation(spark, data_root):
-    from pyspark import StorageLevel
-
-    from msgsort.operators import labels as label_ops
-    from msgsort.plans.features import Labelled
-    from msgsort.plans.training import cross_validate, search_grid
-
     lab = Labelled(spark, f"{data_root}/sf0.001")
     tiny = ForestParams(num_trees=3, max_depth=5, seed=11)
     grid = [(1, 3, 2), (1, 6, 3), (1, 6, 4), (1, 3, 4)]
-    rows = search_grid(lab, grid, folds=5, base=tiny)
+    rows = training.search_grid(lab, grid, folds=5, base=tiny)
     assert [r[:3] for r in rows] == grid
     assert all(0.0 <= r[3] <= 1.0 for r in rows)
 
     names = label_ops.label_names(lab.dictionary())
-    terms = lab.terms(lab.training().select("id", "message")).persist(StorageLevel.MEMORY_AND_DISK)
-    for i, params in ((0, tiny), (2, replace(tiny, num_trees=6, min_split=4))):
-        plain = cross_validate(lab, names, terms, params)
-        assert rows[i][3] == pytest.approx(sum(a for _, _, a in plain) / len(plain))
-    terms.unpersist()
+    with training.analyzed_rows(lab, lab.analyzer()) as analysed:
+        train = analysed.where("NOT is_test")
+        for i, params in ((0, tiny), (2, replace(tiny, num_trees=6, min_split=4))):
+            plain = training.cross_validate(train, names, lab.analyzer(), params).collect()
+            assert sum(r["held_rows"] for r in plain) == train.count()
+            assert rows[i][3] == pytest.approx(sum(r["subset_accuracy"] for r in plain) / len(plain))
+
+
+def test_readers_keep_the_old_model_when_a_new_one_fails(spark, model, scratch):
+    home = f"{scratch}/models"
+    assert last_version(spark, home) is None
+    first = training.save_model(model, home)
+    broken = spark.range(3).select(F.raise_error(F.lit("made up for the test")).alias("x"))
+    with pytest.raises(Exception):
+        training.save_model(model, home, extra=broken)
+    assert last_version(spark, home) == first
+    second = training.save_model(model, home)
+    assert last_version(spark, home) == second != first
 
 
 def _purity(weight, y, side):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from msgsort.operators import analysis
+from msgsort.operators.analyzers import TextAnalyzer
 from msgsort.operators.forest import ForestParams
 from msgsort.operators.model import fit_classifier
 from msgsort.plans.common import Cleaned
@@ -85,9 +85,8 @@ def test_request_volume_restarts_to_batch_result(spark, arriving, scratch):
 def test_classify_stream_restarts_to_batch_result(spark, arriving, scratch):
     src, folder, add = arriving
     c = Cleaned(spark, src)
-    lemmas = analysis.lemma_table(read_table(spark, src, "lexicon"), read_table(spark, src, "lemma_exceptions"))
-    small = ForestParams(num_trees=5, max_depth=6, threads=4)
-    model = fit_classifier(c.training(), ["related", "food_supply", "flooding"], [], lemmas, small)
+    small = ForestParams(num_trees=5, max_depth=6)
+    model = fit_classifier(c.training(), ["related", "food_supply", "flooding"], TextAnalyzer(), small)
     out = os.path.join(scratch, "scored")
     add(0, 2)
     classify.run_classify_stream(spark, model, folder, out, max_files=1)
