@@ -79,9 +79,10 @@ def over_earlier(df: DataFrame, order_cols: list, columns: dict[str, str], how:
     keys = [*group, "_part"]
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranged.groupBy(*keys).agg(*[total(c).alias(f"_{n}") for n, c in columns.items()])
-    starts = starts.select(*keys, *[total(f"_{n}").over(before).alias(f"_{n}") for n in columns])
+    starts = starts.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+                           *[total(f"_{n}").over(before).alias(f"_{n}") for n in columns])
     within = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     rows = ranged.select("*", *[total(c).over(within).alias(n) for n, c in columns.items()])
-    same = [rows[k].eqNullSafe(starts[k]) for k in keys]
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)]
     return rows.join(broadcast_if_small(starts.checkpoint()), same).select(
-        *[rows[c] for c in df.columns], *[join(rows[n], starts[f"_{n}"]).alias(n) for n in columns])
+        *df.columns, *[join(F.col(n), F.col(f"_{n}")).alias(n) for n in columns])

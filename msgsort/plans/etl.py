@@ -8,22 +8,24 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from msgsort.operators import clean
+from msgsort.operators import clean, labels
 from msgsort.plans.common import output_root
-from msgsort.sources.store import read_csv, refuse_overlap, write_table
+from msgsort.sources.store import last_version, publish_version, read_csv, refuse_overlap, write_table
 from msgsort.sources.tables import SCHEMAS, scan_raw_categories, scan_raw_messages, table_path
 
 
+TABLES = ("messages", "categories", "categories_labels")
+
+
 def write_clean_tables(messages: DataFrame, categories: DataFrame, out_dir: str) -> dict[str, int]:
-    """Write a new version of ``messages``, ``categories`` and ``quarantine`` below ``out_dir``.
+    """Write a new version of ``messages``, ``categories``, ``categories_labels`` and ``quarantine`` below ``out_dir``.
 
-    Every run writes a folder of its own and names it in the ``versions`` table
-    last, so readers (:func:`clean_table`) see the previous tables until all
-    new ones are whole, also when a write fails.  Older versions stay until
-    they are deleted by hand.  Rows are counted during the writes.  Returns the
-    audit counts by stage.
+    Every run writes a partition of its own to each table and publishes it last,
+    so readers see the previous tables until all new ones are whole, also when a
+    write fails.  Older versions stay until they are deleted by hand.  Rows are
+    counted during the writes.  Returns the audit counts by stage.
     """
-    version = f"version-{uuid4().hex}"
+    spark, version = messages.sparkSession, f"clean-{uuid4().hex}"
     loaded_messages, loaded_categories = Observation(), Observation()
     rows = F.count(F.lit(1)).alias("rows")
 
@@ -32,32 +34,73 @@ def write_clean_tables(messages: DataFrame, categories: DataFrame, out_dir: str)
     try:
         quarantined = write_table(
             categories.observe(loaded_categories, rows).where("_malformed").drop("_malformed"),
-            f"{out_dir}/{version}/quarantine", count=True)
+            _place(out_dir, "quarantine", version), count=True)
         written = write_table(
             clean.filter_blank_text(clean.dedup_keep_first(messages).observe(loaded_messages, rows))
-            .select("id", "message", "original", "genre"), f"{out_dir}/{version}/messages", count=True)
+            .select("id", "message", "original", "genre"), _place(out_dir, "messages", version), count=True)
         positives = write_table(
             clean.positive_labels(categories.where("NOT _malformed").drop("_malformed")),
-            f"{out_dir}/{version}/categories", count=True)
+            _place(out_dir, "categories", version), count=True)
     finally:
         categories.unpersist()
-
-    counts = {
+    joined = labels.join_messages_labels(*(spark.read.parquet(_place(out_dir, t, version)) for t in TABLES[:2]))
+    write_table(labels.label_dictionary(joined), _place(out_dir, "categories_labels", version))
+    publish_version(spark, out_dir, version)
+    return {
         "messages_loaded": int(loaded_messages.get["rows"]),
         "messages_written": written,
         "categories_loaded": int(loaded_categories.get["rows"]),
         "categories_quarantined": quarantined,
         "positive_pairs": positives,
     }
-    (messages.sparkSession.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("written_at"))
-     .write.mode("append").parquet(f"{out_dir}/versions"))
-    return counts
+
+
+def _place(out_dir: str, table: str, version: str) -> str:
+    return f"{out_dir}/{table}/version={version}"
 
 
 def clean_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Table ``name`` (``messages``, ``categories`` or ``quarantine``) of the last complete cleaning run."""
-    last = spark.read.parquet(f"{out_dir}/versions").orderBy(F.desc("written_at"), "version").first()
-    return spark.read.parquet(f"{out_dir}/{last['version']}/{name}")
+    """Table ``name`` of the last complete cleaning run."""
+    return spark.read.parquet(_place(out_dir, name, last_version(spark, out_dir)))
+
+
+def name_tables(spark: SparkSession, out_dir: str, database: str = "default") -> None:
+    """Give the clean tables below ``out_dir`` their names in SQL: ``messages``, ``categories``, ``categories_labels``.
+
+    The names are views that look up the last complete version whenever they are
+    queried, so they need no care after further cleaning runs and all change at
+    once.  They last as long as the session's catalog.
+    """
+    for name in TABLES:
+        columns = ", ".join(f"`{c}`" for c in clean_table(spark, out_dir, name).columns)
+        spark.sql(f"""
+            CREATE OR REPLACE VIEW {database}.{name} AS SELECT {columns} FROM parquet.`{out_dir}/{name}`
+            WHERE version = (SELECT max(struct(written_at, version)).version FROM parquet.`{out_dir}/versions`)""")
+
+
+# Statements over the named tables: the training pairs, and the labels with the most messages.
+STATEMENTS = {
+    "training": """
+        SELECT m.id, m.message, c.category_name FROM messages m INNER JOIN categories c ON m.id = c.id""",
+    "top": """
+        SELECT c.category_name, count(*) AS cnt_of_messages FROM messages m INNER JOIN categories c ON m.id = c.id
+        GROUP BY c.category_name ORDER BY count(*) DESC, c.category_name LIMIT 15""",
+}
+
+
+def sql_tables_job(spark: SparkSession, data_dir: str, statements: dict[str, str] = STATEMENTS) -> DataFrame:
+    """Clean the exports, name the stored tables and run SQL ``statements`` over them.
+
+    Returns all results together, each row with the name of its ``statement``.
+    """
+    out_dir = f"{output_root(spark, data_dir)}/etl"
+    run_etl(spark, data_dir, out_dir)
+    name_tables(spark, out_dir)
+    rows = None
+    for name, statement in statements.items():
+        found = spark.sql(statement).select(F.lit(name).alias("statement"), "*")
+        rows = found if rows is None else rows.unionByName(found, allowMissingColumns=True)
+    return rows
 
 
 def run_etl(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:

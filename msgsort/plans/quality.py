@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from msgsort.functions.text import is_blank
 from msgsort.operators import clean, labels
+from msgsort.operators.model import analyzed
 from msgsort.operators.util import over_earlier
 from msgsort.plans.common import Cleaned
 from msgsort.plans.features import Labelled
@@ -116,12 +117,12 @@ def strongest_terms(pairs: DataFrame, group: str, top: int = 10) -> DataFrame:
     """The ``top`` terms of every ``group`` by chi-squared statistic, among terms that it has more often than others.
 
     ``pairs`` has ``group, term`` and four row counts: ``n`` (all), ``in_group``,
-    ``with_term`` and ``both``.  Adds ``rank`` and ``score``; equal scores go in
+    ``with_term`` and ``with_both``.  Adds ``rank`` and ``score``; equal scores go in
     code-point order of the term.  The difference that decides about a pair is
     exact for counts up to 10**18.
     """
-    exact = {c: F.col(c).cast("decimal(18,0)") for c in ("n", "in_group", "with_term", "both")}
-    excess = exact["both"] * exact["n"] - exact["in_group"] * exact["with_term"]
+    exact = {c: F.col(c).cast("decimal(19,0)") for c in ("n", "in_group", "with_term", "with_both")}
+    excess = exact["with_both"] * exact["n"] - exact["in_group"] * exact["with_term"]
     n, g, t, e = F.col("n").cast("double"), F.col("in_group"), F.col("with_term"), F.col("excess").cast("double")
     scored = (pairs.withColumn("excess", excess).where("excess > 0")
               .withColumn("score", n * (e / g / (F.col("n") - g)) * (e / t / (F.col("n") - t))))
@@ -136,13 +137,41 @@ def label_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     summed before the shuffle.
     """
     lab = Labelled(spark, data_dir)
-    rows = lab.terms(lab.train_rows()).groupBy("id").agg(F.collect_set("term").alias("terms"))
-    sets = lab.train_rows().select("id", "labels").join(rows, "id", "left").checkpoint()
+    sets = (analyzed(lab.train_rows(), lab.analyzer(), keep=("id", "labels"))
+            .select("labels", F.array_distinct("terms").alias("terms")).checkpoint())
     carried = sets.select(F.explode("labels").alias("category_name"), "terms")
     label_rows = carried.groupBy("category_name").agg(F.count("*").alias("in_group"))
     term_rows = sets.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     both = (carried.select("category_name", F.explode("terms").alias("term"))
-            .groupBy("category_name", "term").agg(F.count("*").alias("both")))
+            .groupBy("category_name", "term").agg(F.count("*").alias("with_both")))
     pairs = both.join(term_rows, "term").join(label_rows, "category_name").withColumn("n", F.lit(sets.count()))
     return strongest_terms(pairs, "category_name").select(
-        "category_name", "rank", "term", F.col("with_term").alias("term_rows"), F.col("both").alias("both_rows"), "score")
+        "category_name", "rank", "term", F.col("with_term").alias("term_rows"), F.col("with_both").alias("both_rows"), "score")
+
+
+def surging_terms_by_day(spark: SparkSession, data_dir: str, days: int = 7, least: int = 5) -> DataFrame:
+    """The ten terms per UTC day whose use rose most against the ``days`` before.
+
+    Messages are counted per day and term first; each count then stands for its
+    own day and for the days that look back on it.
+    """
+    lab, day = Labelled(spark, data_dir), F.to_date(F.to_utc_timestamp("landed_at", F.current_timezone()))
+    messages = clean.filter_blank_text(lab.cleaned.dedup_messages()).select("message", day.alias("day"))
+    terms = (analyzed(messages, lab.analyzer(), keep=("day",)).select("day", F.array_distinct("terms").alias("terms"))
+             .checkpoint())
+    later = F.explode(F.sequence(F.lit(0), F.lit(days))).alias("after")
+    today = F.col("after") == 0
+
+    def windows(counts: DataFrame, *key: str) -> DataFrame:
+        return (counts.select(*key, "day", "rows", later).withColumn("day", F.date_add("day", F.col("after")))
+                .groupBy(*key, "day").agg(F.coalesce(F.sum(F.when(today, F.col("rows"))), F.lit(0)).alias("now"),
+                                          F.sum("rows").alias("all")))
+
+    totals = windows(terms.groupBy("day").agg(F.count("*").alias("rows")))
+    used = windows(terms.select("day", F.explode("terms").alias("term")).groupBy("day", "term")
+                   .agg(F.count("*").alias("rows")), "term").where(F.col("now") >= least)
+    pairs = used.select("day", "term", F.col("now").alias("with_both"), F.col("all").alias("with_term")).join(
+        totals.select("day", F.col("now").alias("in_group"), F.col("all").alias("n")), "day")
+    return strongest_terms(pairs, "day").select(
+        "day", "rank", "term", F.col("with_both").alias("day_messages"), (F.col("with_term") - F.col("with_both")).alias("week_messages"),
+        "score")

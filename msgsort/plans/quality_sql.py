@@ -1,6 +1,7 @@
 """Expected-result SQL (DuckDB dialect) of the export and label quality reports."""
 
 from msgsort.plans.cleaning_sql import with_clean
+from msgsort.plans.features_sql import with_features
 
 LABEL_COOCCURRENCE_SQL = with_clean("""
 , carried AS (SELECT id, unnest(labels) AS label FROM training),
@@ -58,3 +59,44 @@ cells AS (
 SELECT *, positives / messages AS share,
        sum(positives) OVER (PARTITION BY category_name) / sum(messages) OVER (PARTITION BY category_name) AS overall_share
 FROM cells""")
+
+LATE_LANDING_PROFILE_SQL = """
+SELECT CAST(landed_at AS DATE) AS day, count(*) AS messages, count_if(latest > landed_at) AS late_messages,
+       greatest(coalesce(max(epoch_us(latest) - epoch_us(landed_at)), 0), 0) / 1e6 AS max_lag_seconds
+FROM (SELECT landed_at, max(landed_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+      FROM landed_messages)
+GROUP BY ALL"""
+
+LABEL_KEYWORDS_SQL = with_features("""
+, row_terms AS (SELECT DISTINCT id, term FROM train_terms WHERE id IN (SELECT id FROM train_rows)),
+carried AS (SELECT id, unnest(labels) AS category_name FROM train_rows),
+pair_counts AS (
+  SELECT category_name, term, count(*)::HUGEINT AS b, any_value(l)::HUGEINT AS l, any_value(df)::HUGEINT AS t,
+         (SELECT count(*) FROM train_rows)::HUGEINT AS n
+  FROM carried JOIN row_terms USING (id) JOIN vocab USING (term)
+  JOIN (SELECT category_name, count(*) AS l FROM carried GROUP BY ALL) USING (category_name) GROUP BY ALL),
+scored AS (
+  SELECT *, n * ((b * n - l * t)::DOUBLE / l / (n - l)) * ((b * n - l * t)::DOUBLE / t / (n - t)) AS score
+  FROM pair_counts WHERE b * n > l * t)
+SELECT category_name, CAST(row_number() OVER (PARTITION BY category_name ORDER BY score DESC, term) AS INTEGER) AS rank,
+       term, CAST(t AS BIGINT) AS term_rows, CAST(b AS BIGINT) AS both_rows, score
+FROM scored QUALIFY rank <= 10""")
+
+SURGING_TERMS_BY_DAY_SQL = with_features("""
+, dated AS (
+  SELECT m.id, CAST(d.landed_at AS DATE) AS day
+  FROM clean_messages m JOIN dedup_messages d ON m.id IS NOT DISTINCT FROM d.id),
+uses AS (SELECT DISTINCT day, d.id, term FROM dated d JOIN train_terms t ON d.id IS NOT DISTINCT FROM t.id),
+days AS (SELECT day, count(*) AS n FROM dated GROUP BY day),
+used AS (SELECT day, term, count(*) AS n FROM uses GROUP BY ALL),
+pair_counts AS (
+  SELECT u.day, u.term, u.n::HUGEINT AS a, d.n::HUGEINT AS d,
+         coalesce((SELECT sum(n) FROM days p WHERE p.day BETWEEN u.day - 7 AND u.day - 1), 0)::HUGEINT AS p,
+         coalesce((SELECT sum(n) FROM used b WHERE b.term = u.term AND b.day BETWEEN u.day - 7 AND u.day - 1), 0)::HUGEINT AS b
+  FROM used u JOIN days d USING (day) WHERE u.n >= 5),
+scored AS (
+  SELECT *, (d + p) * ((a * p - b * d)::DOUBLE / d / p) * ((a * p - b * d)::DOUBLE / (a + b) / (d + p - a - b)) AS score
+  FROM pair_counts WHERE a * p > b * d)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY score DESC, term) AS INTEGER) AS rank, term,
+       CAST(a AS BIGINT) AS day_messages, CAST(b AS BIGINT) AS week_messages, score
+FROM scored QUALIFY rank <= 10""")

@@ -86,6 +86,14 @@ def save_model(model: MessageClassifier, home: str, **tables: DataFrame) -> str:
     return version
 
 
+def train_model(lab: Labelled, home: str, params: ForestParams = LIVE, **tables: DataFrame) -> str:
+    """Fit the model on all training rows and publish it with its label dictionary; returns its version."""
+    analyzer, dictionary = lab.analyzer(), lab.dictionary().checkpoint()
+    with analyzed_rows(lab, analyzer) as rows:
+        model = fit_classifier(rows.where("NOT is_test"), labels.label_names(dictionary), analyzer, params)
+        return save_model(model, home, categories_labels=dictionary, **tables)
+
+
 def ensure_trained(spark: SparkSession, data_dir: str, params: ForestParams = LIVE, again: bool = False) -> str:
     """The folder of the published model of ``data_dir``, fitting it first when there is none.
 
@@ -94,13 +102,7 @@ def ensure_trained(spark: SparkSession, data_dir: str, params: ForestParams = LI
     """
     home = model_dir(spark, data_dir)
     version = None if again else last_version(spark, home)
-    if version is None:
-        lab = Labelled(spark, data_dir)
-        analyzer, dictionary = lab.analyzer(), lab.dictionary().checkpoint()
-        with analyzed_rows(lab, analyzer) as rows:
-            model = fit_classifier(rows.where("NOT is_test"), labels.label_names(dictionary), analyzer, params)
-            version = save_model(model, home, categories_labels=dictionary)
-    return f"{home}/{version}"
+    return f"{home}/{version or train_model(Labelled(spark, data_dir), home, params)}"
 
 
 def ensure_validated(spark: SparkSession, data_dir: str, params: ForestParams = LIVE, again: bool = False) -> DataFrame:

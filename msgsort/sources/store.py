@@ -55,7 +55,7 @@ def publish_version(spark: SparkSession, out_dir: str, version: str) -> None:
 def last_version(spark: SparkSession, out_dir: str) -> str | None:
     """The version of ``out_dir`` that was published last, or None."""
     try:
-        row = spark.read.parquet(f"{out_dir}/versions").orderBy(F.desc("written_at"), "version").first()
+        row = spark.read.parquet(f"{out_dir}/versions").orderBy(F.desc("written_at"), F.desc("version")).first()
     except AnalysisException:  # nothing published yet
         return None
     return row["version"] if row else None

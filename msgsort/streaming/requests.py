@@ -44,8 +44,9 @@ def new_requests(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
 
 
 def hourly_partials(batch: DataFrame) -> DataFrame:
-    """Distinct requests of one micro-batch per hour and channel."""
-    return (batch.groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "channel")
+    """Distinct requests of one micro-batch per UTC hour and channel, whatever the session's time zone."""
+    seconds = F.unix_seconds("received_at")
+    return (batch.groupBy(F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("window_start"), "channel")
             .agg(F.count(F.lit(1)).alias("requests")))
 
 

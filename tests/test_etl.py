@@ -25,6 +25,24 @@ def test_tables_survive_second_runs_and_failures(spark, data_root, scratch):
         assert not problem, problem
 
 
+def test_names_follow_the_last_complete_version(spark, data_root, scratch):
+    data, out = f"{data_root}/odd", f"{scratch}/clean"
+    etl.run_etl(spark, data, out)
+    etl.name_tables(spark, out)
+    training, top = (rows_of_spark(spark.sql(s)) for s in etl.STATEMENTS.values())
+    assert not diff([(r[0], r[1], r[2]) for r in training], rows_of_sql(duck(data), cleaning_sql.JOIN_MESSAGES_LABELS_SQL))
+    assert not diff(top, sorted((r[1:] for r in rows_of_sql(duck(data), cleaning_sql.TOP_CATEGORIES_SQL)), key=repr))
+
+    fewer = scan_raw_messages(spark, data).where("seq % 2 = 0")
+    broken = fewer.withColumn("genre", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        etl.write_clean_tables(broken, scan_raw_categories(spark, data), out)
+    assert rows_of_spark(spark.sql(etl.STATEMENTS["top"])) == top
+    etl.write_clean_tables(fewer, scan_raw_categories(spark, data), out)
+    assert 0 < spark.sql(etl.STATEMENTS["training"]).count() < len(training)
+    assert spark.table("categories_labels").columns == ["category_name", "id"]
+
+
 def test_csv_exports(spark, scratch):
     # Made-up exports: the second file repeats an id of the first.
     for name, text in {

@@ -62,6 +62,9 @@ CASES = [
     (quality.redelivery_conflicts, quality_sql.REDELIVERY_CONFLICTS_SQL),
     (quality.reconcile_exports_job, quality_sql.RECONCILE_EXPORTS_JOB_SQL),
     (quality.label_drift_by_week, quality_sql.LABEL_DRIFT_BY_WEEK_SQL),
+    (quality.late_landing_profile, quality_sql.LATE_LANDING_PROFILE_SQL),
+    (quality.label_keywords, quality_sql.LABEL_KEYWORDS_SQL),
+    (quality.surging_terms_by_day, quality_sql.SURGING_TERMS_BY_DAY_SQL),
     (requests.request_volume_by_hour, streams_sql.REQUEST_VOLUME_BY_HOUR_SQL),
     (landed.incremental_etl_stream, streams_sql.INCREMENTAL_ETL_STREAM_SQL),
     (landed.overview_stream, streams_sql.OVERVIEW_STREAM_SQL),

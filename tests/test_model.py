@@ -91,7 +91,7 @@ def test_more_terms_than_fit_a_lookup_give_the_same_scores(spark, analyzer):
     rows = _rows(spark, 400).withColumn("message", F.concat("message", F.lit(" odd"), F.col("id"), F.lit(" and rare"), F.col("id") * 7))
     large = fit_classifier(rows, LABELS, analyzer, SMALL, fit_rows=10, lookup_terms=20)
     assert large.terms.count() > 800 > 500 > large.terms.where("place IS NOT NULL").count()
-    small = MessageClassifier(large.labels, large.analyzer, large.terms, large.forests, {**large.settings, "lookup_terms": 1000})
+    small = MessageClassifier(large.labels, large.analyzer, large.terms, large.forests, {**large.settings, "lookup_terms": 10_000})
     assert large._lookup is None and small._lookup is not None
     texts = spark.createDataFrame([(i, t) for i, t in enumerate(["water water odd3 camp", "fire rare7 houses", "", None, "new"])],
                                   "id long, message string")
