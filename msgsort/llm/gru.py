@@ -48,30 +48,53 @@ def step(m: dict, h: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, tuple]:
     return new + keep * (h - new), (h, x, reset, keep, new, past[:, 2 * n:])
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _log_total(x: np.ndarray) -> np.ndarray:
+    """Logarithm of every row's sum of exponentials, as a column."""
+    top = x.max()
+    total = np.exp(x - top) @ np.ones(x.shape[1], x.dtype)
+    if total.min() < 1e-30:  # some row lies far below the others
+        top = x.max(axis=1)
+        total = np.exp(x - top[:, None]).sum(axis=1)
+    return (top + np.log(total))[:, None]
+
+
+def _softmax(x: np.ndarray) -> np.ndarray:
+    return np.exp(x - _log_total(x))
+
+
+def _sums(rows: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Sum of the rows from each edge up to the next."""
+    sizes, out = np.diff(np.append(edges, len(rows))), rows[edges]
+    ones = np.ones(sizes.max(initial=0), rows.dtype)
+    for i in np.flatnonzero(sizes > 1).tolist():
+        out[i] = ones[:sizes[i]] @ rows[edges[i]:edges[i] + sizes[i]]
+    return out
 
 
-def _by_class(y: np.ndarray, classes: int) -> list[tuple[int, np.ndarray]]:
-    """Rows of each class that occurs among the words ``y``; words outside the vocabulary have none."""
-    own = np.minimum(y // CLASS_WORDS, classes)
+def _by_class(y: np.ndarray, classes: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that sorts the words ``y`` by class, and each class's part of it; words outside the vocabulary have none."""
+    own = np.minimum(y // CLASS_WORDS, classes).astype(np.int16 if classes < 2 ** 15 else np.int64)
     order = np.argsort(own, kind="stable")
-    edges = np.searchsorted(own[order], np.arange(classes + 1))
-    return [(c, order[edges[c]:edges[c + 1]]) for c in range(classes) if edges[c] < edges[c + 1]]
+    edges = np.searchsorted(own[order], np.arange(classes + 1)).tolist()
+    return order[:edges[-1]], [(c, slice(edges[c], edges[c + 1])) for c in range(classes) if edges[c] < edges[c + 1]]
 
 
 def log_chance(m: dict, h: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Natural log probability of word ``y`` after each state; large numbers mean any word outside."""
     classes = len(m["word"])
     rows = np.arange(len(y))
-    out = _log_softmax(h @ m["class"] + m["class_bias"])[rows, np.minimum(y // CLASS_WORDS, classes)].astype(float)
-    for c, at in _by_class(y, classes):
-        out[at] += _log_softmax(h[at] @ m["word"][c] + m["word_bias"][c])[np.arange(len(at)), y[at] % CLASS_WORDS]
+    scores = h @ m["class"] + m["class_bias"]
+    out = (scores[rows, np.minimum(y // CLASS_WORDS, classes)] - _log_total(scores)[:, 0]).astype(float)
+    order, parts = _by_class(y, classes)
+    h, place, within = h[order], y[order] % CLASS_WORDS, np.zeros(len(order))
+    for c, at in parts:
+        scores = h[at] @ m["word"][c] + m["word_bias"][c]
+        within[at] = scores[np.arange(len(scores)), place[at]] - _log_total(scores)[:, 0]
+    out[order] += within
     return out
 
 
-def train(m: dict, x: np.ndarray, y: np.ndarray, starts: np.ndarray, lanes: int = 128, rate: float = 0.08,
+def train(m: dict, x: np.ndarray, y: np.ndarray, starts: np.ndarray, lanes: int = 512, rate: float = 0.08,
           seen: dict | None = None) -> dict:
     """One pass over a word stream by truncated backpropagation with adaptive steps.
 
@@ -104,19 +127,23 @@ def train(m: dict, x: np.ndarray, y: np.ndarray, starts: np.ndarray, lanes: int
             held.append(kept)
         steps, size = len(states), len(states) * lanes
         flat, target = np.concatenate(states), y[begin:begin + steps].ravel()
-        miss = np.exp(_log_softmax(flat @ m["class"] + m["class_bias"]))
+        miss = _softmax(flat @ m["class"] + m["class_bias"])
         miss[np.arange(size), np.minimum(target // CLASS_WORDS, classes)] -= 1
         miss /= lanes
         back = miss @ m["class"].T
         move("class", flat.T @ miss)
         move("class_bias", miss.sum(axis=0))
-        for c, at in _by_class(target, classes):
-            miss = np.exp(_log_softmax(flat[at] @ m["word"][c] + m["word_bias"][c]))
-            miss[np.arange(len(at)), target[at] % CLASS_WORDS] -= 1
+        order, parts = _by_class(target, classes)
+        own, place = flat[order], target[order] % CLASS_WORDS
+        slopes = np.empty_like(own)
+        for c, at in parts:
+            miss = _softmax(own[at] @ m["word"][c] + m["word_bias"][c])
+            miss[np.arange(len(miss)), place[at]] -= 1
             miss /= lanes
-            back[at] += miss @ m["word"][c].T
-            move("word", flat[at].T @ miss, c)
+            slopes[at] = miss @ m["word"][c].T
+            move("word", own[at].T @ miss, c)
             move("word_bias", miss.sum(axis=0), c)
+        back[order] += slopes
         back = back.reshape(steps, lanes, n)
         later = np.zeros((lanes, n), np.float32)
         inputs, state, gate = [], np.zeros_like(m["state"]), np.zeros_like(m["gate"])
@@ -137,7 +164,7 @@ def train(m: dict, x: np.ndarray, y: np.ndarray, starts: np.ndarray, lanes: int
         words, place = np.unique(np.concatenate([held[t][1] for t in range(steps - 1, -1, -1)]), return_inverse=True)
         order = np.argsort(place, kind="stable")
         edges = np.searchsorted(place[order], np.arange(len(words)))
-        move("input", np.clip(np.add.reduceat(np.concatenate(inputs)[order], edges, axis=0), -5, 5), words)
+        move("input", np.clip(_sums(np.concatenate(inputs)[order], edges), -5, 5), words)
     return train(m, *left, lanes=1, rate=rate, seen=seen) if len(left[0]) else m
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from msgsort.llm import gru
 from msgsort.session import work_dir
 
 VOCABULARY = 4095  # and the end of a text
-# Counts of this many words travel with each task; those of rarer words are joined.
+# Counts of at most so many words travel with each task; those of rarer words are joined.
 FREQUENT = 100_000
 ENDINGS = 1024  # inputs for words outside the vocabulary, by their last letters
 ROUNDS = 2
@@ -58,6 +59,19 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int = FREQUENT) -> DataFrame:
+    """The most frequent of ``word, n``, at most ``most``.
+
+    Words go in by steps of about one per cent in ``n``, whole steps only, so a
+    short histogram decides and no task sends more than its share.
+    """
+    step = F.floor(F.log2("n") * 64)
+    sizes = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect()
+    total = accumulate(r["words"] for r in sizes)
+    lowest = min((r["step"] for r, n in zip(sizes, total) if n <= most), default=2 ** 31)
+    return counts.where(step >= lowest).orderBy(F.desc("n"), "word")
+
+
 class Words(dict):
     """Numbers of the frequent words; 0 is the end of a text, the next ones the network's vocabulary.
 
@@ -169,7 +183,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ends = training.count()
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = words + ends, distinct + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = frequent_words(counts).toPandas()
     frequent = (top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), ends)
     numbered = Words(*frequent)
     mass = total + 0.5 * (distinct + 1)
