@@ -2,9 +2,9 @@
 
 Lines are sorted into a tree of fixed depth: first by their number of words,
 then by their leading words.  Lines in one leaf line up word by word, so they
-are cut into equally placed fields.  Fields that recur in the leaf are the
-template's constant part; one that differs is its variable part.  A line too
-short for that is its own template.
+are cut into equally placed fields.  Leaving one field out in turn gives a
+line's templates, with that field as the variable part.  A line too short for
+that is its own template.
 """
 
 from __future__ import annotations
@@ -43,23 +43,18 @@ def repeated_lines(docs: DataFrame, leading: int = 3, fields: int = 4,
              .select("doc", "row", "line_no", words.alias("words"))
              .withColumn("n", F.size("words")))
     cut = [F.floor(F.col("n") * i / fields).cast("int") for i in range(fields + 1)]
-    keys = F.array(*[F.struct(F.lit(i).alias("field"), F.xxhash64(
-        "n", F.slice("words", 1, leading), F.lit(i), F.slice("words", cut[i] + 1, cut[i + 1] - cut[i])).alias("key"))
-        for i in range(fields)])
-    whole = F.array(F.struct(F.lit(0).alias("field"), F.xxhash64("n", "words").alias("key")))
-    keys = F.when(F.col("n") < fields, whole).otherwise(keys)
-    parts = lines.select("doc", "row", "line_no", "n", F.explode(keys).alias("k")).select(
-        "doc", F.when(F.col("n") >= 2 * fields, fields - 1).when(F.col("n") >= fields, fields).otherwise(1).alias("needed"),
-        "row", "line_no", "k.field", "k.key")
-    table = f"{work_dir(docs.sparkSession)}/line-fields-{uuid4().hex}"
-    parts.write.parquet(table)  # read twice, and much smaller than the texts
-    parts = docs.sparkSession.read.parquet(table)
-    known = (parts.groupBy("key").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+    parts = [F.xxhash64(F.slice("words", cut[i] + 1, cut[i + 1] - cut[i])).alias(f"part_{i}") for i in range(fields)]
+    lines = lines.select("doc", "row", "line_no", "n", F.slice("words", 1, leading).alias("leading"), *parts)
+    places = [f"part_{i}" for i in range(fields)]
+    varied = F.array(*[F.xxhash64("n", "leading", F.lit(i), *places[:i], *places[i + 1:]) for i in range(fields)])
+    keys = F.when(F.col("n") < 2 * fields, F.array(F.xxhash64("n", "leading", *places))).otherwise(varied)
+    table = f"{work_dir(docs.sparkSession)}/line-templates-{uuid4().hex}"
+    # Read twice, and much smaller than the texts.
+    lines.select("doc", "row", "line_no", F.explode(keys).alias("key")).write.parquet(table)
+    templates = docs.sparkSession.read.parquet(table)
+    known = (templates.groupBy("key").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
              .where("first_doc < last_doc").select("key", "first_doc"))
-    return (parts.join(known, "key").where("doc > first_doc")
-            .groupBy("doc", "row", "line_no", "needed")
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("field"))).alias("constant"))
-            .where(F.bit_count("constant") >= F.col("needed")).select("doc", "row", "line_no"))
+    return templates.join(known, "key").where("doc > first_doc").select("doc", "row", "line_no").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -70,6 +65,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     from the corpus.  All columns and rows stay; a text whose lines all went is
     empty, and a null text stays null.  Rows that share an id are one document:
     none of them is earlier than another, but each loses only its own lines.
+    ``count_col`` replaces a column of that name.
     """
     gone = (repeated_lines(docs, id_col=id_col, text_col=text_col, **template)
             .groupBy("doc", "row").agg(F.collect_set("line_no").alias("_gone")))
@@ -80,5 +76,5 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
            .withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split(text_col, "\n"))))
     text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     return out.select(*[F.when(lines.isNull(), docs[c]).otherwise(text).alias(c) if c == text_col else docs[c]
-                        for c in docs.columns],
+                        for c in docs.columns if c != count_col],
                       F.coalesce(F.size("_gone"), F.lit(0)).alias(count_col))

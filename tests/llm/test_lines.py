@@ -7,28 +7,40 @@ from msgsort.llm.lines import drop_repeated_lines
 
 
 def plain(rows, leading=3, fields=4):
+    """Compares every line with every single earlier line."""
     def parts(line):
         words = re.sub(r"\s+", " ", re.sub(r"\d+", "0", line.lower())).strip(" ").split(" ")
         n = len(words)
         cut = [n * i // fields for i in range(fields + 1)]
-        return n, [(n, tuple(words[:leading]), i, tuple(words[cut[i]:cut[i + 1]])) for i in range(fields)]
+        return (n, tuple(words[:leading])), [words[cut[i]:cut[i + 1]] for i in range(fields)]
 
     first = {}
     for i, t in rows:
         for line in (t or "").split("\n"):
-            for key in parts(line)[1]:
-                first[key] = min(first.get(key, i), i)
+            leaf, own = parts(line)
+            first.setdefault(leaf, {}).setdefault(tuple(map(tuple, own)), []).append(i)
+    first = {leaf: [(own, min(ids)) for own, ids in lines.items()] for leaf, lines in first.items()}
     out = []
     for i, t in rows:
         kept, lines = [], (t or "").split("\n")
         for line in lines:
-            n, keys = parts(line)
-            if not line.strip() or sum(first[k] < i for k in keys) < (fields - 1 if n >= 2 * fields else fields):
+            leaf, own = parts(line)
+            needed = fields - (leaf[0] >= 2 * fields)
+            repeated = any(j < i and sum(a == tuple(b) for a, b in zip(other, own)) >= needed for other, j in first[leaf])
+            if not line.strip() or not repeated:
                 kept.append(line)
         out.append((i, None if t is None else "\n".join(kept), len(lines) - len(kept)))
     return sorted(out, key=str)
 
 
+def test_fields_of_different_lines_make_no_repeat(spark):
+    rows = [(1, "a b c x p q r s"), (2, "a b c y t u v w"), (3, "a b c x t u z z"), (4, "a b c x t u 5 5"), (5, "a b c x t u 6 7")]
+    docs = spark.createDataFrame([(*r, 9) for r in rows], "doc_id long, text string, n_dropped int")
+    out = drop_repeated_lines(docs)
+    assert out.columns == ["doc_id", "text", "n_dropped"]
+    assert {r[0]: r[1] for r in out.collect()} == {**dict(rows), 4: "", 5: ""}
+
+
 def test_equals_direct_comparison(spark):
     rng = random.Random(1)
     pool = [" ".join(rng.choice("the of And a 12 77 x y z".split()) for _ in range(rng.choice([1, 4, 6, 9, 20])))
