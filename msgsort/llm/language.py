@@ -26,7 +26,30 @@ TRIGRAM_SLOTS = 1 << 16
 # Neighbouring trigrams share letters and topics; each counts as this much independent evidence.
 TRIGRAM_WEIGHT = 0.1
 HOST_WEIGHT = 5.0  # pages that a host needs to count as much as its domain
-HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+TAG = re.compile(r"<(?:(!--)|(script|style)\b)?", re.I)
+ENDS = {"!--": re.compile("-->"), "script": re.compile(r"</script\s*>", re.I), "style": re.compile(r"</style\s*>", re.I),
+        "": re.compile(">")}
+
+
+def visible_text(html: str) -> str:
+    """A page without its tags, comments, scripts and styles, in one walk from left to right.
+
+    A comment, script or style that never ends counts as a plain tag, and a tag
+    that never ends as text.
+    """
+    out, at, missing = [], 0, set()
+    while found := TAG.search(html, at):
+        kind, end = (found[1] or found[2] or "").lower(), None
+        for name in dict.fromkeys((kind, "")):
+            if name not in missing and not (end := ENDS[name].search(html, found.end())):
+                missing.add(name)  # nor does any later one end
+            if end:
+                break
+        if "" in missing:
+            break
+        out.append(html[at:found.start()])
+        at = end.end()
+    return " ".join([*out, html[at:]])
 
 
 def _trigrams(text: str) -> np.ndarray:
@@ -75,7 +98,7 @@ def _text_evidence(pages: DataFrame, models: np.ndarray) -> DataFrame:
             at = batch.schema.get_field_index("html")
             found = []
             for html in batch.column(at).to_pylist():
-                slots, n = np.unique(_trigrams(HIDDEN.sub(" ", html or "")), return_counts=True)
+                slots, n = np.unique(_trigrams(visible_text(html or "")), return_counts=True)
                 found.append(TRIGRAM_WEIGHT * (models[:, slots] @ n))
             yield batch.set_column(at, "text", pa.array(found, pa.list_(pa.float64())))
 

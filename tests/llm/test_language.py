@@ -1,8 +1,12 @@
 """Page languages on made-up pages whose text, markup and host disagree at times."""
 
 import random
+import re
+import time
 
-from msgsort.llm.language import page_languages
+import pytest
+
+from msgsort.llm.language import page_languages, visible_text
 
 SOUNDS = {"aa": ["ba", "lo", "mi", "tu"], "bb": ["sch", "ung", "ker", "ost"], "cc": ["eau", "que", "ion", "oir"]}
 
@@ -32,3 +36,19 @@ def test_evidence_is_combined(spark):
     assert got[1]["declared"] in SOUNDS and got[900]["declared"] is None
     assert page_languages(pages.limit(0), docs).count() == 0
     assert {r["lang"] for r in page_languages(pages, docs.limit(0)).collect()} == {None}
+
+
+def test_visible_text_equals_a_pattern():
+    hidden = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+    rng = random.Random(4)
+    parts = ["<script>", "</script >", "<style x>", "</STYLE>", "<!--", "-->", "<p>", "<", ">", "word", " ", "<scripts>", "\n", "é"]
+    for _ in range(20_000):
+        html = "".join(rng.choice(parts) for _ in range(rng.randrange(12)))
+        assert visible_text(html).split() == hidden.sub(" ", html).split(), html
+
+
+@pytest.mark.parametrize("piece", ["<!--", "<script ", "<style>", "<", "<p", "<!-- >", "</script", "<script><!--"])
+def test_a_megabyte_of_open_tags_takes_no_time(piece):
+    start = time.process_time()
+    visible_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 2
