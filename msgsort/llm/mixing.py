@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from msgsort.session import work_dir
 
 BLOCKS_PER_SHARD = 256
-SHARD_WORDS = 50_000_000
+SHARD_WORDS = 50_000_000  # larger inputs get more shards, not longer ones
+LEAST_SHARDS = 16  # so many readers can always share a mixture
 MOST_REPEATS = 3
 
 
@@ -84,11 +85,13 @@ def _offsets(rows: DataFrame, group: str, order: list[str], value: str) -> DataF
 
 
 def mixture(docs: DataFrame, weights=(1, 2, 3), seed: int = 17, shard_words: int = SHARD_WORDS,
-            id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+            least_shards: int = LEAST_SHARDS, id_col: str = "doc_id", text_col: str = "text",
+            source_col: str = "source") -> DataFrame:
     """Decide how often, and into which shards, every document goes.
 
     Sources in code point order, null last, take ``weights`` in turn.  The
     mixture is as long as ``docs``; no source is used more than three times.
+    It is dealt out to shards of about ``shard_words``, at least ``least_shards``.
     Returns ``doc_id, source, size, source_size, target, shards``: one entry in
     ``shards`` for each time the document is taken.  Its words, times that
     number, add up to its source's target within half a document.
@@ -107,7 +110,7 @@ def mixture(docs: DataFrame, weights=(1, 2, 3), seed: int = 17, shard_words: int
     names = [r["source"] for r in totals]
     words = np.array([r["words"] for r in totals], float)
     target = target_words(words, np.resize(np.array(weights, float), len(words)))
-    shards = max(1, round(words.sum() / shard_words))
+    shards = max(least_shards, round(words.sum() / shard_words))
     block = max(1.0, words.sum() / (shards * BLOCKS_PER_SHARD))
     blocks = np.ceil(target / block).astype(np.int64)
 
@@ -139,14 +142,17 @@ def mixed_documents(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", sou
                     **options) -> DataFrame:
     """The mixture itself: every taken copy of a document as a row, with ``shard``.
 
-    Each shard's rows lie in one partition, in random order.  All columns of
-    ``docs`` stay; ``shard`` replaces a column of that name.
+    Rows are ordered by shard, and at random within one; a shard spans as many
+    neighbouring partitions as there are for it.  All columns of ``docs`` stay;
+    ``shard`` replaces a column of that name.
     """
     plan = mixture(docs, seed=seed, id_col=id_col, source_col=source_col, **options).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("shards").alias("_shards"))
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("shards").alias("_shards")).checkpoint()
+    shards = (plan.agg(F.max(F.array_max("_shards"))).first()[0] or 0) + 1
     rows = docs.drop("shard").join(
         plan, F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source")))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.col("shard") + F.pmod(F.xxhash64(id_col, "_turn", F.lit(seed)), F.lit(2 ** 32)) / 2 ** 32
     return (rows.select(*[rows[c] for c in docs.columns if c != "shard"], F.posexplode("_shards").alias("_turn", "shard"))
-            .repartition(parts, "shard").sortWithinPartitions("shard", F.xxhash64(id_col, "_turn", F.lit(seed)))
-            .drop("_turn"))
+            .withColumn("_place", place).repartitionById(parts, F.floor(F.col("_place") * parts / shards).cast("int"))
+            .sortWithinPartitions("_place").drop("_turn", "_place"))

@@ -5,6 +5,8 @@ from collections import Counter
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from msgsort.llm.mixing import _deal, mixed_documents, mixture, target_words
 
 
@@ -46,7 +48,32 @@ def test_taken_words_meet_targets(spark):
         assert one["source_size"] == sum(r["size"] for r in own)
         assert abs(sum(r["size"] * len(r["shards"]) for r in own) - one["target"]) <= 60
         assert all(len(r["shards"]) <= 3 for r in own)
-    assert len({s for r in rows for s in r["shards"]}) == round(total / 4000)
+    assert len({s for r in rows for s in r["shards"]}) == max(16, round(total / 4000))
+
+
+def test_taken_equals_reading_word_by_word(spark):
+    """Read each source's words in a circle up to its target; a document counts whenever its middle is read."""
+    docs = made_up_docs(spark).where("doc_id NOT IN (7, 2001)")
+    rows = mixture(docs, seed=3).withColumn("spot", F.xxhash64("doc_id", F.lit(3))).collect()
+    for name in {r["source"] for r in rows}:
+        own = sorted((r for r in rows if r["source"] == name), key=lambda r: r["spot"])
+        want, read = Counter(), 0
+        while read < own[0]["target"]:
+            for r in own:
+                if read + r["size"] / 2 < r["target"]:
+                    want[r["doc_id"]] += 1
+                read += r["size"]
+        assert {r["doc_id"]: len(r["shards"]) for r in own if r["size"]} == {r["doc_id"]: want[r["doc_id"]] for r in own if r["size"]}
+
+
+def test_shards_have_equal_shares_of_every_large_source(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "repeat('w ', 10) AS text", "if(id % 4 = 0, 'a', 'b') AS source")
+    rows = mixture(docs, weights=(1, 1)).selectExpr("source", "explode(shards) AS shard").groupBy("source", "shard").count().collect()
+    words = Counter()
+    for r in rows:
+        words[r["shard"]] += r["count"] * 10
+        assert 0.6 < r["count"] / (20_000 / 2 / 16) < 1.4
+    assert len(words) == 16 and max(words.values()) - min(words.values()) < 0.02 * 200_000 / 16
 
 
 def test_mixed_rows(spark):
@@ -58,4 +85,7 @@ def test_mixed_rows(spark):
     for r in out.where("doc_id != 7").collect():
         got.setdefault((r["doc_id"], r["source"]), []).append(r["shard"])
     assert {k: sorted(v) for k, v in got.items()} == {k: v for k, v in plan.items() if v and k[0] not in (7, None)}
+    places = out.select("shard", F.spark_partition_id().alias("part")).collect()
+    assert [r["shard"] for r in places] == sorted(r["shard"] for r in places)
+    assert len({r["part"] for r in places}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert mixed_documents(docs.limit(0)).count() == 0
