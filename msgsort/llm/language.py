@@ -26,6 +26,7 @@ TRIGRAM_SLOTS = 1 << 16
 # Neighbouring trigrams share letters and topics; each counts as this much independent evidence.
 TRIGRAM_WEIGHT = 0.1
 HOST_WEIGHT = 5.0  # pages that a host needs to count as much as its domain
+HOT_SHARE = 1000  # a host with over one in so many pages is joined in several tasks
 TAG = re.compile(r"<(?:(!--)|(script|style)\b)?", re.I)
 ENDS = {"!--": re.compile("-->"), "script": re.compile(r"</script\s*>", re.I), "style": re.compile(r"</style\s*>", re.I),
         "": re.compile(">")}
@@ -116,6 +117,21 @@ def _posterior(*logs: Column) -> Column:
     return F.transform(shifted, lambda x: x / F.aggregate(shifted, F.lit(0.0), lambda a, b: a + b))
 
 
+def _join_hosts(rows: DataFrame, hosts: DataFrame, pages: float) -> DataFrame:
+    """Join ``hosts`` to their ``pages`` rows; no task gets many more than a thousandth of all for one host.
+
+    Hosts with more than that, which are under a thousand, are repeated under
+    several numbers, and each of their pages takes one of these.
+    """
+    size = F.aggregate("host_pages", F.lit(0.0), lambda a, b: a + b)
+    hosts = hosts.withColumn("copies", F.ceil(size * HOT_SHARE / max(pages, 1.0)).cast("int")).checkpoint()
+    hot = hosts.where("copies > 1").select("host", "copies")
+    copy = F.when(F.col("copies") > 1, F.pmod(F.xxhash64("page_id", "text"), F.col("copies")).cast("int"))
+    rows = rows.join(F.broadcast(hot), "host", "left").withColumn("copy", F.coalesce(copy, F.lit(0))).drop("copies")
+    each = F.sequence(F.lit(0), F.greatest(F.col("copies"), F.lit(1)) - 1)
+    return rows.join(hosts.withColumn("copy", F.explode(each)).drop("copies"), ["host", "copy"])
+
+
 def page_languages(pages: DataFrame, docs: DataFrame, id_col: str = "page_id", url_col: str = "url",
                    html_col: str = "html") -> DataFrame:
     """The most probable language of every page.
@@ -166,7 +182,7 @@ def page_languages(pages: DataFrame, docs: DataFrame, id_col: str = "page_id", u
     nothing = F.array(*[F.lit(0.0)] * len(langs))
     names = F.lit(langs)
     best = lambda p: F.get(names, (F.array_position(p, F.array_max(p)) - 1).cast("int"))
-    return (rows.join(hosts, "host").join(trust("declared", "by_tag"), "declared", "left")
+    return (_join_hosts(rows, hosts, sum(overall)).join(trust("declared", "by_tag"), "declared", "left")
             .join(trust("suffix", "by_suffix"), "suffix", "left")
             .withColumn("p", _posterior(F.col("text"), by_host, F.coalesce("by_tag", nothing),
                                         F.when(F.col("suffix") != "", F.col("by_suffix")).otherwise(nothing)))

@@ -3,10 +3,12 @@
 import random
 import re
 import time
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from msgsort.llm.language import page_languages, visible_text
+from msgsort.llm.language import _join_hosts, page_languages, visible_text
 
 SOUNDS = {"aa": ["ba", "lo", "mi", "tu"], "bb": ["sch", "ung", "ker", "ost"], "cc": ["eau", "que", "ion", "oir"]}
 
@@ -38,6 +40,15 @@ def test_evidence_is_combined(spark):
     assert {r["lang"] for r in page_languages(pages, docs.limit(0)).collect()} == {None}
 
 
+def test_pages_of_a_hot_host_are_spread_and_kept(spark):
+    rows = spark.range(3000).selectExpr("id AS page_id", "array(id / 7) AS text", "if(id % 3 > 0, 'hot.org', concat('h', id)) AS host")
+    hosts = rows.groupBy("host").agg(F.array(F.count("*").cast("double")).alias("host_pages"))
+    got = _join_hosts(rows, hosts, 3000.0).collect()
+    assert sorted(r["page_id"] for r in got) == list(range(3000))
+    sizes = Counter((r["host"], r["copy"]) for r in got)
+    assert max(sizes.values()) < 20 and {r["host_pages"][0] for r in got} == {1.0, 2000.0}
+
+
 def test_visible_text_equals_a_pattern():
     hidden = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
     rng = random.Random(4)
