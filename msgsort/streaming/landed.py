@@ -1,20 +1,22 @@
 """Keeping the clean tables and the overview current while the exports arrive.
 
-Both exports are read as one stream (a union tagged by source).  Each
-micro-batch is merged as a batch job: the first row of every id in the
-batch (smallest ``seq``) is kept when no earlier batch has seen that id,
-so keep-first holds across the whole stream; later rows of known ids are
-ignored.  From the new first rows the batch derives its clean messages,
-positive labels and quarantined label rows, and the increments of the two
-overview counts: genre counts of the new messages, and label counts of the
-new joined rows (new messages with all labels so far, plus earlier messages
-with the new labels).  Summing the increments gives the overview of
-everything that has arrived.
+Both exports are read as one stream, tagged by source, and grouped by id.  The
+state store keeps the first message row and the first label row of every id, so
+keep-first holds across the whole stream, and a micro-batch touches only the ids
+that it brings: it never reads back what earlier batches wrote.
+
+Ids with a first row in this batch are passed on with both rows.  From these the
+batch derives its clean messages, positive labels and quarantined label rows, and
+the increments of the two overview counts: genre counts of the new messages, and
+label counts of the ids whose message and labels are now both there.  Summing the
+increments gives the overview of everything that has arrived.
+
+Files have to arrive in delivery order: a row with a smaller ``seq`` than its id's
+first row would count as new.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +25,7 @@ from msgsort.operators import clean, summary
 from msgsort.plans.common import output_root
 from msgsort.plans.overview import overview_rows
 from msgsort.sources.tables import SCHEMAS, map_missing_markers, table_path
-from msgsort.streaming.sinks import STATE_VERSION, read_batches, run_to_end, stream_reader, write_batch
+from msgsort.streaming.sinks import STATE_VERSION, disk_state, read_batches, run_to_end, stream_reader, write_batch
 
 MESSAGE_ROWS = SCHEMAS["landed_messages"]
 CATEGORY_ROWS = SCHEMAS["landed_categories"]
@@ -51,56 +53,51 @@ def landed_stream(spark: SparkSession, data_dir: str, max_files: int | None = No
     return m.unionByName(c)
 
 
-def _new_first_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """First row per id of this batch, for ids that no earlier batch has seen (NULL is one id)."""
-    first = clean.dedup_keep_first(rows)
-    return first.join(seen, first["id"].eqNullSafe(seen["id"]), "left_anti")
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
-    """Merge one micro-batch of landed rows into the tables below ``out``."""
-    batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        msgs = batch.where(F.col("source") == "m").select(
-            "seq", "id", map_missing_markers("message").alias("message"),
-            map_missing_markers("original").alias("original"), map_missing_markers("genre").alias("genre"),
-            "landed_at")
-        seen_m = read_batches(spark, f"{out}/message_first", MESSAGE_ROWS, batch_id).select("id")
-        new_m = _new_first_rows(msgs, seen_m)
-        write_batch(new_m, f"{out}/message_first", batch_id)
-        # Later steps read the written rows back instead of recomputing the anti-join.
-        new_m = spark.read.schema(MESSAGE_ROWS).parquet(f"{out}/message_first/batch_id={batch_id}")
-        new_clean = clean.filter_blank_text(new_m).select("id", "message", "original", "genre")
-        write_batch(new_clean, f"{out}/messages", batch_id)
-
-        cats = batch.where(F.col("source") == "c").select(
-            "seq", "id", map_missing_markers("categories").alias("categories"))
-        seen_c = read_batches(spark, f"{out}/category_first", CATEGORY_ROWS, batch_id).select("id")
-        write_batch(_new_first_rows(cats, seen_c), f"{out}/category_first", batch_id)
-        new_c = spark.read.schema(CATEGORY_ROWS).parquet(f"{out}/category_first/batch_id={batch_id}")
-        write_batch(clean.malformed_label_rows(new_c), f"{out}/quarantine", batch_id)
-        write_batch(clean.positive_labels(new_c), f"{out}/categories", batch_id)
-
-        # Overview increments.
-        clean_now = spark.read.schema(CLEAN_MESSAGES).parquet(f"{out}/messages/batch_id={batch_id}")
-        pos_now = spark.read.schema(POSITIVE).parquet(f"{out}/categories/batch_id={batch_id}")
-        clean_before = read_batches(spark, f"{out}/messages", CLEAN_MESSAGES, batch_id)
-        pos_before = read_batches(spark, f"{out}/categories", POSITIVE, batch_id)
-        write_batch(summary.genre_counts(clean_now), f"{out}/genre_partials", batch_id)
-        ids = F.col("id").isNotNull()
-        joined = (clean_now.where(ids).select("id").join(pos_before.unionByName(pos_now).where(ids), "id")
-                  .unionByName(clean_before.where(ids).select("id").join(pos_now.where(ids), "id")))
-        write_batch(summary.category_counts(joined), f"{out}/label_partials", batch_id)
-    finally:
-        batch.unpersist()
+def first_rows(landed: DataFrame) -> DataFrame:
+    """The first message and label row of each id that the micro-batch touches, from the stream's state.
+
+    ``new_message`` and ``new_labels`` tell which of them this batch has
+    brought: all rows of a batch carry its time, which is the same again when
+    the batch is replayed.  NULL is one id.
+    """
+    now = F.current_timestamp()
+
+    def first(source: str, schema: T.StructType):
+        values = [map_missing_markers(f.name).alias(f.name) if f.dataType == T.StringType() else F.col(f.name)
+                  for f in schema.fields if f.name != "id"]
+        return F.min_by(F.struct(*values, F.col("batch_time")), F.when(F.col("source") == source, F.col("seq")))
+
+    return (landed.withColumn("batch_time", now).groupBy("id")
+            .agg(first("m", MESSAGE_ROWS).alias("message_row"), first("c", CATEGORY_ROWS).alias("label_row"))
+            .withColumn("new_message", F.coalesce(F.col("message_row.batch_time") == now, F.lit(False)))
+            .withColumn("new_labels", F.coalesce(F.col("label_row.batch_time") == now, F.lit(False))))
+
+
+def merge_batch(spark: SparkSession, touched: DataFrame, batch_id: int, out: str) -> None:
+    """Merge the ids with new first rows into the tables below ``out``."""
+    # Written once and read back, since every further use of the batch would update the state again.
+    write_batch(touched.where("new_message OR new_labels"), f"{out}/first_rows", batch_id)
+    rows = spark.read.schema(touched.schema).parquet(f"{out}/first_rows/batch_id={batch_id}")
+    messages = clean.filter_blank_text(rows.where("message_row IS NOT NULL").select("id", "message_row.*", "new_message", "label_row"))
+    new_clean = messages.where("new_message").select("id", "message", "original", "genre")
+    new_labels = rows.where("new_labels").select("label_row.seq", "id", "label_row.categories")
+    write_batch(new_clean, f"{out}/messages", batch_id)
+    write_batch(clean.malformed_label_rows(new_labels), f"{out}/quarantine", batch_id)
+    write_batch(clean.positive_labels(new_labels), f"{out}/categories", batch_id)
+
+    # Every row here has just got its message or its labels; with both, it joins now and never again.
+    joined = messages.where("id IS NOT NULL AND label_row IS NOT NULL").select("label_row.seq", "id", "label_row.categories")
+    write_batch(summary.genre_counts(new_clean), f"{out}/genre_partials", batch_id)
+    write_batch(summary.category_counts(clean.positive_labels(joined)), f"{out}/label_partials", batch_id)
 
 
 def run_landed_stream(spark: SparkSession, data_dir: str, out: str, max_files: int | None = None) -> None:
     """Process every landed row available now into the tables below ``out``."""
-    writer = (landed_stream(spark, data_dir, max_files).writeStream
+    writer = (first_rows(landed_stream(spark, data_dir, max_files)).writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: merge_batch(spark, batch, batch_id, out))
               .option("checkpointLocation", f"{out}/checkpoint"))
-    run_to_end(writer)
+    with disk_state(spark):
+        run_to_end(writer)
 
 
 def stream_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 # Part of every stream's folder name; bumped when the layout of what a stream
 # writes changes, so that a restarted job never resumes from older files.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -35,6 +38,25 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType,
     return df.drop("batch_id")
 
 
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state on disk and save only what a batch changes, not all of it."""
+    wanted = {"spark.sql.streaming.stateStore.providerClass":
+              "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+              "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_to_end(writer) -> None:
     """Start a stream that processes everything available, then wait for it to stop."""
     query = writer.trigger(availableNow=True).start()

@@ -52,14 +52,20 @@ def arriving(data_root, scratch):
     return src, folder, add
 
 
-def test_landed_stream_restarts_to_batch_result(spark, arriving, scratch):
+def test_landed_stream_restarts_to_batch_result(spark, arriving, scratch, monkeypatch):
     src, folder, add = arriving
     out = os.path.join(scratch, "landed")
-    add(0, 2)
-    landed.run_landed_stream(spark, folder, out, max_files=1)
-    add(2, 4)
-    landed.run_landed_stream(spark, folder, out, max_files=1)
-    landed.run_landed_stream(spark, folder, out, max_files=1)
+
+    def refuse(*args, **options):
+        raise AssertionError("a batch reads what earlier batches wrote")
+
+    with monkeypatch.context() as during:
+        during.setattr(landed, "read_batches", refuse)
+        add(0, 2)
+        landed.run_landed_stream(spark, folder, out, max_files=1)
+        add(2, 4)
+        landed.run_landed_stream(spark, folder, out, max_files=1)
+        landed.run_landed_stream(spark, folder, out, max_files=1)
     tables = landed.stream_tables(spark, out)
     batch = Cleaned(spark, src)
     assert not diff(rows_of_spark(tables["categories"]), rows_of_spark(batch.positive()))
@@ -68,6 +74,29 @@ def test_landed_stream_restarts_to_batch_result(spark, arriving, scratch):
     assert not diff(rows_of_spark(landed.stream_overview(spark, out)), rows_of_spark(overview_job(spark, src)))
 
 
+def test_labels_and_messages_join_whichever_comes_first(spark, scratch):
+    """Made-up rows: labels before their message, later rows of known ids, a blank message, null and placeholder ids."""
+    folder, out = f"{scratch}/data", f"{scratch}/out"
+    kinds = {"landed_messages": landed.MESSAGE_ROWS, "landed_categories": landed.CATEGORY_ROWS}
+    batches = [
+        {"landed_messages": [(1, 1, "one", None, "news", None), (2, None, "none", None, "news", None), (3, 5, " ", None, "news", None)],
+         "landed_categories": [(1, 2, "fire-1;water-0"), (2, None, "fire-1"), (3, 5, "fire-1")]},
+        {"landed_messages": [(4, 2, "two", None, "direct", None), (5, 1, "again", None, "direct", None), (6, 5, "five", None, "direct", None)],
+         "landed_categories": [(4, 1, "water-1"), (5, 2, "water-1"), (6, 7, "broken")]},
+        {"landed_messages": [(7, 2, "two again", None, "news", None)], "landed_categories": [(7, 1, "fire-1")]},
+    ]
+    for batch in batches:
+        for name, rows in batch.items():
+            spark.createDataFrame(rows, kinds[name]).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        landed.run_landed_stream(spark, folder, out)
+    tables = landed.stream_tables(spark, out)
+    assert sorted((r["id"] or 0, r["message"]) for r in tables["messages"].collect()) == [(0, "none"), (1, "one"), (2, "two")]
+    assert sorted((r["id"] or 0, r[1]) for r in tables["categories"].collect()) == [(0, "fire"), (1, "water"), (2, "fire"), (5, "fire")]
+    assert [r["id"] for r in tables["quarantine"].collect()] == [7]
+    assert sorted((r["name"], r["count"]) for r in landed.stream_overview(spark, out).collect()) == [
+        ("direct", 1), ("fire", 1), ("news", 2), ("water", 1)]
+
+
 def test_request_volume_restarts_to_batch_result(spark, arriving, scratch):
     src, folder, add = arriving
     out = os.path.join(scratch, "volume")
