@@ -1,8 +1,9 @@
 """A gated recurrent next-word model in numpy, with class-factored outputs.
 
 Words are numbered by frequency.  The output distribution is the product of a
-softmax over classes of neighbouring numbers and one over the words of a class,
-so a prediction costs two short sums in place of one over the vocabulary.  The
+softmax over classes of neighbouring numbers and one over the words of a class.
+There are about as many classes as words in each, so a prediction costs two sums
+of about the vocabulary's square root in place of one over all of it.  The
 last class has no words of its own: it stands for every word outside the
 vocabulary.  Biases start at the words' frequencies, so an untrained model
 predicts like word counts.
@@ -10,26 +11,30 @@ predicts like word counts.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
-CLASS_WORDS = 64
 WINDOW = 20  # steps that gradients flow back
+LANE_WORDS = 1000  # words that one lane reads in turn: 50 windows, so a stream of any length gives as many updates
+SHORT_RUN = 8
 
 
 def new_model(frequencies: np.ndarray, rest: float, inputs: int, hidden: int = 32) -> dict[str, np.ndarray]:
     """A model for words with these frequencies; ``rest`` is that of all others together."""
     rng = np.random.Generator(np.random.PCG64(11))
-    classes = -(-len(frequencies) // CLASS_WORDS)
-    table = np.full(classes * CLASS_WORDS, 1e-9)
+    size = math.ceil(len(frequencies) ** 0.5)
+    classes = -(-len(frequencies) // size)
+    table = np.full(classes * size, 1e-9)
     table[:len(frequencies)] = frequencies
-    table = table.reshape(classes, CLASS_WORDS)
+    table = table.reshape(classes, size)
     normal = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
     return {
         "input": normal(inputs, 3 * hidden), "state": normal(hidden, 3 * hidden),
         "gate": np.zeros(3 * hidden, np.float32),
         "class": np.zeros((hidden, classes + 1), np.float32),
         "class_bias": np.log(np.append(table.sum(axis=1), max(rest, 1e-9))).astype(np.float32),
-        "word": np.zeros((classes, hidden, CLASS_WORDS), np.float32),
+        "word": np.zeros((classes, hidden, size), np.float32),
         "word_bias": np.log(np.maximum(table, 1e-12)).astype(np.float32),
     }
 
@@ -63,17 +68,20 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _sums(rows: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Sum of the rows from each edge up to the next."""
+    """Sum of the rows from each edge up to the next: short runs side by side, long ones each by itself."""
     sizes, out = np.diff(np.append(edges, len(rows))), rows[edges]
+    for k in range(1, SHORT_RUN):
+        more = np.flatnonzero((sizes > k) & (sizes <= SHORT_RUN))
+        out[more] += rows[edges[more] + k]
     ones = np.ones(sizes.max(initial=0), rows.dtype)
-    for i in np.flatnonzero(sizes > 1).tolist():
+    for i in np.flatnonzero(sizes > SHORT_RUN).tolist():
         out[i] = ones[:sizes[i]] @ rows[edges[i]:edges[i] + sizes[i]]
     return out
 
 
-def _by_class(y: np.ndarray, classes: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+def _by_class(y: np.ndarray, classes: int, size: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
     """An order that sorts the words ``y`` by class, and each class's part of it; words outside the vocabulary have none."""
-    own = np.minimum(y // CLASS_WORDS, classes).astype(np.int16 if classes < 2 ** 15 else np.int64)
+    own = np.minimum(y // size, classes).astype(np.int16 if classes < 2 ** 15 else np.int64)
     order = np.argsort(own, kind="stable")
     edges = np.searchsorted(own[order], np.arange(classes + 1)).tolist()
     return order[:edges[-1]], [(c, slice(edges[c], edges[c + 1])) for c in range(classes) if edges[c] < edges[c + 1]]
@@ -81,12 +89,12 @@ def _by_class(y: np.ndarray, classes: int) -> tuple[np.ndarray, list[tuple[int,
 
 def log_chance(m: dict, h: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Natural log probability of word ``y`` after each state; large numbers mean any word outside."""
-    classes = len(m["word"])
+    classes, _, size = m["word"].shape
     rows = np.arange(len(y))
     scores = h @ m["class"] + m["class_bias"]
-    out = (scores[rows, np.minimum(y // CLASS_WORDS, classes)] - _log_total(scores)[:, 0]).astype(float)
-    order, parts = _by_class(y, classes)
-    h, place, within = h[order], y[order] % CLASS_WORDS, np.zeros(len(order))
+    out = (scores[rows, np.minimum(y // size, classes)] - _log_total(scores)[:, 0]).astype(float)
+    order, parts = _by_class(y, classes, size)
+    h, place, within = h[order], y[order] % size, np.zeros(len(order))
     for c, at in parts:
         scores = h[at] @ m["word"][c] + m["word_bias"][c]
         within[at] = scores[np.arange(len(scores)), place[at]] - _log_total(scores)[:, 0]
@@ -94,25 +102,29 @@ def log_chance(m: dict, h: np.ndarray, y: np.ndarray) -> np.ndarray:
     return out
 
 
-def train(m: dict, x: np.ndarray, y: np.ndarray, starts: np.ndarray, lanes: int = 512, rate: float = 0.08,
-          seen: dict | None = None) -> dict:
+def train(m: dict, x: np.ndarray, y: np.ndarray, starts: np.ndarray, lanes: int | None = None, rate: float = 0.08,
+          seen: dict | None = None, per: int | None = None) -> dict:
     """One pass over a word stream by truncated backpropagation with adaptive steps.
 
     ``starts`` marks where documents begin.  The stream is read in parallel
-    lanes; states are carried from window to window and cleared at starts.
-    What lanes of equal length leave over is read last, in one lane.  ``seen``
-    keeps the step sizes when the stream comes in several calls.
+    lanes of ``LANE_WORDS``, or in as many as ``lanes`` says; states are carried from window to window and cleared at starts.
+    What lanes of equal length leave over is read last, in one lane, and weighs
+    no more than in its own.  ``seen`` keeps the step sizes when the stream comes
+    in several calls; slopes are divided by ``per``, the number of lanes by default.
     """
     m = {k: v.copy() for k, v in m.items()}
     seen = {} if seen is None else seen
     for k, v in m.items():
-        seen.setdefault(k, np.full(v.shape, 1e-3, np.float32))
-    lanes = max(1, min(lanes, len(x) // WINDOW))
+        # Weights that every word uses start with smaller steps, or the first ones overshoot.
+        seen.setdefault(k, np.full(v.shape, 0.1 if k in ("state", "gate") else 1e-3, np.float32))
+    lanes = lanes or max(1, round(len(x) / LANE_WORDS))
+    per = per or lanes
     length = len(x) // lanes
     left = [a[lanes * length:] for a in (x, y, starts)]
     x, y, starts = (a[:lanes * length].reshape(lanes, length).T for a in (x, y, starts))
-    n, classes = m["state"].shape[0], len(m["word"])
+    classes, n, words = m["word"].shape
     h = np.zeros((lanes, n), np.float32)
+    by_input, by_state = np.empty((2, WINDOW, lanes, 3 * n), np.float32)  # slopes of the gates
 
     def move(name: str, slope: np.ndarray, at=slice(None)) -> None:
         seen[name][at] += slope * slope
@@ -125,47 +137,47 @@ def train(m: dict, x: np.ndarray, y: np.ndarray, starts: np.ndarray, lanes: int
             h, kept = step(m, h, x[t])
             states.append(h)
             held.append(kept)
-        steps, size = len(states), len(states) * lanes
+        steps, read = len(states), len(states) * lanes
         flat, target = np.concatenate(states), y[begin:begin + steps].ravel()
         miss = _softmax(flat @ m["class"] + m["class_bias"])
-        miss[np.arange(size), np.minimum(target // CLASS_WORDS, classes)] -= 1
-        miss /= lanes
+        miss[np.arange(read), np.minimum(target // words, classes)] -= 1
+        miss /= per
         back = miss @ m["class"].T
         move("class", flat.T @ miss)
         move("class_bias", miss.sum(axis=0))
-        order, parts = _by_class(target, classes)
-        own, place = flat[order], target[order] % CLASS_WORDS
+        order, parts = _by_class(target, classes, words)
+        own, place = flat[order], target[order] % words
         slopes = np.empty_like(own)
         for c, at in parts:
             miss = _softmax(own[at] @ m["word"][c] + m["word_bias"][c])
             miss[np.arange(len(miss)), place[at]] -= 1
-            miss /= lanes
+            miss /= per
             slopes[at] = miss @ m["word"][c].T
             move("word", own[at].T @ miss, c)
             move("word_bias", miss.sum(axis=0), c)
         back[order] += slopes
         back = back.reshape(steps, lanes, n)
         later = np.zeros((lanes, n), np.float32)
-        inputs, state, gate = [], np.zeros_like(m["state"]), np.zeros_like(m["gate"])
         for t in range(steps - 1, -1, -1):
             past, _, reset, keep, new, candidate = held[t]
             later = later + back[t]
             fresh = later * (1 - keep) * (1 - new * new)
-            own = np.concatenate([fresh * candidate * reset * (1 - reset), later * (past - new) * keep * (1 - keep), fresh],
-                                 axis=1)
-            inputs.append(own)
-            through = own.copy()
-            through[:, 2 * n:] *= reset
-            state += past.T @ through
-            gate += through.sum(axis=0)
+            own, through = by_input[t], by_state[t]
+            own[:, :n] = fresh * candidate * reset * (1 - reset)
+            own[:, n:2 * n] = later * (past - new) * keep * (1 - keep)
+            through[:, :2 * n] = own[:, :2 * n]
+            own[:, 2 * n:] = fresh
+            through[:, 2 * n:] = fresh * reset
             later = (later * keep + through @ m["state"].T) * ~starts[begin + t][:, None]
-        move("state", np.clip(state, -5, 5))
-        move("gate", np.clip(gate, -5, 5))
-        words, place = np.unique(np.concatenate([held[t][1] for t in range(steps - 1, -1, -1)]), return_inverse=True)
-        order = np.argsort(place, kind="stable")
-        edges = np.searchsorted(place[order], np.arange(len(words)))
-        move("input", np.clip(_sums(np.concatenate(inputs)[order], edges), -5, 5), words)
-    return train(m, *left, lanes=1, rate=rate, seen=seen) if len(left[0]) else m
+        own, through = (a[:steps].reshape(read, 3 * n) for a in (by_input, by_state))
+        move("state", np.clip(np.concatenate([k[0] for k in held]).T @ through, -5, 5))
+        move("gate", np.clip(np.ones(read, np.float32) @ through, -5, 5))
+        inputs = x[begin:begin + steps].ravel()
+        order = np.argsort(inputs, kind="stable")
+        inputs = inputs[order]
+        edges = np.flatnonzero(np.append(True, inputs[1:] != inputs[:-1]))
+        move("input", np.clip(_sums(own[order], edges), -5, 5), inputs[edges])
+    return train(m, *left, lanes=1, rate=rate, seen=seen, per=per) if len(left[0]) else m
 
 
 def score(m: dict, texts: list[tuple[np.ndarray, np.ndarray]], first: int, at_once: int = 32_768) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Language-model scores of whole documents.
 
 Word counts cover every training document.  The most frequent words form the
-vocabulary of a gated recurrent network (``gru``), which is trained on every
-training document, in several tasks at once, and averaged after each round.
+vocabulary of a gated recurrent network (``gru``), which reads every training document
+once, in several tasks at a time, and is averaged after each round.
 Words outside its vocabulary are predicted as one class by the network
 and by their counts within it, so every text gets a true probability.
 """
@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from msgsort.llm import gru
 from msgsort.session import work_dir
 
-VOCABULARY = 4095  # and the end of a text
 # Counts of at most so many words travel with each task; those of rarer words are joined.
 FREQUENT = 100_000
+# The network's vocabulary grows with the cube root of the training words: 5,600 for 100 million, 26,000 for 10 billion.
+VOCABULARY_GROWTH = 12
 ENDINGS = 1024  # inputs for words outside the vocabulary, by their last letters
-ROUNDS = 2
-# Rounds share the documents out between them if that leaves each so many words; else each reads all.
-ROUND_WORDS = 1_500_000
-TRAINER_WORDS = 500_000  # read by one task, and at most held by it at a time
+ROUNDS = 2  # each reads its share of the documents
+INPUT_WORDS = 100  # words that a task reads for each input of its network, so that models are small against texts
+HELD_WORDS = 500_000  # at most held by a task at a time
 PART = 4096  # numbers of a model that are averaged in one piece
 
 
@@ -80,10 +80,10 @@ class Words(dict):
     time, and their hashes gather in ``missing``.
     """
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, ends: int):
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, ends: int, vocabulary: int):
         self.number = {h: i + 1 for i, h in enumerate(hashes.tolist())}
         self.counts = np.append(ends, counts)
-        self.size = min(VOCABULARY, len(hashes)) + 1
+        self.size = min(vocabulary, len(hashes)) + 1
         self.inputs = self.size + ENDINGS
         self.missing: list[int] = []
 
@@ -123,9 +123,8 @@ def _average(models: DataFrame, like: dict) -> dict:
 
 
 def _train(texts: DataFrame, shared, model: dict, total: int, rounds: int) -> dict:
-    """Rounds of training in parallel tasks; together they read every text at least once."""
-    slots = max(1, min(rounds, total // ROUND_WORDS))
-    trainers = max(1, min(round(total / slots / TRAINER_WORDS), 10_000))
+    """Rounds of training in parallel tasks; together they read every text once."""
+    trainers = max(1, min(round(total / rounds / INPUT_WORDS / len(model["input"])), 10_000))
     spark = texts.sparkSession
 
     for turn in range(rounds):
@@ -139,14 +138,16 @@ def _train(texts: DataFrame, shared, model: dict, total: int, rounds: int) -> di
                 x = np.concatenate([np.append(0, x[:-1]) for x, _ in read])
                 starts = np.zeros(len(y), bool)
                 starts[np.cumsum([0] + [len(y) for _, y in read[:-1]])] = True
-                return gru.train(new, x, np.where(y < words.size, y, 2 ** 31), starts, seen=seen)
+                # What is left over at the end weighs no more than its share of a full load.
+                per = HELD_WORDS // gru.LANE_WORDS if done else None
+                return gru.train(new, x, np.where(y < words.size, y, 2 ** 31), starts, seen=seen, per=per)
 
             read, held = [], 0
             for batch in batches:
                 for text in batch.column(1):
                     read.append(words.read(text.as_py() or b"")[:2])
                     held += len(read[-1][1])
-                    if held >= TRAINER_WORDS:
+                    if held >= HELD_WORDS:
                         new, done, read, held = learn(read), done + held, [], 0
             if read:
                 new, done = learn(read), done + held
@@ -157,7 +158,7 @@ def _train(texts: DataFrame, shared, model: dict, total: int, rounds: int) -> di
             yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array([done] * len(parts)), pa.array(parts)],
                                              ["at", "words", "part"])
 
-        picked = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(slots)) == turn % slots).select("id", "text")
+        picked = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(rounds)) == turn).select("id", "text")
         model = _average(picked.repartition(trainers).sortWithinPartitions(F.xxhash64("id", F.lit(turn)), "text")
                          .mapInArrow(run, "at long, words long, part binary"), model)
     return model
@@ -184,7 +185,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = words + ends, distinct + (ends > 0)
     top = frequent_words(counts).toPandas()
-    frequent = (top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), ends)
+    frequent = (top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), ends, round(VOCABULARY_GROWTH * total ** (1 / 3)))
     numbered = Words(*frequent)
     mass = total + 0.5 * (distinct + 1)
     own = numbered.counts[:numbered.size] + 0.5

@@ -41,14 +41,13 @@ def test_scores(spark):
     assert sum(r["score"] for r in test) > 0.9 * sum(r["base_score"] for r in test)
 
 
-def test_every_training_word_is_read(spark, monkeypatch):
+def test_every_training_word_is_read_once(spark, monkeypatch):
     read, average = [], recurrent._average
 
     def counted(models, like):
         read.append(models.where("at = 0").agg({"words": "sum"}).first()[0])
         return average(models, like)
 
-    monkeypatch.setattr(recurrent, "ROUND_WORDS", 1000)  # so that rounds share the texts out
     monkeypatch.setattr(recurrent, "_average", counted)
     docs = spark.createDataFrame(made_up_rows(), "doc_id long, text string")
     total = score_documents(docs).first()["train_tokens"]
@@ -76,6 +75,13 @@ def test_probabilities_sum_to_one_and_state_is_carried():
     assert np.allclose(whole, [gru.score(model, [t], 0)[0] for t in texts], rtol=1e-4)
 
 
+def test_sums_of_short_and_long_runs():
+    rng = np.random.default_rng(3)
+    sizes = rng.choice([1, 2, 3, 8, 9, 40], 60)
+    rows, edges = rng.random((sizes.sum(), 3)), np.cumsum(sizes) - sizes
+    assert np.allclose(gru._sums(rows, edges), np.add.reduceat(rows, edges))
+
+
 def test_training_learns_what_follows():
     rng = np.random.default_rng(2)
     model = gru.new_model(np.full(70, 1 / 80), 0.1, 75, hidden=4)
