@@ -7,6 +7,7 @@ import sys
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pyspark.ml.feature import RegexTokenizer
@@ -16,7 +17,7 @@ import msgsort
 from msgsort.operators import analysis
 from msgsort.operators import labels as label_ops
 from msgsort.operators.analyzers import FunctionTokenizer, TextAnalyzer, lemma_dictionary
-from msgsort.operators.forest import ForestParams, _Sample
+from msgsort.operators.forest import ForestParams, _Paths, _Sample
 from msgsort.operators.model import MessageClassifier, analyzed, fit_classifier, sample_rows
 from msgsort.plans import training
 from msgsort.plans.features import Labelled
@@ -221,3 +222,26 @@ def test_splits_are_as_pure_as_the_best_of_all():
         sides = [x[:, i] > c for i in range(5) for c in range(3) if 0 < (x[:, i] > c).sum() < 12]
         best = max(_purity(weight, y, s) + _purity(weight, y, ~s) for s in sides)
         assert _purity(weight, y, x[:, t] > cut) + _purity(weight, y, x[:, t] <= cut) == pytest.approx(best)
+
+
+def _leaf_share(tree, x, min_split):
+    node = 0
+    while tree["term"][node] >= 0 and tree["size"][node] >= min_split:
+        node = tree["other"][node] if x[tree["term"][node]] > tree["cut"][node] else node + 1
+    return tree["share"][node]
+
+
+def test_rows_that_go_down_together_reach_their_own_leaves():
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 4, (150, 12)) * (rng.random((150, 12)) < 0.4) / 4
+    term, row = np.nonzero(x.T)
+    order = np.lexsort((row, x[row, term], term))
+    row, term = row[order], term[order]
+    sample = _Sample(row, term, x[row, term], len(x), tries=3)
+    trees = [sample.grow(rng.integers(0, 2, len(x)), 1000, np.random.default_rng(i)) for i in range(7)]
+    for min_split in (2, 9):
+        paths = _Paths(pd.DataFrame(trees), min_split)
+        got = paths.shares(row, term, x[row, term], len(x))
+        assert got.tolist() == [[_leaf_share(t, r, min_split) for t in trees] for r in x]
+        # Work for a batch grows with its distinct tests in 64-row words, not with every row's way through every tree.
+        assert len(paths.tests) <= 12 * 6 and sum(len(level[0]) for level in paths.levels) <= sum(len(t["term"]) for t in trees)
