@@ -245,3 +245,14 @@ def test_rows_that_go_down_together_reach_their_own_leaves():
         assert got.tolist() == [[_leaf_share(t, r, min_split) for t in trees] for r in x]
         # Work for a batch grows with its distinct tests in 64-row words, not with every row's way through every tree.
         assert len(paths.tests) <= 12 * 6 and sum(len(level[0]) for level in paths.levels) <= sum(len(t["term"]) for t in trees)
+
+
+def test_model_copy_is_compared_within_the_row(spark, model, monkeypatch, scratch):
+    rows = _rows(spark, 6)
+    monkeypatch.setattr(training, "trained_model", lambda *_: model)
+    monkeypatch.setattr(training, "model_dir", lambda *_: f"{scratch}/home")
+    monkeypatch.setattr(training.Labelled, "training", lambda _: rows)
+    found = training.model_save_load(spark, "unused")
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    want = {(r["id"], r["category_name"], r["predicted"], r["predicted"], True) for r in model.predict(rows).collect()}
+    assert {tuple(r) for r in found.collect()} == want and found.count() == 18
