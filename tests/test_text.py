@@ -77,3 +77,12 @@ def test_tokens_of_any_length(spark):
     long = ["a1" * 50_000, "1,2" + ".3" * 50_000, "x-" * 50_000 + "x", "f" * 100_000]
     rows = spark.createDataFrame([(t,) for t in long], "t string").select(tokens("t").alias("w")).collect()
     assert [r["w"] for r in rows] == [[t] for t in long]
+
+
+def test_skew_is_found_within_the_row(spark, lemmas):
+    # Invented messages; upper-case plurals keep their ending when served, and repeats count.
+    rows = spark.createDataFrame([(1, "Boxes in the Tents, tents Boxes"), (2, "boxes do the tent"), (3, None), (None, "Supplies"), (4, "")],
+                                 "id long, message string")
+    found = analysis.train_serve_token_skew(rows, STOPS, dict(map(tuple, lemmas.collect())))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {(1, 3), (None, 1)}
