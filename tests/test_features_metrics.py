@@ -79,3 +79,12 @@ def test_distributed_rank_matches_row_number(spark):
     want = sorted((r["id"], r["p"]) for r in
                   ids.select("id", F.row_number().over(Window.orderBy("id")).alias("p")).collect())
     assert got == want
+
+
+def test_counts_within_rows_need_no_shuffle(spark):
+    rows = spark.createDataFrame([(1, ["b", "a", "b", None, "b"]), (2, []), (3, None), (4, ["a"]), (None, ["c", "c"])],
+                                 "id long, terms array<string>")
+    found = features.count_within_rows(rows, F.col("terms"))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {(1, "a", 1), (1, "b", 3), (4, "a", 1), (None, "c", 2)}
+    assert found.schema["count"].dataType.typeName() == "long"
