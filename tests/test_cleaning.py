@@ -154,3 +154,16 @@ def test_one_hot_refuses_labels_that_differ_only_in_case(spark):
     numbered = labels.label_dictionary(joined)
     with pytest.raises(ValueError, match="each other"):
         labels.one_hot_labels(joined, numbered)
+
+
+def test_label_sets_found_in_the_row_equal_grouped_labels(spark):
+    packed = ["water-1;fire-0;aid-1;water-1", "fire-01;aid-11;x-001", "a-0", "-1", "a-1;", "a-1-1", ";a-1", None, "", "a-1\n",
+              "big-4294967297;ok-1", "é b-1;Z-1;a-1", "a-1;b", "a--1", ";".join(f"name{i}-1" for i in range(20_000))]
+    rows = spark.createDataFrame(list(enumerate(packed)), "id long, categories string").withColumn("seq", F.col("id"))
+    found = clean.positive_label_sets(rows)
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = clean.positive_labels(rows).groupBy("id").agg(F.array_sort(F.collect_set("category_name")).alias("labels"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, grouped.collect()))
+    items = F.split("categories", ";", -1)
+    by_item = rows.where(F.col("categories").isNull() | F.exists(items, lambda i: ~i.rlike(clean.WELL_FORMED_ITEM)))
+    assert sorted(r["id"] for r in clean.malformed_label_rows(rows).collect()) == sorted(r["id"] for r in by_item.collect())
