@@ -256,3 +256,14 @@ def test_model_copy_is_compared_within_the_row(spark, model, monkeypatch, scratc
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
     want = {(r["id"], r["category_name"], r["predicted"], r["predicted"], True) for r in model.predict(rows).collect()}
     assert {tuple(r) for r in found.collect()} == want and found.count() == 18
+
+
+def test_a_fit_analyses_every_text_once(spark, scratch):
+    def noted(text):
+        with open(f"{scratch}/seen", "a") as seen:
+            seen.write("x\n")
+        return text.split()
+
+    fit_classifier(_rows(spark), LABELS, FunctionTokenizer(noted), ForestParams(num_trees=2))
+    with open(f"{scratch}/seen") as seen:
+        assert len(seen.readlines()) == 40
