@@ -5,6 +5,7 @@ import os
 import subprocess
 import sys
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -267,3 +268,15 @@ def test_a_fit_analyses_every_text_once(spark, scratch):
     fit_classifier(_rows(spark), LABELS, FunctionTokenizer(noted), ForestParams(num_trees=2))
     with open(f"{scratch}/seen") as seen:
         assert len(seen.readlines()) == 40
+
+
+def test_training_analyses_the_messages_once_for_all_its_steps(spark, data_root, monkeypatch):
+    calls, analyse, fit = [], training.analyzed, training.fit_classifier
+    monkeypatch.setattr(training, "analyzed", lambda *a, **k: calls.append(a) or analyse(*a, **k))
+    monkeypatch.setattr(training, "fit_classifier", lambda rows, names, analyzer, _: fit(rows, names, analyzer, ForestParams(num_trees=2)))
+    monkeypatch.setattr(training, "cross_validate", partial(training.cross_validate, folds=2))
+    data = f"{data_root}/sf0.001"
+    report = training.train_job(spark, data)
+    assert len(calls) == 1 and report.count() >= Labelled(spark, data).dictionary().count() > 0
+    folds = training.cross_validated_accuracy(spark, data).collect()
+    assert sum(r["held_rows"] for r in folds) == Labelled(spark, data).train_rows().count()
