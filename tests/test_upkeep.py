@@ -31,6 +31,19 @@ def test_thresholds_by_hand(spark):
     assert got["none"] == (0.5, 2, 0, 0.0, 0.0)
 
 
+def test_thresholds_read_the_scores_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def noted(p):
+        read.add(1)
+        return p
+
+    rows = spark.createDataFrame([("a", i / 50, i % 2) for i in range(50)], "category_name string, p double, positive int")
+    upkeep.best_thresholds(rows.select("category_name", noted("p").alias("probability"), "positive")).collect()
+    assert read.value == 50
+
+
 def test_suspect_labels_by_hand(spark):
     rows = [(1, "a", 0.9, 1), (2, "a", 0.1, 1), (3, "a", 0.6, 0), (4, "a", 0.0, 0),  # means 0.5 and 0.3
             (1, "flat", 0.2, 1), (2, "flat", 0.2, 0), (1, "all", 0.0, 1), (2, "all", 1.0, 1)]
