@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from msgsort.operators.model import MessageClassifier
+from msgsort.operators.util import spread
 from msgsort.plans.common import output_root
 from msgsort.plans.scoring import score_requests
 from msgsort.plans.training import ensure_trained, load_classifier
@@ -30,7 +31,7 @@ def run_classify_stream(spark: SparkSession, model: MessageClassifier, data_dir:
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = new_requests(batch, batch_id, out).select("request_id", "query")
-        write_batch(score_requests(model, fresh), f"{out}/scored", batch_id)
+        write_batch(score_requests(model, spread(fresh)), f"{out}/scored", batch_id)
 
     writer = (request_stream(spark, data_dir, max_files).writeStream
               .foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint"))
