@@ -20,7 +20,7 @@ from msgsort.operators import labels as label_ops
 from msgsort.operators.analyzers import FunctionTokenizer, TextAnalyzer, lemma_dictionary
 from msgsort.operators.forest import ForestParams, _Paths, _Sample
 from msgsort.operators.model import MessageClassifier, analyzed, fit_classifier, sample_rows
-from msgsort.plans import training
+from msgsort.plans import scoring, training
 from msgsort.plans.features import Labelled
 from msgsort.sources.store import last_version
 
@@ -270,6 +270,26 @@ def test_a_fit_analyses_every_text_once(spark, scratch):
         assert len(seen.readlines()) == 40
 
 
+def test_requests_are_dealt_evenly_and_names_are_made_once(spark, model):
+    rows = spark.range(1000).selectExpr("id % 800 as request_id", "concat('water ', id % 800) as query")
+    found = scoring.distinct_requests(rows)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 800 and len(sizes) >= 2 * spark.sparkContext.defaultParallelism and max(sizes) <= 2 * min(sizes)
+    scored = scoring.score_requests(model, found)
+    assert {tuple(r) for r in scored.select("category_name", "display_name").distinct().collect()} == {
+        (n, n.capitalize()) for n in LABELS}
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "upper(" not in plan
+
+
+def test_a_job_that_only_trains_skips_the_texts_of_test_rows(spark, data_root):
+    lab = Labelled(spark, f"{data_root}/odd")
+    with training.analyzed_rows(lab, lab.analyzer()) as every, training.analyzed_rows(lab, lab.analyzer(), False) as fewer:
+        trained = [sorted(map(str, rows.where("NOT is_test").collect())) for rows in (every, fewer)]
+        assert trained[0] == trained[1] and fewer.count() == every.count()
+        assert fewer.where("is_test").agg(F.max(F.size("terms"))).first()[0] == 0
+
+
 def test_training_analyses_the_messages_once_for_all_its_steps(spark, data_root, monkeypatch):
     calls, analyse, fit = [], training.analyzed, training.fit_classifier
     monkeypatch.setattr(training, "analyzed", lambda *a, **k: calls.append(a) or analyse(*a, **k))
