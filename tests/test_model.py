@@ -75,6 +75,11 @@ def test_empty_and_null_text_get_every_label(spark, model):
     assert sorted((r["id"], r["count"]) for r in got) == [(1, 3), (2, 3), (3, 3)]
 
 
+def test_scoring_takes_one_python_process_a_task(spark, model, capsys):
+    model.probabilities(_rows(spark), carry=("labels",)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_vocabulary_comes_from_training_rows_only(spark, model):
     vocab = {r["term"] for r in model.terms.collect()}
     assert "fire" in vocab and "zebra" not in vocab
